@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 # (the level is padded with spaces; the component ends at the first ": ").
 HEADER_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) "
-    r"([A-Z]+) +\[([^\]\t\n]*)\] ([^\t\n]*?): (.*)$"
+    r"([A-Z]+) +\[([^\]\t\n]*)\] ([^\t\n]*?): (.*)\z"
 )
 
 # Query-log entry: ISO time with microseconds and Z, tab, right-aligned thread id,
 # space, command up to the next tab, tab, argument (rest of the line).
 ENTRY_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{6})Z\t *(\d+) ([^\t\n]*)\t(.*)$"
+    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{6})Z\t *(\d+) ([^\t\n]*)\t(.*)\z"
 )
 
 
@@ -35,7 +35,7 @@ def _ntz(col: Column, pattern: str, frac_digits: int) -> Column:
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing ``\\r``."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def header_fields(line: Column) -> dict[str, Column]:

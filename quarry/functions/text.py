@@ -36,7 +36,7 @@ def like_no_escape(col: Column, pattern: str) -> Column:
     regex = "".join(
         ".*" if ch == "%" else "." if ch == "_" else _regex_quote(ch) for ch in pattern
     )
-    return col.rlike(f"(?s)^{regex}$")
+    return col.rlike(f"(?s)^{regex}\\z")
 
 
 def _regex_quote(ch: str) -> str:

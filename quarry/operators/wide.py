@@ -194,8 +194,8 @@ def table_stats(cells: DataFrame) -> DataFrame:
     )
 
 
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?$"
-DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def parse_double(col) -> F.Column:
