@@ -198,23 +198,43 @@ class WideStore:
 
     # -- cells ------------------------------------------------------------------------
 
-    def cells(self, tables: list[str] | None = None, manifest: Manifest | None = None) -> DataFrame:
-        """Stored cell versions of the given tables (all by default), long form."""
+    def cells(self, tables: list[str] | None = None, manifest: Manifest | None = None,
+              with_bucket: bool = False) -> DataFrame:
+        """Stored cell versions of the given tables (all by default), long form.
+
+        ``with_bucket`` adds the key-range bucket of pre-split tables (NULL elsewhere).
+        """
         m = manifest or self.manifest()
         names = sorted(m.tables) if tables is None else [t for t in tables if t in m.tables]
         by_path: dict[str, list[str]] = {}
         for name in names:
             for path in m.tables[name].data_paths:
                 by_path.setdefault(path, []).append(name)
-        out = self.spark.createDataFrame([], CELL_SCHEMA)
+        columns = [*CELL_COLUMNS, "bucket"] if with_bucket else CELL_COLUMNS
+        out = self.spark.createDataFrame([], f"{CELL_SCHEMA}, bucket int").select(*columns)
         for path, owners in sorted(by_path.items()):
-            part = self.spark.read.parquet(path).where(F.col("table_name").isin(owners))
-            out = out.unionByName(part.select(*CELL_COLUMNS))
+            # An explicit schema keeps partition values such as family names as strings.
+            bucketed = self.spark.read.schema(f"{CELL_SCHEMA}, bucket int").parquet(path) \
+                if self._has_buckets(path) else \
+                self.spark.read.schema(CELL_SCHEMA).parquet(path).withColumn("bucket", F.lit(None).cast("int"))
+            part = bucketed.where(F.col("table_name").isin(owners))
+            out = out.unionByName(part.select(*columns))
         return out
 
+    @staticmethod
+    def _has_buckets(path: str) -> bool:
+        return path.endswith("-bucketed")
+
     def _write(self, cells: DataFrame, buckets: bool = False) -> str:
-        path = f"{self.root}/data/{uuid.uuid4().hex}"
+        """Write cells to a new folder, by family (and bucket), sorted by row key.
+
+        Bucketed tables are range-partitioned on (table, family, bucket, row key) first,
+        so a hot bucket is spread over several tasks and files stay key-sorted.
+        """
+        path = f"{self.root}/data/{uuid.uuid4().hex}" + ("-bucketed" if buckets else "")
         parts = ["family", "bucket"] if buckets else ["family"]
+        if buckets:
+            cells = cells.repartitionByRange("table_name", "family", "bucket", "row_key")
         (
             cells.sortWithinPartitions(*parts, "table_name", "row_key")
             .write.partitionBy(*parts)
