@@ -202,3 +202,94 @@ def wide_filter_copy(
         [target],
     )
     return store.cells([target]).select("row_key", "qualifier", "value")
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that SQL states simply; the tests
+# compare with it. Raw fields follow String.split(","): trailing empty fields dropped.
+_RAW = r"""
+WITH l AS (
+  SELECT *, substr(string_split(line, 'VALUES')[2], 2) AS t FROM {src}),
+f AS (
+  SELECT *, CASE WHEN t IS NULL THEN NULL
+                 WHEN t = '' THEN ['']
+                 WHEN regexp_matches(t, '^,+$') THEN []::VARCHAR[]
+                 ELSE string_split(regexp_replace(t, ',+$', ''), ',') END AS raw
+  FROM l),
+g AS (
+  SELECT *, list_transform(raw, lambda x, i:
+      CASE WHEN len(raw) = 1 THEN substr(x, 2, greatest(length(x) - 2, 0))
+           WHEN i = 1 THEN substr(x, 2)
+           WHEN i = len(raw) THEN substr(x, 1, greatest(length(x) - 1, 0))
+           ELSE x END) AS fields
+  FROM f)
+"""
+
+INSERT_VALUES_RAW_SQL = _RAW.format(src="(SELECT * FROM sql_dump WHERE strpos(line, 'VALUES') > 0)") + """
+SELECT dump_file, line_no, unnest(range(len(fields)))::INT AS pos, unnest(fields) AS field
+FROM g WHERE len(raw) > 0 AND raw[1] <> ''
+"""
+
+SEQUENTIAL_KEYS_SQL = """
+SELECT dump_file, line_no, (row_number() OVER (ORDER BY dump_file, line_no) - 1)::BIGINT AS seq,
+       CAST(row_number() OVER (ORDER BY dump_file, line_no) - 1 AS VARCHAR) AS row_key
+FROM sql_dump WHERE strpos(line, 'INSERT INTO IPTABLE') > 0
+"""
+
+DUMP_TO_WIDE_SQL = _RAW.format(src="""(
+  SELECT *, row_number() OVER (ORDER BY dump_file, line_no) - 1 AS i
+  FROM sql_dump WHERE strpos(line, 'INSERT INTO IPTABLE') > 0)""") + """
+SELECT CAST(i AS VARCHAR) AS row_key, unnest(['project_id', 'varName', 'coefs', 'pvalues', 'tvalues', 'create_time']) AS qualifier,
+       unnest([fields[1] || CAST(i AS VARCHAR), fields[2], fields[3], fields[4], fields[5], fields[len(fields)]]) AS value
+FROM g WHERE len(raw) >= 5
+"""
+
+QUERY_LOG_LATEST_SQL = _RAW.format(
+    src="(SELECT * FROM general_log WHERE strpos(line, 'INSERT INTO his_agent_status') > 0)"
+) + """
+SELECT '66804_00000' AS row_key, fields[1] AS project_id, fields[2] AS varName, fields[3] AS coefs,
+       fields[4] AS pvalues, fields[5] AS tvalues, fields[len(fields)] AS create_time
+FROM g WHERE len(raw) >= 5
+ORDER BY source_file DESC, byte_offset DESC LIMIT 1
+"""
+
+_ENTRIES = r"""
+WITH d AS (SELECT DISTINCT ON (source_file, byte_offset) source_file, byte_offset, line FROM general_log),
+e AS (
+  SELECT *, regexp_matches(line, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\t *\d+ [^\t\n]*\t')
+              AND try_strptime(substr(line, 1, 26), '%Y-%m-%dT%H:%M:%S.%f') IS NOT NULL AS is_entry
+  FROM d),
+a AS (
+  SELECT *, max(CASE WHEN is_entry THEN byte_offset END)
+              OVER (PARTITION BY source_file ORDER BY byte_offset ROWS UNBOUNDED PRECEDING) AS anchor
+  FROM e),
+c AS (
+  SELECT source_file, anchor AS byte_offset, string_agg(line, chr(10) ORDER BY byte_offset) AS more
+  FROM a WHERE NOT is_entry AND starts_with(line, ' ') AND anchor IS NOT NULL GROUP BY ALL),
+entries AS (
+  SELECT a.source_file, a.byte_offset,
+         strptime(substr(a.line, 1, 26), '%Y-%m-%dT%H:%M:%S.%f') AS event_time,
+         CAST(regexp_extract(a.line, '^\S+\t *(\d+) ', 1) AS BIGINT) AS thread_id,
+         regexp_extract(a.line, '^\S+\t *\d+ ([^\t\n]*)\t', 1) AS command,
+         CASE WHEN c.more IS NULL THEN regexp_extract(a.line, '(?s)^\S+\t *\d+ [^\t\n]*\t(.*)$', 1)
+              ELSE regexp_extract(a.line, '(?s)^\S+\t *\d+ [^\t\n]*\t(.*)$', 1) || chr(10) || c.more END AS argument
+  FROM a LEFT JOIN c USING (source_file, byte_offset)
+  WHERE a.is_entry)
+"""
+
+GENERAL_LOG_PARSE_SQL = _ENTRIES + "SELECT * FROM entries"
+
+QUERY_LOG_STATEMENT_COUNTS_SQL = _ENTRIES + r"""
+SELECT command,
+       CASE WHEN command = 'Query' THEN upper(regexp_extract(argument, '^\s*(\S*)', 1)) END AS statement,
+       count(*)::BIGINT AS entries
+FROM entries GROUP BY ALL
+"""
+
+WIDE_FILTER_COPY_SQL = """
+WITH l AS (SELECT row_key, qualifier, arg_max(value, version) AS value
+           FROM cells WHERE table_name = 'table1' GROUP BY ALL),
+r AS (SELECT row_key, '{' || string_agg(qualifier || '=' || value, ', ' ORDER BY qualifier) || '}' AS rendered
+      FROM l GROUP BY row_key),
+k AS (SELECT *, row_number() OVER (ORDER BY row_key) AS i FROM r WHERE strpos(rendered, ',') > 0)
+SELECT '1' || CAST(i AS VARCHAR) AS row_key, 'value' AS qualifier, rendered AS value FROM k
+"""

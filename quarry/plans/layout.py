@@ -77,3 +77,22 @@ HEX_RANGE_BUCKETS_SQL = _RANGES.format(bounds="""
   ))) AS bounds
   FROM wide_tables
   WHERE hex_start IS NOT NULL AND hex_end IS NOT NULL AND hex_regions IS NOT NULL""")
+
+WIDE_PRESPLIT_SQL = """
+WITH b AS (
+  SELECT table_name, CASE
+    WHEN hex_start IS NOT NULL AND hex_end IS NOT NULL AND hex_regions IS NOT NULL THEN
+      list_sort(list_distinct(list_transform(
+        CASE WHEN hex_regions > 1 THEN range(1, hex_regions) ELSE [] END,
+        lambda i: lpad(lower(hex((('0x' || hex_start)::UHUGEINT
+           + i::UHUGEINT * ((('0x' || hex_end)::UHUGEINT - ('0x' || hex_start)::UHUGEINT)
+                            // hex_regions::UHUGEINT))::UBIGINT)), 16, '0'))))
+    WHEN split_keys IS NOT NULL AND len(split_keys) > 0 THEN
+      list_sort(list_distinct(list_filter(split_keys, lambda x: x IS NOT NULL)))
+    END AS bounds
+  FROM wide_tables
+  WHERE table_name IS NOT NULL AND trim(table_name) <> '' AND len(list_filter(families, lambda f: f IS NOT NULL)) > 0)
+SELECT c.table_name, c.row_key, c.family, c.qualifier, c.version, c.value,
+       len(list_filter(b.bounds, lambda x: x <= c.row_key))::INT AS bucket
+FROM cells c JOIN b USING (table_name) WHERE b.bounds IS NOT NULL
+"""

@@ -177,3 +177,10 @@ LOG_LEVEL_COUNTS_SQL = _HEADERS + """
 SELECT host, level, date_trunc('hour', log_time) AS hour, count(*)::BIGINT AS lines
 FROM h GROUP BY 1, 2, 3
 """
+
+LOG_LEVEL_WINDOWS_SQL = _HEADERS + """
+SELECT host, level, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, log_time) + INTERVAL 10 MINUTE AS window_end,
+       count(*)::BIGINT AS lines
+FROM h GROUP BY ALL
+"""
