@@ -21,10 +21,11 @@ def attach_to_preceding(
 
     Rows are windowed per block of ``block_size`` order values, so no task holds a
     whole file; the last anchor of earlier blocks comes from a table with one row per
-    block. ``anchor`` is NULL when no anchor precedes the row in its group.
+    block. ``anchor`` is NULL when no anchor precedes the row in its group. A ``_block``
+    column already on ``df`` (see :func:`with_block`) is reused.
     """
-    block = F.floor(F.col(order_col) / block_size)
-    rows = df.withColumn("_block", block).withColumn("_is_anchor", is_anchor)
+    rows = df if "_block" in df.columns else with_block(df, order_col, block_size)
+    rows = rows.withColumn("_is_anchor", is_anchor)
     keys = [*group_cols, "_block"]
     local = F.max(F.when(F.col("_is_anchor"), F.col(order_col))).over(
         Window.partitionBy(*keys).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
@@ -40,10 +41,14 @@ def attach_to_preceding(
         rows.withColumn("_local", local)
         .join(carried, keys)
         .withColumn("anchor", F.coalesce("_local", "_carry"))
-        .drop("_block", "_local", "_carry")
+        .drop("_block", "_local", "_carry", "_is_anchor")
     )
 
 
+def with_block(df: DataFrame, order_col: str, block_size: int) -> DataFrame:
+    return df.withColumn("_block", F.floor(F.col(order_col) / block_size))
+
+
 # ---------------------------------------------------------------- SQL dumps
 
 
@@ -259,9 +264,14 @@ def log_entries(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     their file after a newline. Rows shipped twice count once. Dropped lines come with
     ``source_file, byte_offset, reason``.
     """
-    lines = log.select("source_file", "byte_offset", "line").dropDuplicates(["source_file", "byte_offset"])
+    # Partition by (file, block) once: the de-duplication and the block windows share it.
+    lines = (
+        with_block(log.select("source_file", "byte_offset", "line"), "byte_offset", OFFSET_BLOCK)
+        .repartition("source_file", "_block")
+        .dropDuplicates(["source_file", "_block", "byte_offset"])
+    )
     f = entry_fields(F.col("line"))
-    lines = lines.select("source_file", "byte_offset", "line", *[c.alias(k) for k, c in f.items()])
+    lines = lines.select("source_file", "byte_offset", "_block", "line", *[c.alias(k) for k, c in f.items()])
     is_cont = ~F.col("is_entry") & F.col("line").startswith(" ")
     anchored = attach_to_preceding(lines, ["source_file"], "byte_offset", F.col("is_entry"), OFFSET_BLOCK)
     conts = anchored.where(is_cont & F.col("anchor").isNotNull())
@@ -304,12 +314,12 @@ AGENT_STATUS_COLUMNS = [
 ]
 
 
-def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, set_aside): typed agent-status rows from logged INSERT statements.
+def agent_status_statements(entries: DataFrame) -> DataFrame:
+    """Query entries inserting into the agent-status table, parsed, with ``reason``.
 
-    Query entries inserting into the agent-status table (back-quotes optional) are read;
-    a statement is set aside whole when it cannot be parsed, has no column list, or
-    any tuple's size differs from its column list.
+    ``reason`` is NULL for a statement whose every tuple matches its column list; a
+    statement that cannot be parsed, has no column list, repeats a column or has a
+    tuple of another size gets the first of these that applies.
     """
     keys = ["source_file", "byte_offset", "event_time"]
     aimed = entries.where(
@@ -319,28 +329,38 @@ def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
     )
     parsed = parse_inserts(aimed, keys, "argument")
-    statement_problem = parsed.select(
-        "source_file", "byte_offset",
+    names = F.col("column_names")
+    reason = (
         F.when(F.col("problem").isNotNull(), F.col("problem"))
-        .when(F.col("column_names").isNull(), "no_column_list").alias("reason"),
-    ).where(F.col("reason").isNotNull())
-    good, aside = tuple_rows(parsed.where(F.col("column_names").isNotNull()), keys, [])
-    bad_statements = (
-        aside.select("source_file", "byte_offset", "reason")
-        .unionByName(statement_problem)
-        .dropDuplicates(["source_file", "byte_offset"])
-    )
-    good = good.join(bad_statements, ["source_file", "byte_offset"], "left_anti")
-    v = F.col("values")
-    rows = good.select(
+        .when(names.isNull(), "no_column_list")
+        .when(F.size(F.array_distinct(names)) != F.size(names), "repeated_column")
+        .when(~F.forall("tuples", lambda t: F.size(t) == F.size(names)), "wrong_tuple_size")
+    )
+    return parsed.withColumn("reason", reason)
+
+
+def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, set_aside): typed agent-status rows from logged INSERT statements.
+
+    Statements are checked whole before their tuples are exploded, so rows and
+    set-aside statements come from one pass over the entries each, without joins.
+    """
+    statements = agent_status_statements(entries)
+    good = statements.where(F.col("reason").isNull()).select(
+        "source_file", "byte_offset", "event_time", "column_names",
+        F.posexplode("tuples").alias("tuple_no", "t"),
+    )
+    v = _named(F.col("column_names"), F.col("t"))
+    rows = good.withColumn("values", v).select(
         "source_file", "byte_offset", F.col("tuple_no").cast("int").alias("tuple_no"), "event_time",
-        _get(v, "agentname").alias("agentname"),
-        *[parse_double(_get(v, c)).alias(c) for c in ("sys_cpu", "sys_mem", "sys_disk")],
-        _get(v, "net_name").alias("net_name"),
-        *[parse_double(_get(v, c)).alias(c) for c in ("net_input", "net_output")],
-        parse_datetime(_get(v, "ctime")).alias("ctime"),
+        _get(F.col("values"), "agentname").alias("agentname"),
+        *[parse_double(_get(F.col("values"), c)).alias(c) for c in ("sys_cpu", "sys_mem", "sys_disk")],
+        _get(F.col("values"), "net_name").alias("net_name"),
+        *[parse_double(_get(F.col("values"), c)).alias(c) for c in ("net_input", "net_output")],
+        parse_datetime(_get(F.col("values"), "ctime")).alias("ctime"),
     )
-    return rows, bad_statements
+    set_aside = statements.where(F.col("reason").isNotNull()).select("source_file", "byte_offset", "reason")
+    return rows, set_aside
 
 
 def latest_agent_status(rows: DataFrame) -> DataFrame:

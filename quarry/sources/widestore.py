@@ -68,10 +68,14 @@ class WideStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # (seq, manifest) last read or committed by this handle; one writer per store.
+        self._known: tuple[int, Manifest] | None = None
 
     # -- manifest ---------------------------------------------------------------------
 
     def _seq(self) -> int | None:
+        if self._known is not None:
+            return self._known[0]
         try:
             found = self.spark.read.parquet(f"{self.root}/_manifest").agg(F.max("seq")).first()
         except AnalysisException:
@@ -79,6 +83,8 @@ class WideStore:
         return found[0]
 
     def manifest(self) -> Manifest:
+        if self._known is not None:
+            return self._known[1]
         seq = self._seq()
         if seq is None:
             return Manifest()
@@ -99,7 +105,13 @@ class WideStore:
                 t["hex_regions"],
                 tuple(t["data_paths"] or ()),
             )
-        return Manifest(tables, row["applied_batch"], row["compacted_batch"])
+        manifest = Manifest(tables, row["applied_batch"], row["compacted_batch"])
+        self._known = (seq, manifest)
+        return manifest
+
+    def refresh(self) -> None:
+        """Forget the remembered manifest, so the next read sees other writers' commits."""
+        self._known = None
 
     def commit(self, manifest: Manifest) -> None:
         seq = (self._seq() or 0) + 1
@@ -115,6 +127,7 @@ class WideStore:
             [(tables, manifest.applied_batch, manifest.compacted_batch)], MANIFEST_SCHEMA
         )
         df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifest/seq={seq}")
+        self._known = (seq, manifest)
 
     # -- tables -----------------------------------------------------------------------
 
