@@ -1,35 +1,34 @@
-"""Parsing of service-log header lines and database query-log entry lines."""
+"""Parsing of service-log header lines and database query-log entry lines.
+
+Lines may be tens of kilobytes long, so each parser matches only the short head of a
+line with one regular expression, reads the fields from that head, and takes the rest
+of the line (message or argument) by position instead of scanning it again.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Service-log header: date time,millis LEVEL [thread] component: message
-# (the level is padded with spaces; the component ends at the first ": ").
-HEADER_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}),(\d{3}) "
-    r"([A-Z]+) +\[([^\]\t\n]*)\] ([^\t\n]*?): (.*)\z"
-)
+# Head of a service-log header line: 'YYYY-MM-DD HH:MM:SS,mmm LEVEL [thread] component: '.
+# The level is padded with spaces; the component ends at the first ': ' after the bracket.
+HEADER_HEAD = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2},\d{3} [A-Z]+ +\[[^\]\t\n]*\] [^\t\n]*?: "
 
-# Query-log entry: ISO time with microseconds and Z, tab, right-aligned thread id,
-# space, command up to the next tab, tab, argument (rest of the line).
-ENTRY_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})\.(\d{6})Z\t *(\d+) ([^\t\n]*)\t(.*)\z"
-)
+# Head of a query-log entry line: ISO time with microseconds and Z, tab, right-aligned
+# thread id, space, command up to the next tab, tab. The argument is the rest.
+ENTRY_HEAD = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}Z\t *\d+ [^\t\n]*\t"
 
 
-def _group(col: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(col, "(?s)" + pattern, idx)
+def _int(text: Column, start: int, length: int) -> Column:
+    return text.substr(start, length).try_cast("int")
 
 
-def _ntz(col: Column, pattern: str, frac_digits: int) -> Column:
-    """A TIMESTAMP_NTZ from the first seven groups; NULL for impossible dates."""
-    g = [_group(col, pattern, i) for i in range(1, 8)]
-    seconds = F.concat(g[5], F.lit("."), g[6]).cast(f"decimal(16,{frac_digits})")
+def _ntz(text: Column, frac_digits: int) -> Column:
+    """TIMESTAMP_NTZ from 'YYYY-MM-DD?HH:MM:SS?f...' at the start of ``text``; NULL if impossible."""
+    seconds = F.concat(text.substr(18, 2), F.lit("."), text.substr(21, frac_digits))
     return F.try_make_timestamp_ntz(
-        g[0].cast("int"), g[1].cast("int"), g[2].cast("int"),
-        g[3].cast("int"), g[4].cast("int"), seconds,
+        _int(text, 1, 4), _int(text, 6, 2), _int(text, 9, 2),
+        _int(text, 12, 2), _int(text, 15, 2), seconds.try_cast(f"decimal(16,{frac_digits})"),
     )
 
 
@@ -41,15 +40,15 @@ def strip_cr(line: Column) -> Column:
 def header_fields(line: Column) -> dict[str, Column]:
     """Columns of a header line; ``is_header`` is false for any other line."""
     text = strip_cr(line)
-    matched = text.rlike("(?s)" + HEADER_PATTERN)
-    log_time = _ntz(text, HEADER_PATTERN, 3)
+    head = F.regexp_extract(text, HEADER_HEAD, 0)
+    log_time = _ntz(head, 3)
     return {
-        "is_header": matched & log_time.isNotNull(),
+        "is_header": (head != "") & log_time.isNotNull(),
         "log_time": log_time,
-        "level": _group(text, HEADER_PATTERN, 8),
-        "thread": _group(text, HEADER_PATTERN, 9),
-        "component": _group(text, HEADER_PATTERN, 10),
-        "message": _group(text, HEADER_PATTERN, 11),
+        "level": F.regexp_extract(head, r"^\S+ \S+ ([A-Z]+)", 1),
+        "thread": F.regexp_extract(head, r"\[([^\]\t\n]*)\] ", 1),
+        "component": F.regexp_extract(head, r"^[^\[]*\[[^\]\t\n]*\] (.*): \z", 1),
+        "message": text.substr(F.length(head) + 1, F.length(text)),
     }
 
 
@@ -62,19 +61,19 @@ def non_header_reason(line: Column) -> Column:
         .when(text == "", "blank")
         .when(F.trim(text, F.lit(" \t")) == "", "whitespace_only")
         .when(text.rlike(r"^[ \t]"), "continuation")
-        .when(text.rlike("(?s)" + HEADER_PATTERN), "bad_timestamp")
+        .when(text.rlike(HEADER_HEAD), "bad_timestamp")
         .otherwise("not_a_header")
     )
 
 
 def entry_fields(line: Column) -> dict[str, Column]:
     """Columns of a query-log entry line; ``is_entry`` is false for any other line."""
-    matched = line.rlike("(?s)" + ENTRY_PATTERN)
-    event_time = _ntz(line, ENTRY_PATTERN, 6)
+    head = F.regexp_extract(line, ENTRY_HEAD, 0)
+    event_time = _ntz(head, 6)
     return {
-        "is_entry": matched & event_time.isNotNull(),
+        "is_entry": (head != "") & event_time.isNotNull(),
         "event_time": event_time,
-        "thread_id": _group(line, ENTRY_PATTERN, 8).try_cast("bigint"),
-        "command": _group(line, ENTRY_PATTERN, 9),
-        "argument": _group(line, ENTRY_PATTERN, 10),
+        "thread_id": F.regexp_extract(head, r"^\S+\t *(\d+) ", 1).try_cast("bigint"),
+        "command": F.regexp_extract(head, r"^\S+\t *\d+ ([^\t\n]*)\t\z", 1),
+        "argument": line.substr(F.length(head) + 1, F.length(line)),
     }

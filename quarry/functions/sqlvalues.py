@@ -20,9 +20,10 @@ TUPLE_NC = r"\((?:" + QUOTED + r"|[^'()]++)*+\)"
 # One field of a tuple body: a quoted string with spaces around, or unquoted text.
 FIELD = r"\s*+(?:" + QUOTED + r"\s*+|[^,']*+)"
 
-# INSERT INTO <table> [(<columns>)] VALUES <tuples>; keywords in any case.
-STATEMENT = (
-    r"(?s)^\s*(?i:INSERT\s+INTO)\s+(`[^`]+`|[^\s(`,;]+)\s*(?:\(([^()]*)\))?\s*(?i:VALUES)\s*(.*)\z"
+# Head of INSERT INTO <table> [(<columns>)] VALUES; keywords in any case. The tuples
+# follow the head and are taken by position.
+STATEMENT_HEAD = (
+    r"^\s*(?i:INSERT\s+INTO)\s+(`[^`]+`|[^\s(`,;]+)\s*(?:\(([^()]*)\))?\s*(?i:VALUES)\s*"
 )
 VALUES_LIST = r"(?s)^\s*" + TUPLE_NC + r"(?:\s*,\s*" + TUPLE_NC + r")*+\s*;?\s*\z"
 BODY = r"(?s)^" + FIELD + r"(?:," + FIELD + r")*+\z"
@@ -60,15 +61,14 @@ def trim_ends(fields: Column) -> Column:
 
 
 def statement_parts(text: Column) -> dict[str, Column]:
-    """``table``, ``columns`` (raw list or NULL), ``values`` text of an INSERT statement."""
-    table = F.regexp_extract(text, STATEMENT, 1)
+    """``table``, ``column_list`` (raw list or NULL), ``values`` text of an INSERT statement."""
+    head = F.regexp_extract(text, STATEMENT_HEAD, 0)
+    columns = F.regexp_extract(head, STATEMENT_HEAD, 2)
     return {
-        "is_insert": text.rlike(STATEMENT),
-        "table": F.regexp_replace(table, "`", ""),
-        "column_list": F.when(
-            F.regexp_extract(text, STATEMENT, 2) != "", F.regexp_extract(text, STATEMENT, 2)
-        ),
-        "values": F.regexp_extract(text, STATEMENT, 3),
+        "is_insert": head != "",
+        "table": F.regexp_replace(F.regexp_extract(head, STATEMENT_HEAD, 1), "`", ""),
+        "column_list": F.when(columns != "", columns),
+        "values": text.substr(F.length(head) + 1, F.length(text)),
     }
 
 

@@ -1,9 +1,8 @@
 """Applying a wide-table change log to a store, batch group by batch group.
 
-Each step validates the changes of some delivery batches, writes the valid ones to the
-store's log and the invalid ones to its reject list (both partitioned by batch and
-overwritten per batch, so a repeated step writes the same files), then commits the
-last applied batch. A stopped run resumes after that batch. Compaction folds the log
+Each step validates the changes of some delivery batches and writes them, each with
+its reject reason or none, to the store's log (partitioned by batch and overwritten per
+batch, so a repeated step writes the same files), then commits the last applied batch. A stopped run resumes after that batch. Compaction folds the log
 into the stored cells in one pass; until then readers can see the log applied on the
 fly with :func:`current_cells`.
 """
@@ -27,15 +26,18 @@ def _read_batches(store: WideStore, folder: str, schema: str) -> DataFrame:
         return store.spark.createDataFrame([], schema)
 
 
+def _log(store: WideStore) -> DataFrame:
+    return _read_batches(store, "log", f"{MUTATION_SCHEMA}, reason string")
+
+
 def logged_changes(store: WideStore) -> DataFrame:
-    return _read_batches(store, "log", MUTATION_SCHEMA)
+    """Valid changes logged so far."""
+    return _log(store).where(F.col("reason").isNull()).select(*MUTATION_COLUMNS)
 
 
 def rejected_changes(store: WideStore) -> DataFrame:
     """``mutation_id, batch, reason`` of every change refused so far."""
-    return _read_batches(store, "rejects", "mutation_id bigint, reason string, batch bigint").select(
-        "mutation_id", "batch", "reason"
-    )
+    return _log(store).where(F.col("reason").isNotNull()).select("mutation_id", "batch", "reason")
 
 
 def log_batches(store: WideStore, changes: DataFrame, batches: list[int]) -> None:
@@ -43,19 +45,11 @@ def log_batches(store: WideStore, changes: DataFrame, batches: list[int]) -> Non
     m = store.manifest()
     part = changes.where(F.col("batch").isin(batches))
     checked = mut.with_reason(part, store.catalog())
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
     (
-        checked.where(F.col("reason").isNull())
-        .select(*MUTATION_COLUMNS)
-        .write.options(**writer_opts).mode("overwrite").partitionBy("batch")
+        checked.select(*MUTATION_COLUMNS, "reason")
+        .write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch")
         .parquet(f"{store.root}/log")
     )
-    (
-        checked.where(F.col("reason").isNotNull())
-        .select("mutation_id", "reason", "batch")
-        .write.options(**writer_opts).mode("overwrite").partitionBy("batch")
-        .parquet(f"{store.root}/rejects")
-    )
     last = max(batches)
     applied = last if m.applied_batch is None else max(m.applied_batch, last)
     store.commit(replace(store.manifest(), applied_batch=applied))

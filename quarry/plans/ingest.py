@@ -10,16 +10,16 @@ from quarry.functions import sqlvalues as sv
 from quarry.operators import ingest, managed, wide
 from quarry.operators.ordering import global_positions
 from quarry.plans.widestore import open_store
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 from quarry.workspace import new_workspace
 
 
 def _dump(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "sql_dump")
+    return spread(read_table(spark, source_dir, "sql_dump"))
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "general_log")
+    return spread(read_table(spark, source_dir, "general_log"))
 
 
 # ---------------------------------------------------------------- SQL dumps

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import logs, text
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, spread
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "server_log")
+    return spread(read_table(spark, source_dir, "server_log"))
 
 
 @dataclass

@@ -29,3 +29,16 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 def collection_lines(spark: SparkSession, lines: list[str]) -> DataFrame:
     """A small list of strings as a ``line`` DataFrame (for tests and examples)."""
     return spark.createDataFrame([(s,) for s in lines], "line string")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    A small table stored as one Parquet row group is read by a single task; CPU-heavy
+    parsing after it would then run on one core. Large inputs already have more splits
+    than cores and are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
