@@ -1,8 +1,9 @@
 """Applying a wide-table change log to a store, batch group by batch group.
 
-Each step validates the changes of some delivery batches and writes them, each with
-its reject reason or none, to the store's log (partitioned by batch and overwritten per
-batch, so a repeated step writes the same files), then commits the last applied batch. A stopped run resumes after that batch. Compaction folds the log
+Each step validates the changes of a run of delivery batches and writes them, each
+with its reject reason or none, to one log folder named after the step's first batch
+(a repeated step overwrites the same folder with the same rows), then commits the
+last applied batch. A stopped run resumes after that batch. Compaction folds the log
 into the stored cells in one pass; until then readers can see the log applied on the
 fly with :func:`current_cells`.
 """
@@ -27,7 +28,7 @@ def _read_batches(store: WideStore, folder: str, schema: str) -> DataFrame:
 
 
 def _log(store: WideStore) -> DataFrame:
-    return _read_batches(store, "log", f"{MUTATION_SCHEMA}, reason string")
+    return _read_batches(store, "log", f"{MUTATION_SCHEMA}, reason string, step bigint")
 
 
 def logged_changes(store: WideStore) -> DataFrame:
@@ -47,8 +48,8 @@ def log_batches(store: WideStore, changes: DataFrame, batches: list[int]) -> Non
     checked = mut.with_reason(part, store.catalog())
     (
         checked.select(*MUTATION_COLUMNS, "reason")
-        .write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("batch")
-        .parquet(f"{store.root}/log")
+        .write.mode("overwrite")
+        .parquet(f"{store.root}/log/step={min(batches)}")
     )
     last = max(batches)
     applied = last if m.applied_batch is None else max(m.applied_batch, last)
@@ -80,8 +81,7 @@ def compact(store: WideStore) -> None:
     if m.applied_batch is None or m.applied_batch == m.compacted_batch:
         return
     state = current_cells(store)
-    store.replace(state, sorted(m.tables), manifest=m)
-    store.commit(replace(store.manifest(), compacted_batch=m.applied_batch))
+    store.replace(state, sorted(m.tables), manifest=replace(m, compacted_batch=m.applied_batch))
 
 
 def apply_change_log(

@@ -12,6 +12,12 @@ from quarry.sources.tables import read_table, spread
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The service log as stored; filters and counts on it reach the scan directly."""
+    return read_table(spark, source_dir, "server_log")
+
+
+def _log_for_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The service log spread over all cores for CPU-heavy tokenizing and parsing."""
     return spread(read_table(spark, source_dir, "server_log"))
 
 
@@ -25,7 +31,7 @@ class WordFrequency:
 
 def word_frequency_report(spark: SparkSession, source_dir: str) -> WordFrequency:
     """Ranked word counts plus one summary row: lines, tokens, distinct words."""
-    log = _log(spark, source_dir)
+    log = _log_for_parsing(spark, source_dir)
     counts = text.word_counts(log.select("line"))
     ranked = text.with_rank(counts).select("word", "n", "rank").orderBy(F.desc("n"), "word")
     vocab = counts.agg(
@@ -42,7 +48,7 @@ def word_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tokenize_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return text.tokenize(_log(spark, source_dir).select("line_id", "line"))
+    return text.tokenize(_log_for_parsing(spark, source_dir).select("line_id", "line"))
 
 
 def log_line_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,40 +76,40 @@ def filter_like_all(
 
 
 def distinct_word_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    return text.distinct_words(_log(spark, source_dir).select("line"))
+    return text.distinct_words(_log_for_parsing(spark, source_dir).select("line"))
 
 
 def top_k_words(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    counts = text.word_counts(_log(spark, source_dir).select("line"))
+    counts = text.word_counts(_log_for_parsing(spark, source_dir).select("line"))
     return text.top_k(counts, k).select("word", "n", "rank")
 
 
 def approx_distinct_words(spark: SparkSession, source_dir: str) -> DataFrame:
-    return text.approx_distinct_words(_log(spark, source_dir).select("line"))
+    return text.approx_distinct_words(_log_for_parsing(spark, source_dir).select("line"))
 
 
 def approx_top_words(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
-    return text.approx_top_words(_log(spark, source_dir).select("line"), k)
+    return text.approx_top_words(_log_for_parsing(spark, source_dir).select("line"), k)
 
 
 def log_parse_header(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logs.parse_headers(_log(spark, source_dir)).select(*logs.HEADER_COLUMNS)
+    return logs.parse_headers(_log_for_parsing(spark, source_dir)).select(*logs.HEADER_COLUMNS)
 
 
 def log_header_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logs.header_rejects(_log(spark, source_dir).select("line_id", "line"))
+    return logs.header_rejects(_log_for_parsing(spark, source_dir).select("line_id", "line"))
 
 
 def late_log_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logs.late_lines(logs.parse_headers(_log(spark, source_dir)))
+    return logs.late_lines(logs.parse_headers(_log_for_parsing(spark, source_dir)))
 
 
 def log_level_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logs.level_counts(logs.parse_headers(_log(spark, source_dir)))
+    return logs.level_counts(logs.parse_headers(_log_for_parsing(spark, source_dir)))
 
 
 def log_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logs.log_templates(logs.parse_headers(_log(spark, source_dir)))
+    return logs.log_templates(logs.parse_headers(_log_for_parsing(spark, source_dir)))
 
 
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.

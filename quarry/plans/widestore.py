@@ -7,6 +7,8 @@ given ``cells`` dataset, read in place. Results are read back from the store.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,9 +35,11 @@ def open_store(spark: SparkSession, source_dir: str, name: str, with_cells: bool
     """A fresh store holding the catalog's tables and, optionally, the given cells."""
     ws = new_workspace(spark, name)
     store = WideStore(spark, ws.path("wide"))
-    store.create_tables(catalog_tables(read_table(spark, source_dir, "wide_tables")))
+    tables = catalog_tables(read_table(spark, source_dir, "wide_tables"))
     if with_cells:
-        store.attach(store.table_names(), f"{source_dir.rstrip('/')}/cells.parquet")
+        cells = f"{source_dir.rstrip('/')}/cells.parquet"
+        tables = [replace(t, data_paths=(cells,)) for t in tables]
+    store.create_tables(tables)
     return store
 
 

@@ -6,8 +6,9 @@ Layout::
                                 folders of each table, and change-log progress
     <root>/data/<uuid>/         cells written by one job, partitioned by family
                                 (and by key-range bucket for pre-split tables)
-    <root>/log/batch=<b>/       changes of delivery batch b, each with its reject
-                                reason (NULL for a valid change)
+    <root>/log/step=<b>/        changes of the delivery batches applied in one step
+                                (b is its first batch), each with its reject reason
+                                (NULL for a valid change)
 
 Data folders never change once written. A job writes new folders, then commits a
 new manifest that points at them, so readers see either the old or the new state.
