@@ -18,6 +18,7 @@ always filter on ``table_name``. There is one writer per store at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass, field, replace
 
@@ -37,11 +38,8 @@ MUTATION_SCHEMA = (
     "mutation_id bigint, batch bigint, ts timestamp_ntz, table_name string, op string, "
     "row_key string, family string, columns array<string>, cell_values array<string>"
 )
-MANIFEST_SCHEMA = (
-    "tables array<struct<table_name:string, families:array<string>, max_versions:int, "
-    "split_keys:array<string>, hex_start:string, hex_end:string, hex_regions:int, "
-    "data_paths:array<string>>>, applied_batch bigint, compacted_batch bigint"
-)
+# A manifest is one row holding the commit as a JSON document.
+MANIFEST_SCHEMA = "manifest string"
 
 
 @dataclass(frozen=True)
@@ -94,19 +92,20 @@ class WideStore:
             .where(F.col("seq") == seq)
             .first()
         )
+        doc = json.loads(row["manifest"])
         tables = {}
-        for t in row["tables"] or []:
+        for t in doc["tables"]:
             tables[t["table_name"]] = WideTable(
                 t["table_name"],
-                tuple(t["families"] or ()),
+                tuple(t["families"]),
                 t["max_versions"],
                 tuple(t["split_keys"]) if t["split_keys"] is not None else None,
                 t["hex_start"],
                 t["hex_end"],
                 t["hex_regions"],
-                tuple(t["data_paths"] or ()),
+                tuple(t["data_paths"]),
             )
-        manifest = Manifest(tables, row["applied_batch"], row["compacted_batch"])
+        manifest = Manifest(tables, doc["applied_batch"], doc["compacted_batch"])
         self._known = (seq, manifest)
         return manifest
 
@@ -116,17 +115,21 @@ class WideStore:
 
     def commit(self, manifest: Manifest) -> None:
         seq = (self._seq() or 0) + 1
-        tables = [
-            (
-                t.table_name, list(t.families), t.max_versions,
-                list(t.split_keys) if t.split_keys is not None else None,
-                t.hex_start, t.hex_end, t.hex_regions, list(t.data_paths),
-            )
-            for t in sorted(manifest.tables.values(), key=lambda t: t.table_name)
-        ]
-        df = self.spark.createDataFrame(
-            [(tables, manifest.applied_batch, manifest.compacted_batch)], MANIFEST_SCHEMA
-        )
+        doc = {
+            "tables": [
+                {
+                    "table_name": t.table_name, "families": list(t.families),
+                    "max_versions": t.max_versions,
+                    "split_keys": list(t.split_keys) if t.split_keys is not None else None,
+                    "hex_start": t.hex_start, "hex_end": t.hex_end, "hex_regions": t.hex_regions,
+                    "data_paths": list(t.data_paths),
+                }
+                for t in sorted(manifest.tables.values(), key=lambda t: t.table_name)
+            ],
+            "applied_batch": manifest.applied_batch,
+            "compacted_batch": manifest.compacted_batch,
+        }
+        df = self.spark.createDataFrame([(json.dumps(doc),)], MANIFEST_SCHEMA)
         df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifest/seq={seq}")
         self._known = (seq, manifest)
 
