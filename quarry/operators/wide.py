@@ -141,11 +141,22 @@ def versions(cells: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataF
     rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("version")))
     return (
         hits.select("request_id", "version", "value", "cap", rank.alias("version_rank"))
-        .where(F.col("version_rank") <= F.col("cap"))
+        .where((F.col("version_rank") <= most_versions(catalog)) & (F.col("version_rank") <= F.col("cap")))
         .select("request_id", "version_rank", "version", "value")
     )
 
 
+def most_versions(catalog: DataFrame) -> int:
+    """The largest max_versions of any table (catalog metadata, one row per table).
+
+    Used as a constant bound on per-cell ranks, so Spark keeps only that many versions
+    per cell in each task before shuffling: a cell with millions of versions never
+    reaches one task whole.
+    """
+    found = catalog.agg(F.max("max_versions")).first()[0]
+    return max(int(found or 1), 1)
+
+
 def prune_versions(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep each cell's newest ``max_versions`` versions (the table's own setting)."""
     limits = F.broadcast(catalog.select("table_name", "max_versions"))
@@ -153,7 +164,7 @@ def prune_versions(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         cells.join(limits, "table_name")
         .withColumn("_rank", rank)
-        .where(F.col("_rank") <= F.col("max_versions"))
+        .where((F.col("_rank") <= most_versions(catalog)) & (F.col("_rank") <= F.col("max_versions")))
         .select(*CELL_COLUMNS)
     )
 
