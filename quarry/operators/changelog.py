@@ -98,3 +98,24 @@ def apply_change_log(
             return
         log_batches(store, changes, todo[i : i + step])
     compact(store)
+
+
+def set_cells(store: WideStore, updates: DataFrame) -> DataFrame:
+    """Insert or update single cells: ``table_name, row_key, family, qualifier, version, value``.
+
+    Each update becomes a one-column put in a new delivery batch after the last applied
+    one, so it is validated and applied exactly like the change log (an equal version
+    of a cell is replaced). Returns the refused updates with their reason.
+    """
+    m = store.manifest()
+    batch = (m.applied_batch if m.applied_batch is not None else -1) + 1
+    ranked = updates.withColumn("mutation_id", F.monotonically_increasing_id())
+    puts = ranked.select(
+        "mutation_id",
+        F.lit(batch).cast("bigint").alias("batch"),
+        F.timestamp_add("MILLISECOND", F.col("version"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
+        "table_name", F.lit("put").alias("op"), "row_key", "family",
+        F.array("qualifier").alias("columns"), F.array("value").alias("cell_values"),
+    ).checkpoint(eager=True)
+    apply_change_log(store, puts)
+    return rejected_changes(store).where(F.col("batch") == batch)

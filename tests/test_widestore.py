@@ -86,3 +86,23 @@ def test_version_prune(spark, sf001):
         for r in sorted(versions, key=lambda r: -r["version"])[: limits[key[0]]]:
             want.add((*key, r["version"], r["value"]))
     assert _cells(widestore.wide_version_prune(spark, sf001).collect()) == want
+
+
+def test_set_cells_inserts_and_replaces(spark, sf001):
+    store = widestore.open_store(spark, sf001, "setcells")
+    before = _cells(store.cells(["table1"]).collect())
+    some = sorted(before)[0]
+    updates = spark.createDataFrame(
+        [
+            ("table1", some[1], some[2], some[3], some[4], "replaced"),  # same version: replaced
+            ("table1", "new-key", "info", "varName", 5, "fresh"),
+            ("table1", "new-key", "nofamily", "varName", 5, "x"),  # made up: undeclared family
+        ],
+        "table_name string, row_key string, family string, qualifier string, version bigint, value string",
+    )
+    refused = changelog.set_cells(store, updates).collect()
+    assert [r.reason for r in refused] == ["unknown_family"]
+    after = _cells(store.cells(["table1"]).collect())
+    assert ("table1", "new-key", "info", "varName", 5, "fresh") in after
+    assert (*some[:5], "replaced") in after and some not in after
+    assert len(after) == len(before) + 1
