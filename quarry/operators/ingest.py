@@ -264,11 +264,11 @@ def log_entries(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     their file after a newline. Rows shipped twice count once. Dropped lines come with
     ``source_file, byte_offset, reason``.
     """
-    # Partition by (file, block) once: the de-duplication and the block windows share it.
-    lines = (
-        with_block(log.select("source_file", "byte_offset", "line"), "byte_offset", OFFSET_BLOCK)
-        .repartition("source_file", "_block")
-        .dropDuplicates(["source_file", "_block", "byte_offset"])
+    # Copies are dropped first, map side included, so a row shipped any number of times
+    # never reaches one task in bulk; the block windows then partition the unique rows.
+    lines = with_block(
+        log.select("source_file", "byte_offset", "line").dropDuplicates(["source_file", "byte_offset"]),
+        "byte_offset", OFFSET_BLOCK,
     )
     f = entry_fields(F.col("line"))
     lines = lines.select("source_file", "byte_offset", "_block", "line", *[c.alias(k) for k, c in f.items()])
