@@ -388,3 +388,18 @@ def cpu_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("agentname", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+def hourly_agent_status(rows: DataFrame) -> DataFrame:
+    """Per agent and hour of report time: reports, mean and peak CPU, memory and disk use,
+    and total network input and output. Rows without agent or report time are left out."""
+    t = F.col("ctime")
+    hour = F.try_make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+    kept = rows.where(F.col("agentname").isNotNull() & t.isNotNull())
+    return kept.groupBy("agentname", hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"),
+        *[f(c).alias(f"{name}_{c}") for c in ("sys_cpu", "sys_mem", "sys_disk")
+          for name, f in (("avg", F.avg), ("max", F.max))],
+        F.sum("net_input").alias("net_input"),
+        F.sum("net_output").alias("net_output"),
+    )

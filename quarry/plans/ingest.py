@@ -293,3 +293,8 @@ r AS (SELECT row_key, '{' || string_agg(qualifier || '=' || value, ', ' ORDER BY
 k AS (SELECT *, row_number() OVER (ORDER BY row_key) AS i FROM r WHERE strpos(rendered, ',') > 0)
 SELECT '1' || CAST(i AS VARCHAR) AS row_key, 'value' AS qualifier, rendered AS value FROM k
 """
+
+
+def agent_status_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hourly load profile of every agent from the logged status reports."""
+    return ingest.hourly_agent_status(agent_status(spark, source_dir)[0])

@@ -147,3 +147,34 @@ def test_wide_filter_copy(spark, sf001):
             kept.append(text)
     want = [(f"1{i + 1}", "value", t) for i, t in enumerate(kept)]
     assert _sorted(ingest.wide_filter_copy(spark, sf001).collect()) == _sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_agent_status_hourly(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    rows = ref.agent_rows(ref.log_entries(_rows(source, "general_log")))
+    groups = {}
+    for r in rows:
+        if r[4] is None or r[11] is None:
+            continue
+        groups.setdefault((r[4], r[11].replace(minute=0, second=0)), []).append(r)
+
+    def avg(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    def top(xs):
+        xs = [x for x in xs if x is not None]
+        return max(xs) if xs else None
+
+    def total(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) if xs else None
+
+    want = []
+    for (agent, hour), rs in groups.items():
+        stats = []
+        for i in (5, 6, 7):
+            stats += [avg([r[i] for r in rs]), top([r[i] for r in rs])]
+        want.append((agent, hour, len(rs), *stats, total([r[9] for r in rs]), total([r[10] for r in rs])))
+    assert _sorted(ingest.agent_status_hourly(spark, source).collect()) == _sorted(want)
