@@ -32,13 +32,14 @@ def collection_lines(spark: SparkSession, lines: list[str]) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+    """Spread a single-split scan over all cores before CPU-heavy parsing.
 
-    A small table stored as one Parquet row group is read by a single task; CPU-heavy
-    parsing after it would then run on one core. Large inputs already have more splits
-    than cores and are returned unchanged, so no shuffle is added at scale.
+    A small table stored as one Parquet row group is read by one task, and parsing after
+    it would run on one core. Only that case is changed: the extra shuffle then moves at
+    most one split of data. Inputs with several splits are returned unchanged, so a
+    large input is never reshuffled just to raise parallelism.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if cores <= 1 or df.rdd.getNumPartitions() > 1:
         return df
     return df.repartition(cores)
