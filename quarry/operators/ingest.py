@@ -207,8 +207,8 @@ def dump_cells(lines: DataFrame, keep: list[str], number_col: str | None = "seq"
     then fields 1-4, and ``create_time`` from the last field; quotes stay as data.
     ``keep`` columns are carried to both outputs.
     """
-    f = sv.trim_ends(sv.raw_fields(F.col("line")))
-    lines = lines.withColumn("f", f)
+    # The raw split is its own column: lambdas below would otherwise re-split per element.
+    lines = lines.withColumn("f", sv.raw_fields(F.col("line"))).withColumn("f", sv.trim_ends(F.col("f")))
     ok = F.coalesce(F.size("f") >= 5, F.lit(False))
     first = F.get(F.col("f"), 0)
     project = F.concat(first, F.col(number_col).cast("string")) if number_col else first

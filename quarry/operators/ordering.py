@@ -50,7 +50,9 @@ def block_positions(
     no checkpoint. ``(group_cols, order_col)`` must identify rows uniquely.
     """
     blocks = [*group_cols, "_block"]
-    with_block = df.withColumn("_block", F.floor(F.col(order_col) / block_size))
+    # One shuffle by block serves the block counts, the join with the offsets and the
+    # numbering window; a block holds at most ``block_size`` rows.
+    with_block = df.withColumn("_block", F.floor(F.col(order_col) / block_size)).repartition(*blocks)
     counts = with_block.groupBy(*blocks).agg(F.count(F.lit(1)).alias("_rows"))
     before = F.coalesce(
         F.sum("_rows").over(Window.orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)),
@@ -59,7 +61,8 @@ def block_positions(
     offsets = counts.select(*blocks, before.alias("_offset"))
     inner = F.row_number().over(Window.partitionBy(*blocks).orderBy(order_col)) - 1
     return (
-        with_block.join(offsets, blocks)
-        .withColumn("pos", (F.col("_offset") + inner).cast("bigint"))
-        .drop("_block", "_offset")
+        with_block.withColumn("_inner", inner)
+        .join(offsets, blocks)
+        .withColumn("pos", (F.col("_offset") + F.col("_inner")).cast("bigint"))
+        .drop("_block", "_offset", "_inner")
     )
