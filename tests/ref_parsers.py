@@ -138,7 +138,7 @@ ENTRY = re.compile(r"(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6})Z\t *(\d+) ([^\
 
 
 def log_entries(rows):
-    """rows: dicts of general_log; returns entry tuples as the contract describes."""
+    """rows: dicts of general_log; returns one tuple per entry, continuations joined."""
     files = {}
     for r in rows:
         files.setdefault(r["source_file"], {})[r["byte_offset"]] = r["line"]
