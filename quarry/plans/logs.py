@@ -34,12 +34,16 @@ def word_frequency_report(spark: SparkSession, source_dir: str) -> WordFrequency
     log = _log_for_parsing(spark, source_dir)
     counts = text.word_counts(log.select("line"))
     ranked = text.with_rank(counts).select("word", "n", "rank").orderBy(F.desc("n"), "word")
+    none = F.lit(None).cast("bigint")
     vocab = counts.agg(
+        none.alias("lines"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("tokens"),
         F.count(F.lit(1)).alias("distinct_words"),
     )
-    lines = log.agg(F.count(F.lit(1)).alias("lines"))
-    return WordFrequency(ranked, lines.crossJoin(vocab))
+    lines = log.agg(F.count(F.lit(1)).alias("lines"), none.alias("tokens"), none.alias("distinct_words"))
+    # Two one-row results folded into one row.
+    summary = lines.unionByName(vocab).agg(*[F.max(c).alias(c) for c in ("lines", "tokens", "distinct_words")])
+    return WordFrequency(ranked, summary)
 
 
 def word_frequency(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,3 +22,16 @@ CASES = [
 def test_matches_reference_sql(spark, check_sql, request, folder, name, job, sql):
     source = request.getfixturevalue(folder)
     check_sql(job(spark, source), sql, source)
+
+
+def test_word_frequency_report_totals(spark, sf001):
+    import pyarrow.parquet as pq
+
+    report = logs.word_frequency_report(spark, sf001)
+    ranked = report.ranked.collect()
+    total = report.summary.first()
+    assert total.lines == pq.read_metadata(f"{sf001}/server_log.parquet").num_rows
+    assert total.distinct_words == len(ranked)
+    assert total.tokens == sum(r.n for r in ranked)
+    order = [(-r.n, r.word) for r in ranked]
+    assert order == sorted(order)
