@@ -178,3 +178,15 @@ def test_agent_status_hourly(spark, request, folder):
             stats += [avg([r[i] for r in rs]), top([r[i] for r in rs])]
         want.append((agent, hour, len(rs), *stats, total([r[9] for r in rs]), total([r[10] for r in rs])))
     assert _sorted(ingest.agent_status_hourly(spark, source).collect()) == _sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_every_log_row_is_an_entry_a_continuation_or_dropped(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    rows = {(r["source_file"], r["byte_offset"]): r["line"] for r in _rows(source, "general_log")}
+    entries = {(r.source_file, r.byte_offset) for r in ingest.general_log_parse(spark, source).collect()}
+    dropped = {(r.source_file, r.byte_offset): r.reason for r in ingest.general_log_dropped(spark, source).collect()}
+    assert entries.isdisjoint(dropped)
+    joined = set(rows) - entries - set(dropped)
+    assert all(rows[k].startswith(" ") for k in joined)
+    assert all(rows[k].startswith(" ") for k, why in dropped.items() if why == "continuation_without_entry")

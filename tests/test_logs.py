@@ -35,3 +35,22 @@ def test_word_frequency_report_totals(spark, sf001):
     assert total.tokens == sum(r.n for r in ranked)
     order = [(-r.n, r.word) for r in ranked]
     assert order == sorted(order)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_every_line_is_a_header_or_set_aside(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    headers = {r.line_id for r in logs.log_parse_header(spark, source).collect()}
+    rejects = {r.line_id: r.reason for r in logs.log_header_rejects(spark, source).collect()}
+    import pyarrow.parquet as pq
+
+    ids = set(pq.read_table(f"{source}/server_log.parquet", columns=["line_id"]).column(0).to_pylist())
+    assert headers.isdisjoint(rejects) and headers | set(rejects) == ids
+    assert set(rejects.values()) <= {"blank", "whitespace_only", "continuation", "bad_timestamp", "not_a_header"}
+
+
+def test_triage_lines_match_counts(spark, sf001):
+    counts = logs.log_triage(spark, sf001).first()
+    lines = logs.log_triage_lines(spark, sf001).collect()
+    assert len(lines) == counts.mysql_error_lines
+    assert all("ERROR" in r.line and "MySQL" in r.line for r in lines)

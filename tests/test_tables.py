@@ -51,5 +51,6 @@ def test_export_round_trips_through_load(spark, sf001):
 
 def test_lifecycle_runs_twice(spark, sf001):
     out = {(r.run, r.step): r.rows for r in tables.table_lifecycle(spark, sf001).collect()}
+    assert out[(1, "scan")] == out[(1, "bulk_insert")]
     assert out[(1, "create")] == 0 and out[(2, "create")] == 0
     assert out[(1, "bulk_insert")] == out[(2, "bulk_insert")] == out[(1, "load")] + 10_001
