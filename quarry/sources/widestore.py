@@ -130,7 +130,9 @@ class WideStore:
             "compacted_batch": manifest.compacted_batch,
         }
         df = self.spark.createDataFrame([(json.dumps(doc),)], MANIFEST_SCHEMA)
-        df.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_manifest/seq={seq}")
+        # A commit interrupted before its job commit leaves a folder without data files,
+        # which readers never see; the next commit of the same number replaces it.
+        df.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_manifest/seq={seq}")
         self._known = (seq, manifest)
 
     # -- tables -----------------------------------------------------------------------
