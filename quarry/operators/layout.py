@@ -31,7 +31,8 @@ def split_key_bounds(catalog: DataFrame, defaults: bool = True) -> DataFrame:
     return out if defaults else out.where(F.col("bounds").isNotNull())
 
 
-def has_hex_range(catalog_cols=None) -> Column:
+def has_hex_range() -> Column:
+    """True for catalog rows with hex_start, hex_end and hex_regions all set."""
     return (
         F.col("hex_start").isNotNull() & F.col("hex_end").isNotNull() & F.col("hex_regions").isNotNull()
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.functions import sqlvalues as sv
 from quarry.operators import ingest, managed, wide
 from quarry.operators.ordering import global_positions
 from quarry.plans.widestore import open_store
