@@ -118,7 +118,9 @@ def test_latest_and_quantiles(spark, request, folder):
             assert min(abs(r - target) for r in ranks) <= 0.01 * len(vals) + 1
 
 
-def test_query_log_latest(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_query_log_latest(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     lines = [r for r in _rows(sf001, "general_log") if "INSERT INTO his_agent_status" in r["line"]]
     last = None
     for r in sorted(lines, key=lambda r: (r["source_file"].encode(), r["byte_offset"])):
@@ -130,7 +132,9 @@ def test_query_log_latest(spark, sf001):
     assert got == ([last] if last else [])
 
 
-def test_wide_filter_copy(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_wide_filter_copy(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     cells = [r for r in _rows(sf001, "cells") if r["table_name"] == "table1"]
     latest = {}
     for c in cells:

@@ -34,8 +34,10 @@ def test_default_bounds_examples(spark):
     assert b16[0] == "0fffffffffffffff" and b16[-1] == "effffffffffffff1" and len(b16) == 15
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
 @pytest.mark.parametrize("k", [10, 3])
-def test_balanced_split_keys(spark, sf001, k):
+def test_balanced_split_keys(spark, request, folder, k):
+    sf001 = request.getfixturevalue(folder)
     rows = layout.balanced_split_keys(spark, sf001, k).collect()
     keys = {}
     for r in pq.read_table(f"{sf001}/cells.parquet").to_pylist():
