@@ -54,3 +54,22 @@ def test_lifecycle_runs_twice(spark, sf001):
     assert out[(1, "scan")] == out[(1, "bulk_insert")]
     assert out[(1, "create")] == 0 and out[(2, "create")] == 0
     assert out[(1, "bulk_insert")] == out[(2, "bulk_insert")] == out[(1, "load")] + 10_001
+
+
+def test_missing_tables_and_bad_names(spark):
+    from pyspark.errors import AnalysisException
+
+    from quarry.operators import managed
+    from quarry.workspace import new_workspace
+
+    ws = new_workspace(spark, "refusals")
+    with pytest.raises(AnalysisException):
+        managed.describe(spark, ws.database, "no_such_table")
+    assert managed.drop_table(spark, ws.database, "no_such_table") is False
+    assert managed.create_table(spark, ws.database, "t", managed.USER_SAMPLE_SCHEMA) is True
+    assert managed.create_table(spark, ws.database, "t", managed.USER_SAMPLE_SCHEMA) is False
+    for bad in ["t; DROP TABLE t", "a b", "", "1abc", "t`x"]:
+        with pytest.raises(ValueError):
+            managed.describe(spark, ws.database, bad)
+    assert managed.drop_table(spark, ws.database, "t") is True
+    assert managed.list_tables(spark, ws.database).count() == 0
