@@ -240,6 +240,38 @@ class WideStore:
             out = out.unionByName(part.select(*columns))
         return out
 
+    def bounds(self, table: str) -> list[str] | None:
+        """Key-range boundaries of a pre-split table in byte order (None if not pre-split).
+
+        The hex range wins over split keys: boundary i = start + i * ((end - start) div n)
+        as 16 lower-case hex digits. Computed from the table definition alone.
+        """
+        t = self.manifest().tables[table]
+        if t.hex_start is not None and t.hex_end is not None and t.hex_regions is not None:
+            start, end, n = int(t.hex_start, 16), int(t.hex_end, 16), t.hex_regions
+            keys = [format(start + i * ((end - start) // n), "016x") for i in range(1, n)]
+        elif t.split_keys:
+            keys = [k for k in t.split_keys if k is not None]
+        else:
+            return None
+        return sorted(set(keys), key=lambda k: k.encode("utf-8"))
+
+    def key_range(self, table: str, start: str, stop: str) -> DataFrame:
+        """Cell versions of ``table`` with ``start <= row_key < stop``.
+
+        For a pre-split table the scan also gets the range of buckets those keys can
+        fall in, so only those bucket folders are read.
+        """
+        cells = self.cells([table], with_bucket=True).where(
+            (F.col("row_key") >= start) & (F.col("row_key") < stop)
+        )
+        bounds = self.bounds(table)
+        if bounds is None:
+            return cells
+        first = sum(1 for b in bounds if b.encode("utf-8") <= start.encode("utf-8"))
+        last = sum(1 for b in bounds if b.encode("utf-8") <= stop.encode("utf-8"))
+        return cells.where(F.col("bucket").between(first, last))
+
     @staticmethod
     def _has_buckets(path: str) -> bool:
         return path.endswith("-bucketed")

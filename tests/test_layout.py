@@ -62,3 +62,31 @@ def test_presplit_keeps_every_cell(spark, sf001):
                   for r in pq.read_table(f"{sf001}/cells.parquet").to_pylist() if r["table_name"] in cat)
     assert got == want
     assert out.where("bucket is null").count() == 0
+
+
+def test_key_range_reads_only_its_buckets(spark, sf001):
+    import contextlib
+    import io
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators import layout as lay
+    from quarry.plans.widestore import open_store
+    from quarry.sources.tables import read_table
+
+    store = open_store(spark, sf001, "rangeprune")
+    catalog = read_table(spark, sf001, "wide_tables")
+    bounds = lay.presplit_bounds(catalog)
+    tables = sorted(r.table_name for r in bounds.select("table_name").collect())
+    store.replace(lay.with_bucket(store.cells(tables), bounds), tables, buckets=True)
+    for table, start, stop in [("agent_status", "A", "agent1"), ("metrics_hex", "3", "9"), ("user_profile", "00", "80")]:
+        got = store.key_range(table, start, stop)
+        want = read_table(spark, sf001, "cells").where(
+            (F.col("table_name") == table) & (F.col("row_key") >= start) & (F.col("row_key") < stop)
+        ).select("table_name", "row_key", "family", "qualifier", "version", "value")
+        assert sorted(map(tuple, got.drop("bucket").collect())) == sorted(map(tuple, want.collect()))
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            got.explain("formatted")
+        assert "PartitionFilters" in out.getvalue() and "bucket" in out.getvalue()
+    assert store.bounds("metrics_hex")[0] == "0fffffffffffffff"
