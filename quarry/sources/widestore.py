@@ -272,6 +272,22 @@ class WideStore:
         last = sum(1 for b in bounds if b.encode("utf-8") <= stop.encode("utf-8"))
         return cells.where(F.col("bucket").between(first, last))
 
+    def lookup(self, table: str, keys: DataFrame) -> DataFrame:
+        """Cell versions of the row keys in ``keys`` (a ``row_key`` column) in ``table``.
+
+        For a pre-split table each key gets its bucket from the table's boundaries and
+        the join includes the bucket, so Spark's dynamic partition pruning can skip the
+        folders of buckets no key falls in.
+        """
+        cells = self.cells([table], with_bucket=True)
+        wanted = keys.select("row_key").distinct()
+        bounds = self.bounds(table)
+        if bounds is None:
+            return cells.join(wanted, "row_key", "left_semi").select(*CELL_COLUMNS, "bucket")
+        literal = F.array(*[F.lit(b) for b in bounds])
+        keyed = wanted.withColumn("bucket", F.size(F.filter(literal, lambda b: b <= F.col("row_key"))))
+        return cells.join(keyed, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS, "bucket")
+
     @staticmethod
     def _has_buckets(path: str) -> bool:
         return path.endswith("-bucketed")

@@ -90,3 +90,24 @@ def test_key_range_reads_only_its_buckets(spark, sf001):
             got.explain("formatted")
         assert "PartitionFilters" in out.getvalue() and "bucket" in out.getvalue()
     assert store.bounds("metrics_hex")[0] == "0fffffffffffffff"
+
+
+def test_lookup_on_presplit_table(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import layout as lay
+    from quarry.plans.widestore import open_store
+    from quarry.sources.tables import read_table
+
+    store = open_store(spark, sf001, "lookup")
+    catalog = read_table(spark, sf001, "wide_tables")
+    bounds = lay.presplit_bounds(catalog)
+    tables = sorted(r.table_name for r in bounds.select("table_name").collect())
+    store.replace(lay.with_bucket(store.cells(tables), bounds), tables, buckets=True)
+    cells = read_table(spark, sf001, "cells").where(F.col("table_name") == "agent_status")
+    some = [r.row_key for r in cells.select("row_key").distinct().orderBy("row_key").limit(3).collect()]
+    keys = spark.createDataFrame([(k,) for k in some + ["no-such-key", "AGENT01"]], "row_key string")
+    got = store.lookup("agent_status", keys).drop("bucket")
+    want = cells.where(F.col("row_key").isin(some)).select(
+        "table_name", "row_key", "family", "qualifier", "version", "value")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
