@@ -275,9 +275,9 @@ class WideStore:
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """Cell versions of the row keys in ``keys`` (a ``row_key`` column) in ``table``.
 
-        For a pre-split table each key gets its bucket from the table's boundaries and
-        the join includes the bucket, so Spark's dynamic partition pruning can skip the
-        folders of buckets no key falls in.
+        For a pre-split table each key gets its bucket from the table's boundaries; the
+        distinct buckets (at most the table's bucket count) become a partition filter, so
+        only those bucket folders are read, and the join includes the bucket.
         """
         cells = self.cells([table], with_bucket=True)
         wanted = keys.select("row_key").distinct()
@@ -286,7 +286,9 @@ class WideStore:
             return cells.join(wanted, "row_key", "left_semi").select(*CELL_COLUMNS, "bucket")
         literal = F.array(*[F.lit(b) for b in bounds])
         keyed = wanted.withColumn("bucket", F.size(F.filter(literal, lambda b: b <= F.col("row_key"))))
-        return cells.join(keyed, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS, "bucket")
+        hit = [r[0] for r in keyed.select("bucket").distinct().collect()]
+        pruned = cells.where(F.col("bucket").isin(hit))
+        return pruned.join(keyed, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS, "bucket")
 
     @staticmethod
     def _has_buckets(path: str) -> bool:

@@ -111,3 +111,11 @@ def test_lookup_on_presplit_table(spark, sf001):
     want = cells.where(F.col("row_key").isin(some)).select(
         "table_name", "row_key", "family", "qualifier", "version", "value")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        store.lookup("agent_status", keys).explain("formatted")
+    assert any("PartitionFilters" in line and "bucket" in line and "=" in line
+               for line in out.getvalue().splitlines())
