@@ -117,5 +117,5 @@ def test_lookup_on_presplit_table(spark, sf001):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         store.lookup("agent_status", keys).explain("formatted")
-    assert any("PartitionFilters" in line and "bucket" in line and "=" in line
+    assert any("PartitionFilters" in line and "bucket" in line and (" IN " in line or " = " in line)
                for line in out.getvalue().splitlines())
