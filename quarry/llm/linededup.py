@@ -5,22 +5,29 @@ hashes over each two consecutive lines choose chunk boundaries where they are sm
 among their neighbours, so boundaries depend on the text around them only and the same
 passage is cut alike in every document. Chunks have two lines or more and about three.
 
-A chunk that occurs more than once is compared byte by byte with its first occurrence and
-then extended over the neighbouring lines that also agree. Everything but the first
-occurrence is removed if it has enough words; short lines that many texts use are left
-alone. All steps are built-in DataFrame functions.
+A chunk that occurs more than once is compared with its first occurrence by the hashes of its
+lines and of its bytes, 128 bits together, and then extended over the lines beside it that also agree. Everything but the
+first occurrence is removed if it is long enough; short lines that many texts use are left
+alone. All steps are built-in DataFrame functions. Texts are cut once; the chunks are kept as
+a few numbers each in a table in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PASSAGE_WORDS = 25  # the least that is removed; a passage may be cut by up to a chunk at each end
+from quarry.workspace import shared_dir
+
+PASSAGE_CHARS = 140  # the least that is removed, about 25 words
+BESIDE = (1, 2)  # distances at which lines beside a repeated chunk are compared
 COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text with passages
 
 _LINE = r"(?<=\n)|(?<=[.,!?] )"
-_WORDS = 255  # the low byte of a line's mark holds its number of words
+_SPACE = " \r\n\t"
+_LENGTH = 4095  # the low bits of a line's mark hold its length
 
 
 def _lines(text: Column) -> Column:
@@ -28,87 +35,80 @@ def _lines(text: Column) -> Column:
 
 
 def _mark(line: Column) -> Column:
-    """Hash of a line without the white space at its end, with its word count in the low byte."""
-    plain = F.rtrim(F.translate(line, "\r\n\t", "   "))
-    n = F.length(plain) - F.length(F.translate(plain, " ", "")) + F.when(plain == "", 0).otherwise(1)
-    return F.shiftleft(F.shiftright(F.xxhash64(plain), 8), 8) + F.least(n, F.lit(_WORDS)).cast("bigint")
+    """Hash of a line without the white space at its end, with its length in the low bits."""
+    high = F.shiftleft(F.shiftright(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 12), 12)
+    return high + F.least(F.length(line), F.lit(_LENGTH)).cast("bigint")
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last, key, body, marks, before, after``: one row per chunk.
+    """``doc_id, first, last, chars, key, digest, before, after``: one row per chunk.
 
-    ``marks`` are those of the chunk's lines, ``before`` and ``after`` those of its neighbours.
+    ``before`` and ``after`` are the marks of up to ``BESIDE`` lines next to the chunk,
+    the nearest first.
     """
+    cut = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
+    cut = cut.select("doc_id", "lines", F.transform("lines", _mark).alias("marks"))
     rolled = F.transform("marks", lambda m, i: F.xxhash64(m, F.get("marks", i - 1)))
-    last = F.size("marks") - 1
+    cut = cut.select("doc_id", "lines", "marks", rolled.alias("rolled"))
+    final = F.size("marks") - 1
     cuts = F.filter(
-        F.sequence(F.lit(0), last),
-        lambda i: (i == last)
+        F.sequence(F.lit(0), final),
+        lambda i: (i == final)
         | ((i > 0) & (F.get("rolled", i) < F.get("rolled", i - 1)) & (F.get("rolled", i) <= F.get("rolled", i + 1))),
     )
-    cut = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
-    cut = cut.select("doc_id", "lines", F.transform("lines", _mark).alias("marks"))
-    cut = cut.select("doc_id", "lines", "marks", rolled.alias("rolled"))
     cut = cut.select("doc_id", "lines", "marks", cuts.alias("cuts"))
 
-    def part(values: str, k: Column) -> Column:
-        """The values of the lines in chunk ``k``; none outside the text."""
-        start = F.coalesce(F.get("cuts", k - 1) + 1, F.lit(0))
-        return F.when((k >= 0) & (k < F.size("cuts")), F.slice(values, start + 1, F.get("cuts", k) - start + 1))
+    def chunk(last: Column, k: Column) -> Column:
+        first = F.coalesce(F.get("cuts", k - 1) + 1, F.lit(0))
+        marks = F.slice("marks", first + 1, last - first + 1)
+        body = F.rtrim(F.array_join(F.slice("lines", first + 1, last - first + 1), ""), F.lit(_SPACE))
+        return F.struct(
+            first.alias("first"), last.alias("last"), F.length(body).alias("chars"), F.xxhash64(marks).alias("key"),
+            F.xxhash64(body).alias("digest"),
+            *[F.get("marks", first - d).alias(f"before{d}") for d in BESIDE],
+            *[F.get("marks", last + d).alias(f"after{d}") for d in BESIDE],
+        )
 
     # The outer form: for the plain one Spark would add a filter that works out all of the
     # above a second time, nested in itself.
-    rows = cut.select("doc_id", "lines", "marks", "cuts", F.posexplode_outer("cuts").alias("k", "last"))
-    k = F.col("k")
-    none = F.array().cast("array<bigint>")
-    return rows.select(
-        "doc_id", "last", F.array_join(part("lines", k), "").alias("body"), part("marks", k).alias("marks"),
-        F.coalesce(part("marks", k - 1), none).alias("before"), F.coalesce(part("marks", k + 1), none).alias("after"),
-    ).where(F.size("marks") > 1).select("*", F.xxhash64("marks").alias("key"))
-
+    rows = cut.select("doc_id", F.explode_outer(F.transform("cuts", chunk)).alias("c"))
+    return rows.select("doc_id", "c.*").where("last > first")
 
-def _words(marks: Column) -> Column:
-    return F.aggregate(marks, F.lit(0).cast("bigint"), lambda n, m: n + m.bitwiseAND(F.lit(_WORDS)))
 
+def _beside(side: str) -> tuple[Column, Column]:
+    """Lines next to a chunk that agree with those of the first occurrence, and their length."""
+    lines, chars, still = F.lit(0), F.lit(0).cast("bigint"), F.lit(True)
+    for d in BESIDE:
+        still = still & F.coalesce(F.col(f"{side}{d}") == F.col(f"o.{side}{d}"), F.lit(False))
+        lines = lines + still.cast("int")
+        chars = chars + F.when(still, F.col(f"{side}{d}").bitwiseAND(F.lit(_LENGTH))).otherwise(0)
+    return lines, chars
 
-def _agreeing(one: Column, other: Column) -> Column:
-    """How many values two arrays have in common at their start."""
-    pairs = F.arrays_zip(one.alias("a"), other.alias("b"))
-    differ = F.array_position(F.transform(pairs, lambda p: F.coalesce(p["a"] == p["b"], F.lit(False))), F.lit(False))
-    return F.when(differ > 0, differ - 1).otherwise(F.size(pairs)).cast("int")
 
-
-def repeated_passages(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
-    """``doc_id, first_line, last_line, words`` of every repetition of an earlier passage.
+def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """``doc_id, first_line, last_line`` of every repetition of an earlier passage.
 
     The earliest occurrence, by doc_id and then by place, is not listed. Spans of a document
     may overlap.
     """
-    chunks = _chunks(docs.where("doc_id is not null"))
+    spark = docs.sparkSession
+    folder = f"{shared_dir(spark)}/quarry/chunks-{uuid.uuid4().hex[:16]}"
+    _chunks(docs.where("doc_id is not null")).write.parquet(folder)
+    chunks = spark.read.parquet(folder).where("doc_id is not null")
     keys = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner")).where("n > 1")
     found = chunks.join(keys.select("key", "owner"), "key")
-    original = (
-        found.where("doc_id = owner").groupBy("key")
-        .agg(F.min_by(F.struct("last", "body", "before", "after"), "last").alias("o"))
-    )
-    plain = F.rtrim(F.translate("body", "\r\n\t", "   "))
-    same = plain == F.rtrim(F.translate(F.col("o.body"), "\r\n\t", "   "))
+    # All columns are kept, so that Spark shuffles the chunks once for this and the join below.
+    original = found.where("doc_id = owner").groupBy("key").agg(F.min_by(F.struct(*chunks.columns), "last").alias("o"))
     later = (F.col("doc_id") != F.col("owner")) | (F.col("last") != F.col("o.last"))
-    ahead = _agreeing(F.reverse("before"), F.reverse("o.before"))
-    behind = _agreeing(F.col("after"), F.col("o.after"))
-    spans = found.join(original, "key").where(same & later).select(
-        "doc_id", "last", "marks", "before", "after", ahead.alias("ahead"), behind.alias("behind")
-    )
-    words = _words(F.col("marks")) + _words(F.slice(F.reverse("before"), F.lit(1), F.col("ahead"))) + _words(
-        F.slice("after", F.lit(1), F.col("behind"))
+    (ahead, chars_ahead), (behind, chars_behind) = _beside("before"), _beside("after")
+    return (
+        found.join(original, "key").where((F.col("digest") == F.col("o.digest")) & later)
+        .where(F.col("chars") + chars_ahead + chars_behind >= least_chars)
+        .select("doc_id", (F.col("first") - ahead).alias("first_line"), (F.col("last") + behind).alias("last_line"))
     )
-    return spans.select(
-        "doc_id", (F.col("last") + 1 - F.size("marks") - F.col("ahead")).alias("first_line"),
-        (F.col("last") + F.col("behind")).alias("last_line"), words.alias("words"),
-    ).where(F.col("words") >= least_words)
 
 
-def remove_repeated(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_chars``.
 
     Every row and column stays. A text of which more than four fifths repeat is a copy of
@@ -117,7 +117,7 @@ def remove_repeated(docs: DataFrame, least_words: int = PASSAGE_WORDS) -> DataFr
     listed for any of them.
     """
     dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
-    cuts = repeated_passages(docs, least_words).groupBy(F.col("doc_id").alias("_id")).agg(dropped.alias("_cut"))
+    cuts = repeated_passages(docs, least_chars).groupBy(F.col("doc_id").alias("_id")).agg(dropped.alias("_cut"))
     lines = _lines(F.col("text"))
     kept = F.array_join(
         F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_cut"), lambda i: F.get("_lines", i)), ""

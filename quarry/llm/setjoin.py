@@ -35,6 +35,7 @@ from quarry.llm.components import components
 
 SHINGLE_WORDS = 5
 MISS = 1e-9
+FILTER_BITS = 1 << 24
 _BITS = np.uint64(48)  # bits kept of a shingle's hash
 _MASK = (1 << 48) - 1
 
@@ -100,19 +101,33 @@ def shingle_nodes(docs: DataFrame) -> DataFrame:
     )
 
 
-def _shingle_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, node, shingles`` with the whole set as packed sorted 6-byte values."""
+def _node_filter(nodes: DataFrame) -> np.ndarray:
+    """A bit for each of 2^24 residues, set where a node has it: 2 MB for any number of nodes."""
+    place = F.col("node").bitwiseAND(F.lit(FILTER_BITS - 1))
+    bit = F.expr("shiftleft(1L, cast(node & 63 as int))")
+    parts = nodes.select(F.shiftright(place, 6).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    found = np.zeros(FILTER_BITS >> 6, dtype=np.int64)
+    for row in parts.toLocalIterator():
+        found[row.word] = row.bits
+    return found
+
+
+def _shingle_sets(docs: DataFrame, asked: np.ndarray) -> DataFrame:
+    """``doc_id, node, shingles`` with the whole set as packed sorted 6-byte values.
+
+    Sets that ``asked``, a node filter, rules out are left out early; a few others stay.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, bounds in words.slices(batch.column("text")):
                 shingles, first = _slice_sets(data, bounds)
                 packed = shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-                sets = pa.Array.from_buffers(
-                    pa.binary(), b - a, [None, pa.py_buffer((first * 6).astype(np.int32)), pa.py_buffer(packed)]
-                )
+                nodes = _node_ids(shingles, first)
+                keep = np.flatnonzero((asked[(nodes & (FILTER_BITS - 1)) >> 6] >> (nodes & 63)) & 1)
+                sets = [packed[6 * first[i] : 6 * first[i + 1]] for i in keep.tolist()]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[a:b], pa.array(_node_ids(shingles, first)), sets],
+                    [batch.column("doc_id")[a:b].take(pa.array(keep)), pa.array(nodes[keep]), pa.array(sets, pa.binary())],
                     ["doc_id", "node", "shingles"],
                 )
 
@@ -191,7 +206,7 @@ def candidate_pairs(docs: DataFrame, ranges: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(filled, pa.int32()),
-                    pa.array([_pack(marks[cuts[k] : cuts[k + 1]], nodes[cuts[k] : cuts[k + 1]]) for k in filled], pa.binary()),
+                    pa.array([_pack(marks[cuts[k] : cuts[k + 1]] * np.uint64(ranges), nodes[cuts[k] : cuts[k + 1]]) for k in filled], pa.binary()),
                 ],
                 ["range", "block"],
             )
@@ -215,26 +230,24 @@ def candidate_pairs(docs: DataFrame, ranges: int) -> DataFrame:
 
 
 def _pack(marks: np.ndarray, nodes: np.ndarray) -> bytes:
-    """The upper five bytes of each signature, then its node."""
-    out = np.empty((len(marks), 13), dtype=np.uint8)
-    out[:, :5] = marks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5]
-    out[:, 5:] = nodes.astype("<i8").view(np.uint8).reshape(-1, 8)
+    """The upper four bytes of each signature's place in its range, then its node."""
+    out = np.empty((len(marks), 12), dtype=np.uint8)
+    out[:, :4] = marks.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :4]
+    out[:, 4:] = nodes.astype("<i8").view(np.uint8).reshape(-1, 8)
     return out.tobytes()
 
 
 def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that connect the distinct nodes of each signature."""
-    raw = np.frombuffer(block, dtype=np.uint8).reshape(-1, 13)
-    wide = np.zeros((len(raw), 8), dtype=np.uint8)
-    wide[:, 3:] = raw[:, :5]
-    marks = wide.view(">u8").ravel().astype(np.uint64)
+    raw = np.frombuffer(block, dtype=np.uint8).reshape(-1, 12)
+    marks = np.ascontiguousarray(raw[:, :4]).view(">u4").ravel().astype(np.uint64)
     order = np.argsort(marks)
     marks = marks[order]
     shared = np.zeros(len(marks) + 1, dtype=bool)
     shared[1:-1] = marks[1:] == marks[:-1]
     keep = shared[1:] | shared[:-1]
     marks, order = marks[keep], order[keep]
-    nodes = np.ascontiguousarray(raw[order, 5:]).view("<i8").ravel()
+    nodes = np.ascontiguousarray(raw[order, 4:]).view("<i8").ravel()
     found = []
     for by in (nodes.view(np.uint64), words.mix(nodes.view(np.uint64) ^ words.mix(marks))):
         order = np.lexsort((by, marks))
@@ -296,7 +309,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     holders = info.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     sets = (
-        _shingle_sets(docs)
+        _shingle_sets(docs, _node_filter(asked))
         .join(holders.join(asked, "node", "left_semi"), ["doc_id", "node"], "left_semi")
         .select("node", "shingles")
     )
