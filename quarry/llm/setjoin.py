@@ -15,9 +15,9 @@ shingles. Candidates come from PartEnum signatures:
 Signatures travel as packed blocks, one per task and signature range, so the shuffle
 moves a few bytes for each signature instead of a row. Equal sets are one node from the
 start: exact copies never meet each other. A signature's members are linked to the first
-of them and to their neighbours in an order that differs by signature, so candidates grow
-with the members, not with their pairs; near copies share dozens of signatures. Every
-candidate is then verified on the full sets.
+of them and to the next one in a fixed order, so candidates grow with the members, not with
+their pairs, and the many signatures that near copies share mostly name the same candidates.
+Every candidate is then verified on the full sets.
 """
 
 from __future__ import annotations
@@ -248,17 +248,14 @@ def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     keep = shared[1:] | shared[:-1]
     marks, order = marks[keep], order[keep]
     nodes = np.ascontiguousarray(raw[order, 4:]).view("<i8").ravel()
-    found = []
-    for by in (nodes.view(np.uint64), words.mix(nodes.view(np.uint64) ^ words.mix(marks))):
-        order = np.lexsort((by, marks))
-        m, n = marks[order], nodes[order]
-        new = np.concatenate([[True], (m[1:] != m[:-1]) | (n[1:] != n[:-1])]) if len(m) else np.zeros(0, dtype=bool)
-        m, n = m[new], n[new]
-        same = np.flatnonzero(m[1:] == m[:-1])
-        found.append((n[same], n[same + 1]))
-        heads = np.flatnonzero(np.concatenate([[True], m[1:] != m[:-1]])) if len(m) else np.zeros(0, dtype=np.int64)
-        head = np.repeat(heads, np.diff(np.concatenate([heads, [len(m)]])))
-        found.append((n[head[same + 1]], n[same + 1]))
+    order = np.lexsort((nodes, marks))
+    m, n = marks[order], nodes[order]
+    new = np.concatenate([[True], (m[1:] != m[:-1]) | (n[1:] != n[:-1])]) if len(m) else np.zeros(0, dtype=bool)
+    m, n = m[new], n[new]
+    same = np.flatnonzero(m[1:] == m[:-1]) + 1
+    heads = np.flatnonzero(np.concatenate([[True], m[1:] != m[:-1]])) if len(m) else np.zeros(0, dtype=np.int64)
+    head = np.repeat(heads, np.diff(np.concatenate([heads, [len(m)]])))
+    found = [(n[same - 1], n[same]), (n[head[same]], n[same])]
     a, b = (np.concatenate(x) for x in zip(*found, strict=True))
     a, b = np.minimum(a, b), np.maximum(a, b)
     order = np.lexsort((b, a))
