@@ -204,15 +204,16 @@ def dump_cells(lines: DataFrame, keep: list[str], number_col: str | None = "seq"
     """(cells, rejects) of INSERT lines: six cells per line with five or more raw fields.
 
     ``project_id`` is the first field (with ``number_col`` appended as text when given),
-    then fields 1-4, and ``create_time`` from the last field; quotes stay as data.
+    then fields 1-4 as they are, and ``create_time`` from the last field without the closing
+    bracket; quotes stay as data.
     ``keep`` columns are carried to both outputs.
     """
     # The raw split is its own column: lambdas below would otherwise re-split per element.
-    lines = lines.withColumn("f", sv.raw_fields(F.col("line"))).withColumn("f", sv.trim_ends(F.col("f")))
+    lines = lines.withColumn("_raw", sv.raw_fields(F.col("line"))).withColumn("f", sv.trim_ends(F.col("_raw")))
     ok = F.coalesce(F.size("f") >= 5, F.lit(False))
     first = F.get(F.col("f"), 0)
     project = F.concat(first, F.col(number_col).cast("string")) if number_col else first
-    values = [project, *[F.get(F.col("f"), i) for i in range(1, 5)], F.element_at("f", -1)]
+    values = [project, *[F.get(F.col("_raw"), i) for i in range(1, 5)], F.element_at("f", -1)]
     entries = F.array(
         *[F.struct(F.lit(q).alias("qualifier"), v.alias("value")) for q, v in zip(DUMP_QUALIFIERS, values)]
     )

@@ -157,6 +157,8 @@ def line_versions(log: DataFrame) -> DataFrame:
 def query_log_latest(spark: SparkSession, source_dir: str, table: str = "test_base") -> DataFrame:
     """Replay logged agent-status INSERT lines onto one fixed key; the last line wins."""
     lines = _log(spark, source_dir).where(F.col("line").contains("INSERT INTO his_agent_status"))
+    # A line shipped twice is one version.
+    lines = lines.dropDuplicates(["source_file", "byte_offset"])
     versioned = line_versions(lines).withColumn("row_key", F.lit(REPLAY_ROW_KEY))
     with_version, _ = ingest.dump_cells(
         versioned, ["source_file", "byte_offset", "version", "row_key"], number_col=None
@@ -238,15 +240,15 @@ DUMP_TO_WIDE_SQL = _RAW.format(src="""(
   SELECT *, row_number() OVER (ORDER BY dump_file, line_no) - 1 AS i
   FROM sql_dump WHERE strpos(line, 'INSERT INTO IPTABLE') > 0)""") + """
 SELECT CAST(i AS VARCHAR) AS row_key, unnest(['project_id', 'varName', 'coefs', 'pvalues', 'tvalues', 'create_time']) AS qualifier,
-       unnest([fields[1] || CAST(i AS VARCHAR), fields[2], fields[3], fields[4], fields[5], fields[len(fields)]]) AS value
+       unnest([fields[1] || CAST(i AS VARCHAR), raw[2], raw[3], raw[4], raw[5], fields[len(fields)]]) AS value
 FROM g WHERE len(raw) >= 5
 """
 
 QUERY_LOG_LATEST_SQL = _RAW.format(
     src="(SELECT * FROM general_log WHERE strpos(line, 'INSERT INTO his_agent_status') > 0)"
 ) + """
-SELECT '66804_00000' AS row_key, fields[1] AS project_id, fields[2] AS varName, fields[3] AS coefs,
-       fields[4] AS pvalues, fields[5] AS tvalues, fields[len(fields)] AS create_time
+SELECT '66804_00000' AS row_key, fields[1] AS project_id, raw[2] AS varName, raw[3] AS coefs,
+       raw[4] AS pvalues, raw[5] AS tvalues, fields[len(fields)] AS create_time
 FROM g WHERE len(raw) >= 5
 ORDER BY source_file DESC, byte_offset DESC LIMIT 1
 """

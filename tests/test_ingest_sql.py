@@ -18,3 +18,12 @@ CASES = [
 def test_matches_reference_sql(spark, check_sql, request, folder, name, job, sql):
     source = request.getfixturevalue(folder)
     check_sql(job(spark, source), sql, source)
+
+
+def test_fifth_of_five_fields_is_kept_whole(spark):
+    from quarry.operators import ingest
+
+    line = "INSERT INTO IPTABLE VALUES (7,'v',0.1,0.2,0.5610);"
+    cells, rejects = ingest.dump_cells(spark.createDataFrame([(line, 0)], "line string, seq bigint"), ["seq"])
+    got = {r.qualifier: r.value for r in cells.collect()}
+    assert got["tvalues"] == "0.5610);" and rejects.count() == 0
