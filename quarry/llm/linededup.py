@@ -22,12 +22,11 @@ from pyspark.sql import functions as F
 from quarry.workspace import shared_dir
 
 PASSAGE_CHARS = 140  # the least that is removed, about 25 words
-BESIDE = (1, 2)  # distances at which lines beside a repeated chunk are compared
 COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text with passages
 
 _LINE = r"(?<=\n)|(?<=[.,!?] )"
 _SPACE = " \r\n\t"
-_LENGTH = 4095  # the low bits of a line's mark hold its length
+_LENGTH = 255  # the low eight bits of a line's mark hold its length, or 255 if it is longer
 
 
 def _lines(text: Column) -> Column:
@@ -36,15 +35,20 @@ def _lines(text: Column) -> Column:
 
 def _mark(line: Column) -> Column:
     """Hash of a line without the white space at its end, with its length in the low bits."""
-    high = F.shiftleft(F.shiftright(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 12), 12)
+    high = F.shiftleft(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 8)
     return high + F.least(F.length(line), F.lit(_LENGTH)).cast("bigint")
 
 
+def _pair(near: Column, far: Column) -> Column:
+    """The low 32 bits of two marks (24 of the hash, and the length), the nearer line's above."""
+    low = F.lit(0xFFFFFFFF)
+    return F.shiftleft(F.coalesce(near, F.lit(0)).bitwiseAND(low), 32).bitwiseOR(F.coalesce(far, F.lit(0)).bitwiseAND(low))
+
+
 def _chunks(docs: DataFrame) -> DataFrame:
     """``doc_id, first, last, chars, key, digest, before, after``: one row per chunk.
 
-    ``before`` and ``after`` are the marks of up to ``BESIDE`` lines next to the chunk,
-    the nearest first.
+    ``before`` and ``after`` each hold short marks of the two lines next to the chunk.
     """
     cut = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
     cut = cut.select("doc_id", "lines", F.transform("lines", _mark).alias("marks"))
@@ -65,8 +69,8 @@ def _chunks(docs: DataFrame) -> DataFrame:
         return F.struct(
             first.alias("first"), last.alias("last"), F.length(body).alias("chars"), F.xxhash64(marks).alias("key"),
             F.xxhash64(body).alias("digest"),
-            *[F.get("marks", first - d).alias(f"before{d}") for d in BESIDE],
-            *[F.get("marks", last + d).alias(f"after{d}") for d in BESIDE],
+            _pair(F.get("marks", first - 1), F.get("marks", first - 2)).alias("before"),
+            _pair(F.get("marks", last + 1), F.get("marks", last + 2)).alias("after"),
         )
 
     # The outer form: for the plain one Spark would add a filter that works out all of the
@@ -77,12 +81,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
 def _beside(side: str) -> tuple[Column, Column]:
     """Lines next to a chunk that agree with those of the first occurrence, and their length."""
-    lines, chars, still = F.lit(0), F.lit(0).cast("bigint"), F.lit(True)
-    for d in BESIDE:
-        still = still & F.coalesce(F.col(f"{side}{d}") == F.col(f"o.{side}{d}"), F.lit(False))
-        lines = lines + still.cast("int")
-        chars = chars + F.when(still, F.col(f"{side}{d}").bitwiseAND(F.lit(_LENGTH))).otherwise(0)
-    return lines, chars
+    near = F.shiftrightunsigned(side, 32)
+    far = F.col(side).bitwiseAND(F.lit(0xFFFFFFFF))
+    one = (near == F.shiftrightunsigned(f"o.{side}", 32)) & (near != 0)
+    two = (F.col(side) == F.col(f"o.{side}")) & (near != 0) & (far != 0)
+    chars = F.when(one, near.bitwiseAND(F.lit(_LENGTH))).otherwise(0) + F.when(two, far.bitwiseAND(F.lit(_LENGTH))).otherwise(0)
+    return one.cast("int") + two.cast("int"), chars
 
 
 def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
@@ -95,14 +99,16 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
     folder = f"{shared_dir(spark)}/quarry/chunks-{uuid.uuid4().hex[:16]}"
     _chunks(docs.where("doc_id is not null")).write.parquet(folder)
     chunks = spark.read.parquet(folder).where("doc_id is not null")
-    keys = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("owner")).where("n > 1")
-    found = chunks.join(keys.select("key", "owner"), "key")
-    # All columns are kept, so that Spark shuffles the chunks once for this and the join below.
-    original = found.where("doc_id = owner").groupBy("key").agg(F.min_by(F.struct(*chunks.columns), "last").alias("o"))
-    later = (F.col("doc_id") != F.col("owner")) | (F.col("last") != F.col("o.last"))
+    original = (
+        chunks.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "last", "digest", "before", "after")).alias("o"))
+        .where("n > 1")
+        .select("key", "o")
+    )
+    later = (F.col("doc_id") != F.col("o.doc_id")) | (F.col("last") != F.col("o.last"))
     (ahead, chars_ahead), (behind, chars_behind) = _beside("before"), _beside("after")
     return (
-        found.join(original, "key").where((F.col("digest") == F.col("o.digest")) & later)
+        chunks.join(original, "key").where((F.col("digest") == F.col("o.digest")) & later)
         .where(F.col("chars") + chars_ahead + chars_behind >= least_chars)
         .select("doc_id", (F.col("first") - ahead).alias("first_line"), (F.col("last") + behind).alias("last_line"))
     )
