@@ -1,11 +1,11 @@
 """Applying a wide-table change log to a store, batch group by batch group.
 
 Each step validates the changes of a run of delivery batches and writes them, each
-with its reject reason or none, to one log folder named after the step's first batch
-(a repeated step overwrites the same folder with the same rows), then commits the
-last applied batch. A stopped run resumes after that batch. Compaction folds the log
-into the stored cells in one pass; until then readers can see the log applied on the
-fly with :func:`current_cells`.
+with its reject reason or none, to a log folder of its own (a repeated step overwrites
+the same folder with the same rows), then commits the step and the last applied batch.
+A delivery batch may arrive in several steps. A stopped run resumes after the last
+applied batch. Compaction folds the committed steps into the tables they change, in one
+pass; until then readers can see them applied on the fly with :func:`current_cells`.
 """
 
 from __future__ import annotations
@@ -20,17 +20,16 @@ from quarry.operators import mutations as mut
 from quarry.sources.widestore import MUTATION_COLUMNS, MUTATION_SCHEMA, WideStore
 
 
-def _read_batches(store: WideStore, folder: str, schema: str) -> DataFrame:
+def _log(store: WideStore) -> DataFrame:
+    schema = f"{MUTATION_SCHEMA}, reason string, step string"
     try:
-        return store.spark.read.schema(schema).parquet(f"{store.root}/{folder}")
-    except AnalysisException:
+        return store.spark.read.schema(schema).parquet(f"{store.root}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return store.spark.createDataFrame([], schema)
 
 
-def _log(store: WideStore) -> DataFrame:
-    return _read_batches(store, "log", f"{MUTATION_SCHEMA}, reason string, step bigint")
-
-
 def logged_changes(store: WideStore) -> DataFrame:
     """Valid changes logged so far."""
     return _log(store).where(F.col("reason").isNull()).select(*MUTATION_COLUMNS)
@@ -41,19 +40,26 @@ def rejected_changes(store: WideStore) -> DataFrame:
     return _log(store).where(F.col("reason").isNotNull()).select("mutation_id", "batch", "reason")
 
 
-def log_batches(store: WideStore, changes: DataFrame, batches: list[int]) -> None:
-    """Validate and log the changes of ``batches``, then record the last one as applied."""
-    m = store.manifest()
+def log_batches(store: WideStore, changes: DataFrame, batches: list[int], step: str | None = None) -> None:
+    """Validate and log the changes of ``batches``, then record the last one as applied.
+
+    ``step`` names the log folder. Give one where a batch may arrive in parts: a name that
+    a repetition of the same part has again, and no other part. By default it is the first
+    batch, which suits callers that have whole batches.
+    """
+    step = step or f"batch-{min(batches)}"
     part = changes.where(F.col("batch").isin(batches))
     checked = mut.with_reason(part, store.catalog())
     (
         checked.select(*MUTATION_COLUMNS, "reason")
         .write.mode("overwrite")
-        .parquet(f"{store.root}/log/step={min(batches)}")
+        .parquet(f"{store.root}/log/step={step}")
     )
+    m = store.manifest()
     last = max(batches)
     applied = last if m.applied_batch is None else max(m.applied_batch, last)
-    store.commit(replace(store.manifest(), applied_batch=applied))
+    steps = m.open_steps if step in m.open_steps else (*m.open_steps, step)
+    store.commit(replace(m, applied_batch=applied, open_steps=steps))
 
 
 def pending_batches(store: WideStore, changes: DataFrame) -> list[int]:
@@ -63,25 +69,40 @@ def pending_batches(store: WideStore, changes: DataFrame) -> list[int]:
     return [r[0] for r in todo.select("batch").distinct().orderBy("batch").collect()]
 
 
-def current_cells(store: WideStore) -> DataFrame:
+def _open_changes(store: WideStore) -> DataFrame:
+    """Valid changes of the steps that are not yet folded into the cells."""
+    steps = list(store.manifest().open_steps)
+    return _log(store).where(F.col("step").isin(steps) & F.col("reason").isNull()).select(*MUTATION_COLUMNS)
+
+
+def current_cells(store: WideStore, tables: list[str] | None = None) -> DataFrame:
     """Stored cells with the logged but not yet compacted changes applied."""
-    m = store.manifest()
-    log = logged_changes(store)
-    if m.compacted_batch is not None:
-        log = log.where(F.col("batch") > m.compacted_batch)
-    if m.applied_batch is None:
-        return store.cells(manifest=m)
-    log = log.where(F.col("batch") <= m.applied_batch)
-    return mut.apply(store.cells(manifest=m), log, store.catalog())
+    cells = store.cells(tables)
+    if not store.manifest().open_steps:
+        return cells
+    changes = _open_changes(store)
+    if tables is not None:
+        changes = changes.where(F.col("table_name").isin(tables))
+    return mut.apply(cells, changes, store.catalog())
+
+
+def _tables_in(store: WideStore, changes: DataFrame) -> list[str]:
+    """Existing tables that the changes name (at most one row per table of the store)."""
+    named = changes.where(F.col("table_name").isin(store.table_names())).select("table_name").distinct()
+    return sorted(r[0] for r in named.collect())
 
 
 def compact(store: WideStore) -> None:
-    """Fold the logged changes into the stored cells and commit the result."""
+    """Fold the logged changes into the cells of the tables they name, and commit the result."""
     m = store.manifest()
-    if m.applied_batch is None or m.applied_batch == m.compacted_batch:
+    if not m.open_steps:
         return
-    state = current_cells(store)
-    store.replace(state, sorted(m.tables), manifest=replace(m, compacted_batch=m.applied_batch))
+    folded = replace(m, open_steps=())
+    tables = _tables_in(store, _open_changes(store))
+    if tables:
+        store.replace(current_cells(store, tables), tables, manifest=folded)
+    else:
+        store.commit(folded)
 
 
 def apply_change_log(
@@ -103,19 +124,22 @@ def apply_change_log(
 def set_cells(store: WideStore, updates: DataFrame) -> DataFrame:
     """Insert or update single cells: ``table_name, row_key, family, qualifier, version, value``.
 
-    Each update becomes a one-column put in a new delivery batch after the last applied
-    one, so it is validated and applied exactly like the change log (an equal version
-    of a cell is replaced). Returns the refused updates with their reason.
+    Each update is validated and applied like a one-column put that comes after every
+    change logged so far (an equal version of a cell is replaced). Updates are no part of
+    the change log and use none of its batch numbers. Returns the refused updates as
+    ``mutation_id, batch, reason``, numbered in the order of ``updates``.
     """
-    m = store.manifest()
-    batch = (m.applied_batch if m.applied_batch is not None else -1) + 1
+    compact(store)
     ranked = updates.withColumn("mutation_id", F.monotonically_increasing_id())
     puts = ranked.select(
         "mutation_id",
-        F.lit(batch).cast("bigint").alias("batch"),
+        F.lit(0).cast("bigint").alias("batch"),
         F.timestamp_add("MILLISECOND", F.col("version"), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias("ts"),
         "table_name", F.lit("put").alias("op"), "row_key", "family",
         F.array("qualifier").alias("columns"), F.array("value").alias("cell_values"),
     ).checkpoint(eager=True)
-    apply_change_log(store, puts)
-    return rejected_changes(store).where(F.col("batch") == batch)
+    refused = mut.with_reason(puts, store.catalog()).where(F.col("reason").isNotNull())
+    tables = _tables_in(store, puts)
+    if tables:
+        store.replace(mut.apply(store.cells(tables), puts, store.catalog()), tables)
+    return refused.select("mutation_id", "batch", "reason")

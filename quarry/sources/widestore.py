@@ -58,7 +58,7 @@ class WideTable:
 class Manifest:
     tables: dict[str, WideTable] = field(default_factory=dict)
     applied_batch: int | None = None
-    compacted_batch: int | None = None
+    open_steps: tuple[str, ...] = ()  # logged steps that are not yet part of the cells
 
 
 class WideStore:
@@ -77,7 +77,9 @@ class WideStore:
             return self._known[0]
         try:
             found = self.spark.read.parquet(f"{self.root}/_manifest").agg(F.max("seq")).first()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return found[0]
 
@@ -105,7 +107,7 @@ class WideStore:
                 t["hex_regions"],
                 tuple(t["data_paths"]),
             )
-        manifest = Manifest(tables, doc["applied_batch"], doc["compacted_batch"])
+        manifest = Manifest(tables, doc["applied_batch"], tuple(doc["open_steps"]))
         self._known = (seq, manifest)
         return manifest
 
@@ -127,7 +129,7 @@ class WideStore:
                 for t in sorted(manifest.tables.values(), key=lambda t: t.table_name)
             ],
             "applied_batch": manifest.applied_batch,
-            "compacted_batch": manifest.compacted_batch,
+            "open_steps": list(manifest.open_steps),
         }
         df = self.spark.createDataFrame([(json.dumps(doc),)], MANIFEST_SCHEMA)
         # A commit interrupted before its job commit leaves a folder without data files,
@@ -260,7 +262,8 @@ class WideStore:
         """Cell versions of ``table`` with ``start <= row_key < stop``.
 
         For a pre-split table the scan also gets the range of buckets those keys can
-        fall in, so only those bucket folders are read.
+        fall in, so of the folders written by bucket only those buckets are read. Cells
+        written without buckets are all read.
         """
         cells = self.cells([table], with_bucket=True).where(
             (F.col("row_key") >= start) & (F.col("row_key") < stop)
@@ -270,14 +273,15 @@ class WideStore:
             return cells
         first = sum(1 for b in bounds if b.encode("utf-8") <= start.encode("utf-8"))
         last = sum(1 for b in bounds if b.encode("utf-8") <= stop.encode("utf-8"))
-        return cells.where(F.col("bucket").between(first, last))
+        return cells.where(F.col("bucket").isNull() | F.col("bucket").between(first, last))
 
     def lookup(self, table: str, keys: DataFrame) -> DataFrame:
         """Cell versions of the row keys in ``keys`` (a ``row_key`` column) in ``table``.
 
         For a pre-split table each key gets its bucket from the table's boundaries; the
         distinct buckets (at most the table's bucket count) become a partition filter, so
-        only those bucket folders are read, and the join includes the bucket.
+        of the folders written by bucket only those are read. Cells written without
+        buckets are all read.
         """
         cells = self.cells([table], with_bucket=True)
         wanted = keys.select("row_key").distinct()
@@ -287,8 +291,8 @@ class WideStore:
         literal = F.array(*[F.lit(b) for b in bounds])
         keyed = wanted.withColumn("bucket", F.size(F.filter(literal, lambda b: b <= F.col("row_key"))))
         hit = [r[0] for r in keyed.select("bucket").distinct().collect()]
-        pruned = cells.where(F.col("bucket").isin(hit))
-        return pruned.join(keyed, ["bucket", "row_key"], "left_semi").select(*CELL_COLUMNS, "bucket")
+        pruned = cells.where(F.col("bucket").isNull() | F.col("bucket").isin(hit))
+        return pruned.join(wanted, "row_key", "left_semi").select(*CELL_COLUMNS, "bucket")
 
     @staticmethod
     def _has_buckets(path: str) -> bool:

@@ -11,6 +11,8 @@ the newest version of every key, taken with one aggregation over the update file
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,15 +225,17 @@ def stored_table(spark: SparkSession, database: str, table: str) -> DataFrame:
 def run_wide_mutations(changes: DataFrame, store: WideStore, checkpoint: str) -> None:
     """Log each arriving delivery batch into the store, then fold the log into the cells.
 
-    Each batch's changes are validated and written to the store's log partition for that
-    batch (a replay rewrites it), and the last applied batch is committed with the
-    store's manifest.
+    Each micro-batch is validated and written to a log step of its own (a replay rewrites
+    it), so a delivery batch may arrive in several files. The step and the last applied
+    batch are committed with the store's manifest.
     """
 
+    stream = f"stream-{zlib.crc32(checkpoint.encode()):08x}"  # step names of other streams differ
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batches = [r[0] for r in batch.select("batch").distinct().orderBy("batch").collect()]
         if batches:
-            changelog.log_batches(store, batch, batches)
+            changelog.log_batches(store, batch, batches, step=f"{stream}-{batch_id}")
 
     _run(changes, "append", checkpoint, write)
     changelog.compact(store)

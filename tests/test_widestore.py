@@ -106,3 +106,43 @@ def test_set_cells_inserts_and_replaces(spark, sf001):
     assert ("table1", "new-key", "info", "varName", 5, "fresh") in after
     assert (*some[:5], "replaced") in after and some not in after
     assert len(after) == len(before) + 1
+
+
+def test_batches_in_parts_and_upserts_lose_no_change(spark, odd):
+    store = widestore.open_store(spark, odd, "parts")
+    rows = spark.createDataFrame(
+        [("table1", "upserted", "info", "varName", 5, "fresh")],
+        "table_name string, row_key string, family string, qualifier string, version bigint, value string",
+    )
+    changes = read_table(spark, odd, "mutations")
+    waiting = changelog.pending_batches(store, changes)
+    changelog.set_cells(store, rows)
+    assert changelog.pending_batches(store, changes) == waiting
+    for part in range(2):
+        some = changes.where(f"mutation_id % 2 = {part}")
+        changelog.log_batches(store, some, waiting, step=f"part-{part}")
+        if part:  # a repeated part changes nothing
+            changelog.log_batches(store, some, waiting, step=f"part-{part}")
+    changelog.compact(store)
+    upserted = ("table1", "upserted", "info", "varName", 5, "fresh")
+    assert _cells(store.cells().collect()) == _expected(odd) | {upserted}
+
+
+def test_key_reads_are_whole_with_and_without_buckets(spark, sf001):
+    store = widestore.open_store(spark, sf001, "keyreads")
+    assert store.bounds("metrics_hex")
+
+    def check():
+        rows = _cells(store.cells(["metrics_hex"]).collect())
+        keys = sorted({r[1] for r in rows}, key=str.encode)
+        start, stop = keys[len(keys) // 4], keys[-1]
+        inside = {r for r in rows if start.encode() <= r[1].encode() < stop.encode()}
+        found = store.key_range("metrics_hex", start, stop).drop("bucket")
+        assert inside and _cells(found.collect()) == inside
+        some = spark.createDataFrame([(k,) for k in keys[::3]], "row_key string")
+        looked_up = store.lookup("metrics_hex", some).drop("bucket")
+        assert _cells(looked_up.collect()) == {r for r in rows if r[1] in keys[::3]}
+
+    check()
+    changelog.apply_change_log(store, read_table(spark, sf001, "mutations"))
+    check()
