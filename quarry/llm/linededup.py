@@ -26,7 +26,7 @@ COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text wit
 
 _LINE = r"(?<=\n)|(?<=[.,!?] )"
 _SPACE = " \r\n\t"
-_LENGTH = 255  # the low eight bits of a line's mark hold its length, or 255 if it is longer
+_LENGTH = 4095  # the low bits of a line's mark hold its length
 
 
 def _lines(text: Column) -> Column:
@@ -35,12 +35,12 @@ def _lines(text: Column) -> Column:
 
 def _mark(line: Column) -> Column:
     """Hash of a line without the white space at its end, with its length in the low bits."""
-    high = F.shiftleft(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 8)
+    high = F.shiftleft(F.shiftright(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 12), 12)
     return high + F.least(F.length(line), F.lit(_LENGTH)).cast("bigint")
 
 
 def _pair(near: Column, far: Column) -> Column:
-    """The low 32 bits of two marks (24 of the hash, and the length), the nearer line's above."""
+    """The low 32 bits of two marks (20 of the hash, and the length), the nearer line's above."""
     low = F.lit(0xFFFFFFFF)
     return F.shiftleft(F.coalesce(near, F.lit(0)).bitwiseAND(low), 32).bitwiseOR(F.coalesce(far, F.lit(0)).bitwiseAND(low))
 
