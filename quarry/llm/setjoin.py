@@ -14,10 +14,15 @@ shingles. Candidates come from PartEnum signatures:
 
 Signatures travel as packed blocks, one per task and signature range, so the shuffle
 moves a few bytes for each signature instead of a row. Equal sets are one node from the
-start: exact copies never meet each other. A signature's members are linked to the first
-of them and to the next one in a fixed order, so candidates grow with the members, not with
-their pairs, and the many signatures that near copies share mostly name the same candidates.
-Every candidate is then verified on the full sets.
+start: exact copies never meet each other. A signature's members are first paired with the
+first of them and with the next one in a fixed order, so in a group of near copies candidates
+grow with the members, not with their pairs. Every candidate is verified on the full sets.
+
+Members of a signature that are then still in different components are compared with each
+other, some heads at a time against all the rest, until every member has been a head or the
+rest is one component. So every pair that shares a signature is either compared or already
+connected. Parity sketches give a lower bound of how far two sets differ and spare most of
+the full comparisons.
 """
 
 from __future__ import annotations
@@ -36,6 +41,8 @@ from quarry.llm.components import components
 SHINGLE_WORDS = 5
 MISS = 1e-9
 FILTER_BITS = 1 << 24
+PART_NODES = 1 << 20  # members of signatures that are handled together
+SKETCH_BITS = 1024
 _BITS = np.uint64(48)  # bits kept of a shingle's hash
 _MASK = (1 << 48) - 1
 
@@ -183,10 +190,11 @@ def _signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def candidate_pairs(docs: DataFrame, ranges: int) -> DataFrame:
-    """Distinct pairs ``a < b`` of nodes that share a signature, by linking its members.
+def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
+    """The distinct nodes of every signature that at least two have: ``part, nodes, sizes``.
 
-    ``ranges`` is the number of signature ranges, each handled by one task.
+    A part packs the members of many signatures and how many each has. ``ranges`` is the
+    number of signature ranges, each handled by one task.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,15 +225,18 @@ def candidate_pairs(docs: DataFrame, ranges: int) -> DataFrame:
             for k, block in zip(batch.column("range").to_pylist(), batch.column("block").to_pylist(), strict=True):
                 by_range.setdefault(k, []).append(block)
         for k in list(by_range):
-            low, high = _members(b"".join(by_range.pop(k)))
-            yield pa.RecordBatch.from_arrays([pa.array(low), pa.array(high)], ["a", "b"])
+            nodes, sizes = _members(b"".join(by_range.pop(k)))
+            ends = np.cumsum(sizes)
+            cuts = [0, *(np.flatnonzero(np.diff(ends // PART_NODES)) + 1).tolist(), len(sizes)]
+            for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
+                if low < high:
+                    yield _part(k << 32 | i, nodes[ends[low] - sizes[low] : ends[high - 1]], sizes[low:high])
 
     return (
         docs.select("text")
         .mapInArrow(sign, "range int, block binary")
         .repartition(ranges, "range")
-        .mapInArrow(link, "a bigint, b bigint")
-        .distinct()
+        .mapInArrow(link, _PARTS)
     )
 
 
@@ -238,7 +249,7 @@ def _pack(marks: np.ndarray, nodes: np.ndarray) -> bytes:
 
 
 def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that connect the distinct nodes of each signature."""
+    """Distinct nodes of each signature that has two or more, and their number."""
     raw = np.frombuffer(block, dtype=np.uint8).reshape(-1, 12)
     marks = np.ascontiguousarray(raw[:, :4]).view(">u4").ravel().astype(np.uint64)
     order = np.argsort(marks)
@@ -252,19 +263,156 @@ def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     m, n = marks[order], nodes[order]
     new = np.concatenate([[True], (m[1:] != m[:-1]) | (n[1:] != n[:-1])]) if len(m) else np.zeros(0, dtype=bool)
     m, n = m[new], n[new]
-    same = np.flatnonzero(m[1:] == m[:-1]) + 1
     heads = np.flatnonzero(np.concatenate([[True], m[1:] != m[:-1]])) if len(m) else np.zeros(0, dtype=np.int64)
-    head = np.repeat(heads, np.diff(np.concatenate([heads, [len(m)]])))
-    found = [(n[same - 1], n[same]), (n[head[same]], n[same])]
-    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    sizes = np.diff(np.concatenate([heads, [len(m)]])) if len(m) else heads
+    return n[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+
+
+_PARTS = "part bigint, nodes binary, sizes binary"
+
+
+def _part(part: int, nodes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    packed = [pa.array([x.astype("<i8").tobytes()], pa.binary()) for x in (nodes, sizes)]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *packed], ["part", "nodes", "sizes"])
+
+
+def _numbers(packed: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(packed.as_buffer(), "<i8")
+
+
+def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     a, b = np.minimum(a, b), np.maximum(a, b)
     order = np.lexsort((b, a))
     a, b = a[order], b[order]
     new = np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else np.zeros(0, dtype=bool)
-    new &= a != b
     return a[new], b[new]
 
 
+def first_pairs(parts: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` that connect the members of each signature."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for nodes, sizes in zip(map(_numbers, batch.column("nodes")), map(_numbers, batch.column("sizes")), strict=True):
+                head = np.repeat(np.cumsum(sizes) - sizes, sizes)
+                rest = np.flatnonzero(np.arange(len(nodes)) != head)
+                a, b = np.concatenate([nodes[rest - 1], nodes[head[rest]]]), np.tile(nodes[rest], 2)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _distinct_pairs(a, b)], ["a", "b"])
+
+    return parts.mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _part_nodes(parts: DataFrame) -> DataFrame:
+    """``part, node`` for every node of a part."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("nodes"), strict=True):
+                nodes = np.unique(_numbers(packed))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), part)), pa.array(nodes)], ["part", "node"])
+
+    return parts.mapInArrow(run, "part bigint, node bigint")
+
+
+def _sketches(sets: DataFrame) -> DataFrame:
+    """``node, size, sketch``: for each of the sketch's bits, whether an odd number of shingles fall on it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_unpack(x.as_buffer()) for x in batch.column("shingles")]
+            odd = [np.bincount((x % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1 for x in found]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node"),
+                    pa.array([len(x) for x in found], pa.int64()),
+                    pa.array([np.packbits(x.astype(np.uint8)).tobytes() for x in odd], pa.binary()),
+                ],
+                ["node", "size", "sketch"],
+            )
+
+    return sets.mapInArrow(run, "node bigint, size bigint, sketch binary")
+
+
+def _still_open(nodes: np.ndarray, sizes: np.ndarray, component: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures whose members are in several components, equal ones once."""
+    nodes, component, sizes = nodes.astype(np.int64), component.astype(np.int64), sizes[sizes > 0]
+    if not len(sizes):
+        return nodes, sizes
+    begins = np.cumsum(sizes) - sizes
+    several = np.minimum.reduceat(component, begins) != np.maximum.reduceat(component, begins)
+    same = np.add.reduceat(words.mix(nodes.view(np.uint64)), begins) ^ sizes.astype(np.uint64)
+    first = np.zeros(len(sizes), dtype=bool)
+    first[np.unique(same, return_index=True)[1]] = True
+    keep = several & first
+    return nodes[np.repeat(keep, sizes)], sizes[keep]
+
+
+def _open_parts(parts: DataFrame, roots: DataFrame) -> DataFrame:
+    """The signatures that ``first_pairs`` leaves in several components, without their first members."""
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        known, component = _by_node(right, "component")
+        out = []
+        for part, nodes, sizes in zip(left["part"].to_pylist(), map(_numbers, left["nodes"]), map(_numbers, left["sizes"]), strict=True):
+            rest = np.ones(len(nodes), dtype=bool)
+            rest[np.cumsum(sizes) - sizes] = False  # compared with all others
+            nodes, sizes = _still_open(nodes[rest], sizes - 1, component[np.searchsorted(known, nodes[rest])])
+            if len(nodes):
+                out.append(_part(part, nodes, sizes))
+        return pa.Table.from_batches(out, _part(0, nodes[:0], sizes[:0]).schema)
+
+    told = _part_nodes(parts).join(roots, "node", "left").select("part", "node", F.coalesce("component", "node").alias("component"))
+    return parts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(run, _PARTS)
+
+
+def _by_node(told: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The nodes in ascending order, and number columns in that order."""
+    order = np.argsort(told["node"].to_numpy())
+    return [told[c].to_numpy()[order] for c in ("node", *columns)]
+
+
+def _compare_heads(parts: DataFrame, labels: DataFrame, heads: int, percent: int) -> DataFrame:
+    """Compare up to ``heads`` members of each signature with the others of other components.
+
+    Returns rows ``a, b`` for pairs that may link, and rows ``part, nodes, sizes`` with the
+    signatures that have more to compare. ``labels`` holds ``node, component, size, sketch``.
+    """
+
+    def run(left: pa.Table, right: pa.Table) -> pa.Table:
+        known, component, size = _by_node(right, "component", "size")
+        order = np.argsort(right["node"].to_numpy())
+        sketch = np.frombuffer(b"".join(right["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)[order]
+        a, b, out = [], [], []
+        for part, nodes, sizes in zip(left["part"].to_pylist(), map(_numbers, left["nodes"]), map(_numbers, left["sizes"]), strict=True):
+            nodes, sizes = _still_open(nodes, sizes, component[np.searchsorted(known, nodes)])
+            at, rest = np.searchsorted(known, nodes), []
+            for own in np.split(at, np.cumsum(sizes)[:-1]) if len(sizes) else []:
+                # Members of small components first: the rest is one component the sooner.
+                _, which, count = np.unique(component[own], return_inverse=True, return_counts=True)
+                own = own[np.lexsort((which, count[which]))]
+                for k, head in enumerate(own[:heads].tolist()):
+                    others = own[k + 1 :]
+                    others = others[component[others] != component[head]]
+                    differ = np.bitwise_count(sketch[others] ^ sketch[head]).sum(axis=1, dtype=np.int64)
+                    least = np.maximum(differ, np.abs(size[others] - size[head]))
+                    others = others[(100 + percent) * least <= (100 - percent) * (size[others] + size[head])]
+                    a.append(np.full(len(others), known[head]))
+                    b.append(known[others])
+                rest.append(own[heads:])
+            left_at = np.concatenate([np.zeros(0, dtype=np.int64), *rest])
+            nodes, sizes = _still_open(known[left_at], np.array([len(x) for x in rest], dtype=np.int64), component[left_at])
+            if len(nodes):
+                out.append(_part(part, nodes, sizes))
+        none = np.zeros(0, dtype=np.int64)
+        low, high = _distinct_pairs(np.concatenate([none, *a]), np.concatenate([none, *b]))
+        pairs = pa.table({"a": low, "b": high})
+        more = pa.Table.from_batches(out, _part(0, none, none).schema)
+        return pa.concat_tables([pairs, more], promote_options="default")
+
+    told = _part_nodes(parts).join(labels, "node")
+    return parts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(run, f"a bigint, b bigint, {_PARTS}")
+
+
 def _verified(pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
 
@@ -302,18 +450,36 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("percent must be between 75 and 100")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     info = shingle_nodes(docs).checkpoint()
-    pairs = candidate_pairs(docs, ranges).checkpoint()
+    parts = shared_signatures(docs, ranges).checkpoint()
+    pairs = first_pairs(parts).checkpoint()
     holders = info.where("node <> 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = (
-        _shingle_sets(docs, _node_filter(asked))
-        .join(holders.join(asked, "node", "left_semi"), ["doc_id", "node"], "left_semi")
-        .select("node", "shingles")
-    )
-    first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
-    second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
-    links = _verified(pairs.join(second, "b").join(first, "a"), percent)
-    roots = components(links)
+
+    def sets_of(asked: DataFrame) -> DataFrame:
+        return (
+            _shingle_sets(docs, _node_filter(asked))
+            .join(holders.join(asked, "node", "left_semi"), ["doc_id", "node"], "left_semi")
+            .select("node", "shingles")
+        )
+
+    def links_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
+        second = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
+        return _verified(pairs.join(second, "b").join(first, "a"), percent)
+
+    roots = components(links_of(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())))
+    parts = _open_parts(parts, roots).checkpoint()
+    if not parts.isEmpty():
+        sets = sets_of(_part_nodes(parts).select("node").distinct()).dropDuplicates(["node"]).checkpoint()
+        sketches = _sketches(sets).checkpoint()
+    heads = 8
+    while not parts.isEmpty():
+        labels = sketches.join(roots, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        found = _compare_heads(parts, labels, heads, percent).checkpoint()
+        links = links_of(found.where("a is not null").select("a", "b").distinct(), sets).checkpoint()
+        if not links.isEmpty():
+            roots = components(roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
+        parts = found.where("part is not null").select("part", "nodes", "sizes")
+        heads *= 4
     classes = holders.join(roots, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
     )

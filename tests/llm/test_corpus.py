@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -33,6 +34,25 @@ def test_near_duplicates(spark, docs):
     assert setjoin.near_duplicate_components(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_many_variants(spark):
+    # Made-up variants of one template, most of them just too different to link.
+    rng = random.Random(7)
+    texts = [[f"w{k}" for k in range(200)] for _ in range(300)]
+    for i, text in enumerate(texts):
+        for k in rng.sample(range(200), rng.randint(4, 8)):
+            text[k] = f"x{i}"
+    sets = [{tuple(t[k : k + 5]) for k in range(196)} for t in texts]
+    group = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if group[i] != group[j] and 100 * len(one & sets[j]) >= 75 * len(one | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = _by_id(setjoin.near_duplicate_components(df))
+    assert [got[i][1] for i in range(len(texts))] == group
+
+
 def test_phrases(spark, docs):
     items = spark.createDataFrame([(1, " ".join(f"WORD{i}" for i in range(5, 17))), (2, "a, b"), (3, None), (4, "b a")], "item_id int, text string")
     got = _by_id(phraseindex.contamination(docs, items))
@@ -119,8 +139,6 @@ def test_fingerprints(spark, docs):
 
 def test_toxicity_on_held_out_texts():
     # Made-up insults and filler.
-    import random
-
     import pyarrow as pa
 
     rng = random.Random(4)
