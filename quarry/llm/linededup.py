@@ -1,14 +1,13 @@
 """Remove passages that documents share, wherever they stand in a text.
 
-A text is cut into lines: at line breaks, and inside a long line after punctuation. Rolling
-hashes over each two consecutive lines choose chunk boundaries where they are smallest
-among their neighbours, so boundaries depend on the text around them only and the same
-passage is cut alike in every document. Chunks have two lines or more and about three.
-
-A chunk that occurs more than once is compared with its first occurrence by the hashes of its
-lines and of its bytes, 128 bits together, and then extended over the lines beside it that also agree. Everything but the
-first occurrence is removed if it is long enough; short lines that many texts use are left
-alone. All steps are built-in DataFrame functions. Texts are cut once; the chunks are kept as
+A text is cut into words, and these into chunks of about seven: a chunk ends at a word whose
+hash is the smallest among its neighbours, so boundaries depend on the text around them only
+and the same passage is cut alike in every document, whatever its lines and punctuation.
+
+Chunks that occurred before and follow each other form one run, and a run is removed if it is
+long enough. The first occurrence stays, and so do short phrases that many texts use. A chunk
+that a passage shares with the text beside it stays, so up to a few words can remain at its
+edges. All steps are built-in DataFrame functions. Texts are cut once; the chunks are kept as
 a few numbers each in a table in the shared checkpoint folder.
 """
 
@@ -16,101 +15,72 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.workspace import shared_dir
 
 PASSAGE_CHARS = 140  # the least that is removed, about 25 words
 COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text with passages
+REACH = 3  # words on either side among which the last word of a chunk has the smallest hash
 
-_LINE = r"(?<=\n)|(?<=[.,!?] )"
+# Before each word, and after each character of scripts that do not put spaces between words.
+_WORD = r"(?<=[ \r\n\t])(?=[^ \r\n\t])|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
 _SPACE = " \r\n\t"
-_LENGTH = 4095  # the low bits of a line's mark hold its length
 
 
-def _lines(text: Column) -> Column:
-    return F.split(F.coalesce(text, F.lit("")), _LINE)
-
-
-def _mark(line: Column) -> Column:
-    """Hash of a line without the white space at its end, with its length in the low bits."""
-    high = F.shiftleft(F.shiftright(F.xxhash64(F.rtrim(line, F.lit(_SPACE))), 12), 12)
-    return high + F.least(F.length(line), F.lit(_LENGTH)).cast("bigint")
-
-
-def _pair(near: Column, far: Column) -> Column:
-    """The low 32 bits of two marks (20 of the hash, and the length), the nearer line's above."""
-    low = F.lit(0xFFFFFFFF)
-    return F.shiftleft(F.coalesce(near, F.lit(0)).bitwiseAND(low), 32).bitwiseOR(F.coalesce(far, F.lit(0)).bitwiseAND(low))
+def _words(text: Column) -> Column:
+    """The words of a text, each with the white space after it."""
+    return F.split(F.coalesce(text, F.lit("")), _WORD)
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last, chars, key, digest, before, after``: one row per chunk.
-
-    ``before`` and ``after`` each hold short marks of the two lines next to the chunk.
-    """
-    cut = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
-    cut = cut.select("doc_id", "lines", F.transform("lines", _mark).alias("marks"))
-    rolled = F.transform("marks", lambda m, i: F.xxhash64(m, F.get("marks", i - 1)))
-    cut = cut.select("doc_id", "lines", "marks", rolled.alias("rolled"))
+    """``doc_id, first, last, chars, key``: one row per chunk, with its first and last word."""
+    cut = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    cut = cut.select("doc_id", "words", F.transform("words", lambda w: F.xxhash64(F.rtrim(w, F.lit(_SPACE)))).alias("marks"))
     final = F.size("marks") - 1
-    cuts = F.filter(
-        F.sequence(F.lit(0), final),
-        lambda i: (i == final)
-        | ((i > 0) & (F.get("rolled", i) < F.get("rolled", i - 1)) & (F.get("rolled", i) <= F.get("rolled", i + 1))),
-    )
-    cut = cut.select("doc_id", "lines", "marks", cuts.alias("cuts"))
+
+    def ends(mark: Column, i: Column) -> Column:
+        least = F.lit(True)
+        for k in range(1, REACH + 1):
+            least = least & (mark < F.get("marks", i - k)) & (mark <= F.get("marks", i + k))
+        return F.when((i == final) | least, i)
+
+    cut = cut.select("doc_id", "words", F.array_compact(F.transform("marks", ends)).alias("cuts"))
 
     def chunk(last: Column, k: Column) -> Column:
         first = F.coalesce(F.get("cuts", k - 1) + 1, F.lit(0))
-        marks = F.slice("marks", first + 1, last - first + 1)
-        body = F.rtrim(F.array_join(F.slice("lines", first + 1, last - first + 1), ""), F.lit(_SPACE))
-        return F.struct(
-            first.alias("first"), last.alias("last"), F.length(body).alias("chars"), F.xxhash64(marks).alias("key"),
-            F.xxhash64(body).alias("digest"),
-            _pair(F.get("marks", first - 1), F.get("marks", first - 2)).alias("before"),
-            _pair(F.get("marks", last + 1), F.get("marks", last + 2)).alias("after"),
-        )
+        body = F.rtrim(F.array_join(F.slice("words", first + 1, last - first + 1), ""), F.lit(_SPACE))
+        return F.struct(first.alias("first"), last.alias("last"), F.length(body).alias("chars"), F.xxhash64(body).alias("key"))
 
     # The outer form: for the plain one Spark would add a filter that works out all of the
     # above a second time, nested in itself.
     rows = cut.select("doc_id", F.explode_outer(F.transform("cuts", chunk)).alias("c"))
-    return rows.select("doc_id", "c.*").where("last > first")
-
-
-def _beside(side: str) -> tuple[Column, Column]:
-    """Lines next to a chunk that agree with those of the first occurrence, and their length."""
-    near = F.shiftrightunsigned(side, 32)
-    far = F.col(side).bitwiseAND(F.lit(0xFFFFFFFF))
-    one = (near == F.shiftrightunsigned(f"o.{side}", 32)) & (near != 0)
-    two = (F.col(side) == F.col(f"o.{side}")) & (near != 0) & (far != 0)
-    chars = F.when(one, near.bitwiseAND(F.lit(_LENGTH))).otherwise(0) + F.when(two, far.bitwiseAND(F.lit(_LENGTH))).otherwise(0)
-    return one.cast("int") + two.cast("int"), chars
+    return rows.select("doc_id", "c.*").where("chars > 0")
 
 
 def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """``doc_id, first_line, last_line`` of every repetition of an earlier passage.
+    """``doc_id, first_word, last_word`` of every repetition of earlier passages.
 
-    The earliest occurrence, by doc_id and then by place, is not listed. Spans of a document
-    may overlap.
+    The earliest occurrence, by doc_id and then by place, is not listed.
     """
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/quarry/chunks-{uuid.uuid4().hex[:16]}"
     _chunks(docs.where("doc_id is not null")).write.parquet(folder)
     chunks = spark.read.parquet(folder).where("doc_id is not null")
     original = (
-        chunks.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "last", "digest", "before", "after")).alias("o"))
-        .where("n > 1")
-        .select("key", "o")
+        chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "last")).alias("o"))
+        .where("n > 1").select("key", "o")
     )
     later = (F.col("doc_id") != F.col("o.doc_id")) | (F.col("last") != F.col("o.last"))
-    (ahead, chars_ahead), (behind, chars_behind) = _beside("before"), _beside("after")
+    repeated = chunks.join(original, "key").where(later).select("doc_id", "first", "last", "chars")
+    order = Window.partitionBy("doc_id").orderBy("first", "last")
+    begins = F.col("first") > F.coalesce(F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-2)) + 1
+    runs = repeated.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
     return (
-        chunks.join(original, "key").where((F.col("digest") == F.col("o.digest")) & later)
-        .where(F.col("chars") + chars_ahead + chars_behind >= least_chars)
-        .select("doc_id", (F.col("first") - ahead).alias("first_line"), (F.col("last") + behind).alias("last_line"))
+        runs.groupBy("doc_id", "run")
+        .agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.sum("chars").alias("chars"))
+        .where(F.col("chars") >= least_chars).select("doc_id", "first_word", "last_word")
     )
 
 
@@ -119,17 +89,17 @@ def remove_repeated(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFr
 
     Every row and column stays. A text of which more than four fifths repeat is a copy of
     another document and is left whole for document-level deduplication. A null text stays
-    null; rows without a doc_id are not changed; rows that share a doc_id lose the lines
+    null; rows without a doc_id are not changed; rows that share a doc_id lose the words
     listed for any of them.
     """
-    dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
+    dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_word", "last_word"))))
     cuts = repeated_passages(docs, least_chars).groupBy(F.col("doc_id").alias("_id")).agg(dropped.alias("_cut"))
-    lines = _lines(F.col("text"))
+    words = _words(F.col("text"))
     kept = F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_cut"), lambda i: F.get("_lines", i)), ""
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size("_words") - 1), "_cut"), lambda i: F.get("_words", i)), ""
     )
     joined = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left")
-    joined = joined.withColumn("_lines", F.when(F.col("_cut").isNotNull(), lines))
+    joined = joined.withColumn("_words", F.when(F.col("_cut").isNotNull(), words))
     joined = joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
     enough = F.length("_kept") >= (1 - COPY_SHARE) * F.length("text")
     text = F.when(enough, F.col("_kept")).otherwise(F.col("text"))

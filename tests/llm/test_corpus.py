@@ -115,6 +115,18 @@ def test_line_dedup_keeps_the_first_passage(spark):
         assert own[i] in got[i][0] and PASSAGE not in got[i][0] and got[i][1] > len(PASSAGE) / 2
 
 
+def test_line_dedup_finds_short_lines_and_long_ones(spark):
+    # Made-up texts: a list of short lines, and a passage on one line without punctuation.
+    listed = "\n".join(f"item {i * 37 % 101} x{i}" for i in range(60))
+    plain = " ".join(f"plain{i * 53 % 97}" for i in range(60))
+    own = [" ".join(f"own{i}n{k}" for k in range(300)) for i in range(4)]
+    rows = [(i, f"{own[i]}\n{(listed, plain)[i % 2]}\n{own[i][::-1]}") for i in range(4)]
+    got = _by_id(linededup.remove_repeated(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert got[0] == (rows[0][1], 0) and got[1] == (rows[1][1], 0)
+    for i, passage in ((2, listed), (3, plain)):
+        assert own[i] in got[i][0] and own[i][::-1] in got[i][0] and 0.6 * len(passage) < got[i][1] <= len(passage) + 1
+
+
 def test_url_rules_and_templates(spark):
     rules = [urlfilter.Rule("allow", "org/"), urlfilter.Rule("block", "x.org/bad/")]
     urls = ["http://X.org/bad/1", "https://a.x.org/good?x#y", "http://xorg/bad/1", "nothing", None, "http://x.org"]
