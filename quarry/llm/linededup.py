@@ -24,8 +24,8 @@ PASSAGE_CHARS = 140  # the least that is removed, about 25 words
 COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text with passages
 REACH = 3  # words on either side among which the last word of a chunk has the smallest hash
 
-# Before each word, and after each character of scripts that do not put spaces between words.
-_WORD = r"(?<=[ \r\n\t])(?=[^ \r\n\t])|(?<=[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+# After white space and after each Thai, Japanese or Chinese character, which have no spaces between words.
+_WORD = r"(?<=[ \r\n\t฀-๿぀-ヿ㐀-鿿豈-﫿])(?=[^ \r\n\t])"
 _SPACE = " \r\n\t"
 
 

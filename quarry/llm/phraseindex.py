@@ -118,6 +118,7 @@ class _Shard:
         anchor = self.positions[at].astype(np.int64)
         low, high = anchor.copy(), anchor.copy()
         start = anchor - rarest[row, 0]
+        reach = anchor if within is None else np.maximum(anchor - within, self.first[self.document(anchor)])
         for k in range(1, phrases.shape[1]):
             place = rarest[row, k]
             needed = used[row, place]
@@ -127,13 +128,13 @@ class _Shard:
                 at = np.minimum(self._next(term, np.maximum(wanted, 0)), len(self.postings) - 1)
                 hit = (self.postings[at] == (term.astype(np.uint64) << _POSITION) | np.maximum(wanted, 0).astype(np.uint64)) & (wanted >= 0)
             else:
-                at = np.minimum(self._next(term, np.maximum(anchor - within, 0)), len(self.postings) - 1)
+                at = np.minimum(self._next(term, reach), len(self.postings) - 1)
                 nearest = (self.postings[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
                 hit = (self.postings[at] >> _POSITION == term.astype(np.uint64)) & (np.abs(nearest - anchor) <= within)
                 low = np.where(hit & needed, np.minimum(low, nearest), low)
                 high = np.where(hit & needed, np.maximum(high, nearest), high)
             keep = hit | ~needed
-            row, start, anchor, low, high = (x[keep] for x in (row, start, anchor, low, high))
+            row, start, anchor, reach, low, high = (x[keep] for x in (row, start, anchor, reach, low, high))
         if within is None:
             low, high = start, start + sizes[which][row] - 1
         same = self.document(low) == self.document(high) if len(low) else np.zeros(0, dtype=bool)

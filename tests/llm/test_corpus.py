@@ -61,6 +61,13 @@ def test_phrases(spark, docs):
     assert {(r.doc_id, r.item_id) for r in near.collect()} >= {(4, "2"), (4, "4"), (5, "4")}
 
 
+def test_proximity_stays_in_the_document(spark):
+    texts = spark.createDataFrame([(1, "b"), (2, "a b")], "doc_id bigint, text string").coalesce(1)
+    items = spark.createDataFrame([(1, "a b")], "item_id int, text string")
+    found = phraseindex.find_phrases(phraseindex.build_index(texts), items, within=2).collect()
+    assert [tuple(r) for r in found] == [(2, "1", 0, 1)]
+
+
 def test_token_counts_equal_the_library(spark, docs):
     import sentencepiece
 
