@@ -17,7 +17,9 @@ from quarry.llm import (
     licenses,
     linededup,
     mixing,
+    neighbours,
     phraseindex,
+    ranking,
     setjoin,
     tokencount,
     toxicity,
@@ -117,3 +119,14 @@ def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licence families that each document states, and the lines that state them."""
     docs = read_table(spark, source_dir, "documents")
     return licenses.scan(docs, licenses.fit_on_sample(docs))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    docs, items = (read_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    return ranking.rank_documents(docs, items, k=20)
+
+
+def near_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embedding vectors of one label with a cosine of 0.98 or more."""
+    return neighbours.near_vectors(read_table(spark, source_dir, "embeddings"), cosine=0.98)
