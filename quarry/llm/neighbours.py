@@ -28,22 +28,26 @@ SAMPLE_VECTORS = 16_384  # vectors that the codebooks and the reach are learned
 CELL_VECTORS = 1024  # vectors per cell, on average
 BLOCK_VECTORS = 8192  # vectors of a block of a cell that must be cut
 FOUND_SHARE = 0.99  # of the links, by the sample
-_MOVED = "node bigint, copies bigint, label string, size int, vector array<double>, home int, cell int, visits array<int>"
+_PLACE = "home int, cell int, visits array<int>"
 _FOUND = pa.schema([("node", pa.int64()), ("links", pa.int64()), ("root", pa.int64())])
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Rows of ``width`` numbers; longer vectors are cut and shorter ones filled with zeros."""
+def _units(vectors: pa.Array, width: int) -> np.ndarray:
+    """Vectors of length 1 with ``width`` numbers; longer ones are cut, shorter ones filled with zeros."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    values, sizes = vectors.flatten().to_numpy(zero_copy_only=False), vectors.value_lengths().to_numpy()
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    sizes = vectors.value_lengths().to_numpy()
     if (sizes == width).all():
-        return values.reshape(-1, width)
-    out = np.zeros((len(sizes), width))
-    begin = np.cumsum(sizes) - sizes
-    for size in np.unique(sizes).tolist():
-        rows = np.flatnonzero(sizes == size)
-        out[rows, : min(size, width)] = values[begin[rows, None] + np.arange(min(size, width))]
-    return out
+        out = values.reshape(-1, width)
+    else:
+        out = np.zeros((len(sizes), width))
+        begin = np.cumsum(sizes) - sizes
+        for size in np.unique(sizes).tolist():
+            rows = np.flatnonzero(sizes == size)
+            out[rows, : min(size, width)] = values[begin[rows, None] + np.arange(min(size, width))]
+    largest = np.abs(out).max(axis=1, keepdims=True)  # keeps squares of very large or small numbers in range
+    out = out / np.where(largest > 0, largest, 1)
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
 def _squares(points: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -130,12 +134,12 @@ class MultiIndex:
 
 def fit_index(nodes: DataFrame, cosine: float, found_share: float) -> MultiIndex | None:
     """Learn the grid from the first ``SAMPLE_VECTORS`` vectors in hash order; None without vectors."""
-    sample = nodes.select("vector").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS).toArrow()["vector"]
+    sample = nodes.select("node", "vector").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_VECTORS).toArrow()["vector"]
     if not len(sample):
         return None
     sizes = sample.combine_chunks().value_lengths().to_numpy()
     n_codes = min(max(int(np.sqrt(nodes.count() / CELL_VECTORS)), 4), SAMPLE_VECTORS // 32)
-    return MultiIndex(_matrix(sample, int(np.bincount(sizes).argmax())), n_codes, cosine, found_share)
+    return MultiIndex(_units(sample, int(np.bincount(sizes).argmax())), n_codes, cosine, found_share)
 
 
 def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
@@ -145,14 +149,14 @@ def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows, cells = index.visits(_matrix(batch.column("vector"), index.width))
+            rows, cells = index.visits(_units(batch.column("vector"), index.width))
             first = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
             taken, cells = batch.take(pa.array(rows)), pa.array(cells.astype(np.int32))
             visits = pa.ListArray.from_arrays(pa.array(first), cells).take(pa.array(rows))
             home = cells.take(pa.array(first[rows]))
             yield pa.RecordBatch.from_arrays([*taken.columns, home, cells, visits], [*taken.schema.names, "home", "cell", "visits"])
 
-    return nodes.mapInArrow(run, _MOVED)
+    return nodes.mapInArrow(run, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in nodes.schema) + f", {_PLACE}")
 
 
 def _links(cosine: float):
@@ -169,7 +173,7 @@ def _links(cosine: float):
         cell = key[2].as_py()
         rows = rows.take(pa.array(np.lexsort((rows["node"].to_numpy(), rows["block"].to_numpy()))))
         node, copies, home, block = (rows[c].to_numpy() for c in ("node", "copies", "home", "block"))
-        vectors = _matrix(rows["vector"], key[1].as_py())
+        vectors = _units(rows["vector"], key[1].as_py())
         at_home = home == cell
         # Vectors that visit each other's cell meet twice; the smaller cell counts.
         others, which = np.unique(home, return_inverse=True)
@@ -228,14 +232,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, found_share: float =
         F.min("vec_id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")
     )
     nodes = nodes.checkpoint()
-    scaled = F.transform(numbers, lambda x: x / F.array_max(F.transform(numbers, F.abs)))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
-    unit = nodes.select("node", "copies", "label", F.size("embedding").alias("size"), scaled.alias("vector"))
-    unit = unit.withColumn("vector", F.transform("vector", lambda x: x / norm))
-    index = fit_index(unit, cosine, found_share)
+    distinct = nodes.select("node", "copies", "label", F.size("embedding").alias("size"), F.col("embedding").alias("vector"))
+    index = fit_index(distinct, cosine, found_share)
     member = nodes.select(*same, "node", "copies", F.lit(0).cast("bigint").alias("links"), F.col("node").alias("component"))
     if index is not None:
-        dealt = tiles.deal(_visits(unit, index), ["label", "size", "cell"], F.xxhash64("node"), BLOCK_VECTORS)
+        dealt = tiles.deal(_visits(distinct, index), ["label", "size", "cell"], F.xxhash64("node"), BLOCK_VECTORS)
         found = dealt.groupBy("label", "size", "cell", "tile_a", "tile_b").applyInArrow(_links(cosine), "node bigint, links bigint, root bigint")
         found = found.checkpoint()
         links = found.groupBy("node").agg(F.sum("links").alias("found"))
