@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import sqlvalues as sv
 from quarry.functions.logs import entry_fields
+from quarry.functions.wide import MAX_VALUE_BYTES, epoch_millis
 from quarry.operators.wide import parse_datetime, parse_double
 
 # 64 MiB of file offsets or a million lines per block when attaching lines to anchors.
@@ -404,3 +405,45 @@ def hourly_agent_status(rows: DataFrame) -> DataFrame:
         F.sum("net_input").alias("net_input"),
         F.sum("net_output").alias("net_output"),
     )
+
+
+AGENT_WIDE_TABLE = "agent_status"
+# The columns that a report writes to each family of the wide table.
+AGENT_WIDE_FAMILIES = {
+    "m": ["sys_cpu", "sys_mem", "sys_disk", "ctime"],
+    "n": ["net_name", "net_input", "net_output", "ctime"],
+}
+
+
+def agent_status_puts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells, refused): logged status reports as writes to the wide table of agents.
+
+    A report makes one put for each family, keyed by agent name, at its entry's time in epoch
+    milliseconds. Values stay text. A put is refused whole if the agent's name or one of its values
+    is missing or a value is too large; the report's other put still counts. Both results carry
+    ``source_file, byte_offset, tuple_no``.
+    """
+    place = ["source_file", "byte_offset", "tuple_no"]
+    reports = agent_status_statements(entries).where("reason is null").select(
+        "source_file", "byte_offset", "event_time", "column_names", F.posexplode("tuples").alias("tuple_no", "t")
+    ).withColumn("values", _named(F.col("column_names"), F.col("t")))
+    puts = F.array(*[
+        F.struct(F.lit(family).alias("family"), F.array(*[
+            F.struct(F.lit(c).alias("qualifier"), _get(F.col("values"), c).alias("value")) for c in columns
+        ]).alias("entries"))
+        for family, columns in AGENT_WIDE_FAMILIES.items()
+    ])
+    judged = reports.select(
+        *place, epoch_millis(F.col("event_time")).alias("version"), _get(F.col("values"), "agentname").alias("row_key"),
+        F.explode(puts).alias("put"),
+    ).select(*place, "version", "row_key", "put.*")
+    judged = judged.withColumn(
+        "reason",
+        F.when(F.coalesce("row_key", F.lit("")) == "", "no_agent_name")
+        .when(F.exists("entries", lambda e: e["value"].isNull()), "missing_value")
+        .when(F.exists("entries", lambda e: F.octet_length(e["value"]) > MAX_VALUE_BYTES), "value_too_large"),
+    )
+    cells = judged.where("reason is null").select(
+        F.lit(AGENT_WIDE_TABLE).alias("table_name"), "row_key", "family", F.explode("entries").alias("e"), "version", *place
+    ).select("table_name", "row_key", "family", "e.qualifier", "version", "e.value", *place)
+    return cells, judged.where("reason is not null").select(*place, "family", "row_key", "reason")

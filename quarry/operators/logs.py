@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import header_fields, non_header_reason
+from quarry.operators.sequences import running_extreme
 
 HEADER_COLUMNS = ["line_id", "host", "log_time", "level", "thread", "component", "message"]
 
@@ -91,3 +92,59 @@ def log_templates(headers: DataFrame) -> DataFrame:
         F.count_distinct("host").alias("hosts"),
         F.min("line_id").alias("example_line_id"),
     )
+
+
+# A maximal run of name characters that has a dot and ends in Exception or Error.
+EXCEPTION_NAME = r"(?<![A-Za-z0-9_$.])[A-Za-z0-9_$]*+\.[A-Za-z0-9_$.]*(?:Exception|Error)(?![A-Za-z0-9_$.])"
+LINE_BLOCK = 1 << 20  # line numbers looked at together
+
+
+def _last_exception(text: Column) -> Column:
+    """The last exception name in a text, or NULL."""
+    named = text.contains("Exception") | text.contains("Error")
+    return F.when(named, F.try_element_at(F.regexp_extract_all(text, F.lit(f"({EXCEPTION_NAME})"), F.lit(0)), F.lit(-1)))
+
+
+def exception_report(log: DataFrame) -> DataFrame:
+    """How often, where and when each component's events ended in which exception.
+
+    An event is a header line and the lines up to the next one of its file, in the order of
+    (line_no, line_id). Its exception is the last one named in it, stack frames left out.
+    Returns ``component, exception, events, hosts, first_seen, last_seen``. Only names and
+    positions are shuffled, never lines.
+    """
+    f, line = header_fields(F.col("line")), F.col("line")
+    text = F.when(f["is_header"], f["message"]).when(~line.rlike(r"^[ \t]+at "), line)
+    lines = log.select(
+        "host", "path", "line_no", "line_id", f["is_header"].alias("is_header"), _last_exception(text).alias("exception"),
+        F.when(f["is_header"], F.struct(f["log_time"].alias("log_time"), f["component"].alias("component"))).alias("header"),
+    ).where("is_header or exception is not null")
+    header = F.when(F.col("is_header"), F.struct("line_no", "line_id"))
+    order = ["line_no", "line_id"]
+    placed = running_extreme(
+        lines, ["host", "path"], order, F.floor(F.col("line_no") / LINE_BLOCK), header, "event", inclusive=True
+    )
+    events = placed.where("event is not null").groupBy("host", "path", "event").agg(
+        F.max("header").alias("header"),
+        F.max(F.when(F.col("exception").isNotNull(), F.struct(*order, "exception")))["exception"].alias("exception"),
+    )
+    return events.where("exception is not null").groupBy("header.component", "exception").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("host").alias("hosts"),
+        F.min("header.log_time").alias("first_seen"), F.max("header.log_time").alias("last_seen"),
+    )
+
+
+def error_bursts(headers: DataFrame, multiple: float = 2.0, window: str = "10 minutes") -> DataFrame:
+    """Windows of log time with more than ``multiple`` times the errors of the host's median window.
+
+    Windows without errors don't count for the median. Returns ``host, window_start, errors,
+    median_errors``. Lines are counted first, so the medians are taken over one row per window.
+    """
+    errors = headers.where(F.col("level") == "ERROR")
+    counts = errors.groupBy("host", F.window("log_time", window)["start"].alias("window_start")).agg(
+        F.count(F.lit(1)).alias("errors")
+    )
+    medians = counts.groupBy("host").agg(F.median("errors").alias("median_errors"))
+    return counts.join(medians, "host").where(F.col("errors") > multiple * F.col("median_errors")).select(
+        "host", "window_start", "errors", "median_errors"
+    )

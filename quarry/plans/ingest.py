@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quarry.operators import ingest, managed, wide
+from quarry.operators import ingest, managed, querylog, wide
 from quarry.operators.ordering import global_positions
 from quarry.plans.widestore import open_store
 from quarry.sources.tables import read_table, spread
@@ -136,6 +136,18 @@ def approx_agent_cpu_quantiles(spark: SparkSession, source_dir: str) -> DataFram
     return ingest.cpu_quantiles(agent_status(spark, source_dir)[0])
 
 
+def query_log_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Connect-to-Quit sessions of every database thread."""
+    return querylog.sessions(ingest.log_entries(_log(spark, source_dir))[0])
+
+
+def agent_outages(spark: SparkSession, source_dir: str, gap_seconds: int = 6 * 3600) -> DataFrame:
+    """Times in which a monitored agent sent no status report."""
+    entries = ingest.log_entries(_log(spark, source_dir))[0]
+    reports = ingest.agent_status_rows(entries)[0]
+    return querylog.outages(reports, entries.agg(F.max("event_time").alias("log_end")), gap_seconds)
+
+
 # Row key and family the replayed statements are written to.
 REPLAY_ROW_KEY = "66804_00000"
 REPLAY_FAMILY = "f"
@@ -286,6 +298,30 @@ SELECT command,
 FROM entries GROUP BY ALL
 """
 
+QUERY_LOG_SESSIONS_SQL = _ENTRIES + r"""
+, o AS (
+  SELECT *, sum(CASE WHEN command = 'Connect' THEN 1 ELSE 0 END) OVER w AS session,
+         sum(CASE WHEN command = 'Quit' THEN 1 ELSE 0 END) OVER w AS quits
+  FROM entries
+  WINDOW w AS (PARTITION BY thread_id ORDER BY event_time, source_file, byte_offset ROWS UNBOUNDED PRECEDING)),
+s AS (
+  SELECT *, min(quits) OVER (PARTITION BY thread_id, session) AS first_quits,
+         upper(regexp_extract(argument, '^[ \t\r\n]*([^ \t\r\n]*)', 1)) AS statement
+  FROM o WHERE session > 0),
+i AS (  -- up to the first Quit after the Connect
+  SELECT * FROM s WHERE quits = first_quits OR (command = 'Quit' AND quits = first_quits + 1)),
+q AS (
+  SELECT thread_id, session, map(list(statement), list(n)) AS statements, sum(n)::BIGINT AS queries
+  FROM (SELECT thread_id, session, statement, count(*)::BIGINT AS n FROM i WHERE command = 'Query' GROUP BY ALL)
+  GROUP BY ALL)
+SELECT c.source_file, c.byte_offset, c.thread_id, c.argument AS connection, c.event_time AS connect_time,
+       e.event_time AS quit_time, (epoch_us(e.event_time) - epoch_us(c.event_time)) / 1000000.0::DOUBLE AS duration_seconds,
+       coalesce(q.queries, 0)::BIGINT AS queries, coalesce(q.statements, MAP {}::MAP(VARCHAR, BIGINT)) AS statements
+FROM (SELECT * FROM i WHERE command = 'Connect') c
+LEFT JOIN (SELECT * FROM i WHERE command = 'Quit') e USING (thread_id, session)
+LEFT JOIN q USING (thread_id, session)
+"""
+
 WIDE_FILTER_COPY_SQL = """
 WITH l AS (SELECT row_key, qualifier, arg_max(value, version) AS value
            FROM cells WHERE table_name = 'table1' GROUP BY ALL),

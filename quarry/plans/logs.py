@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import logs, text
 from quarry.sources.tables import read_table, spread
+from quarry.sources.textfiles import numbered_lines
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,6 +117,21 @@ def log_template_mining(spark: SparkSession, source_dir: str) -> DataFrame:
     return logs.log_templates(logs.parse_headers(_log_for_parsing(spark, source_dir)))
 
 
+def log_exception_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which exceptions end the events of each component, how often and where."""
+    return logs.exception_report(_log_for_parsing(spark, source_dir))
+
+
+def log_error_bursts(spark: SparkSession, source_dir: str, multiple: float = 2.0) -> DataFrame:
+    """Ten-minute windows with far more errors than the host's median window."""
+    return logs.error_bursts(logs.parse_headers(_log_for_parsing(spark, source_dir)), multiple)
+
+
+def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbered lines of log files kept as ``host=<host>/path=<path>/<file>``."""
+    return numbered_lines(spark, folder, ["host", "path"]).select("host", "path", "line_no", "line")
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, used by the tests.
 # Tokens follow String.split(" "): trailing empty pieces dropped, a blank line is one
 # empty token and a line of spaces has none.
@@ -194,3 +210,31 @@ SELECT host, level, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start,
        count(*)::BIGINT AS lines
 FROM h GROUP BY ALL
 """
+
+LOG_EXCEPTION_REPORT_SQL = _HEADERS + r"""
+, l AS (
+  SELECT s.host, s.path, s.line_no, s.line_id, h.log_time, h.component, h.line_id IS NOT NULL AS is_header,
+         CASE WHEN h.line_id IS NOT NULL THEN h.message
+              WHEN NOT regexp_matches(s.line, '^[ \t]+at ') THEN s.line END AS text
+  FROM server_log s LEFT JOIN h USING (line_id)),
+n AS (
+  SELECT *, list_filter(regexp_extract_all(text, '[A-Za-z0-9_$.]+'),
+                        lambda x: contains(x, '.') AND (ends_with(x, 'Exception') OR ends_with(x, 'Error')))[-1] AS exception,
+         count(*) FILTER (WHERE is_header) OVER (PARTITION BY host, path ORDER BY line_no, line_id ROWS UNBOUNDED PRECEDING) AS event
+  FROM l),
+e AS (
+  SELECT host, path, event, max(component) AS component, max(log_time) AS log_time,
+         arg_max(exception, (line_no, line_id)) AS exception
+  FROM n WHERE event > 0 GROUP BY ALL)
+SELECT component, exception, count(*)::BIGINT AS events, count(DISTINCT host)::BIGINT AS hosts,
+       min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM e WHERE exception IS NOT NULL GROUP BY ALL
+"""
+
+LOG_ERROR_BURSTS_SQL = _HEADERS + """
+, c AS (
+  SELECT host, time_bucket(INTERVAL 10 MINUTE, log_time) AS window_start, count(*)::BIGINT AS errors
+  FROM h WHERE level = 'ERROR' GROUP BY ALL),
+m AS (SELECT host, median(errors)::DOUBLE AS median_errors FROM c GROUP BY host)
+SELECT host, window_start, errors, median_errors FROM c JOIN m USING (host) WHERE errors > 2 * median_errors
+"""

@@ -177,8 +177,8 @@ def to_datetime(v):
 AGENT = re.compile(r"\s*insert\s+into\s+(`?)his_agent_status\1(?![\w$])", re.I | re.S)
 
 
-def agent_rows(entries):
-    out = []
+def agent_values(entries):
+    """(source_file, byte_offset, tuple_no, event_time, values by column) of every logged report."""
     for f, off, t, _thread, command, arg in entries:
         if command != "Query":
             continue
@@ -193,8 +193,12 @@ def agent_rows(entries):
             continue
         for n, tp in enumerate(tuples):
             v = dict(zip(cols, [x[0] for x in tp]))
-            out.append((f, off, n, t, v.get("agentname"), to_double(v.get("sys_cpu")),
-                        to_double(v.get("sys_mem")), to_double(v.get("sys_disk")), v.get("net_name"),
-                        to_double(v.get("net_input")), to_double(v.get("net_output")),
-                        to_datetime(v.get("ctime"))))
-    return out
+            yield f, off, n, t, v
+
+
+def agent_rows(entries):
+    return [
+        (f, off, n, t, v.get("agentname"), *[to_double(v.get(c)) for c in ("sys_cpu", "sys_mem", "sys_disk")],
+         v.get("net_name"), to_double(v.get("net_input")), to_double(v.get("net_output")), to_datetime(v.get("ctime")))
+        for f, off, n, t, v in agent_values(entries)
+    ]
