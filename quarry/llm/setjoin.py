@@ -14,9 +14,9 @@ shingles. Candidates come from PartEnum signatures:
 
 Signatures travel as packed blocks, one per task and signature range, so the shuffle
 moves a few bytes for each signature instead of a row. Equal sets are one node from the
-start: exact copies never meet each other. A signature's members are first paired with the
-first of them and with the next one in a fixed order, so in a group of near copies candidates
-grow with the members, not with their pairs. Every candidate is verified on the full sets.
+start: exact copies never meet each other. In a first pass, every node is paired with two
+others at most, the first and the nearest that it meets in an eighth of its signatures: enough to
+connect groups of near copies, however large. Every candidate is verified on the full sets.
 
 Members of a signature that are then still in different components are compared with each
 other, some heads at a time against all the rest, until every member has been a head or the
@@ -42,6 +42,8 @@ SHINGLE_WORDS = 5
 MISS = 1e-9
 FILTER_BITS = 1 << 24
 PART_NODES = 1 << 20  # members of signatures that are handled together
+BUCKET_NODES = 1 << 15  # nodes whose labels are looked up together
+PAIRED = 8  # one in so many signatures gives pairs for the first pass
 SKETCH_BITS = 1024
 _BITS = np.uint64(48)  # bits kept of a shingle's hash
 _MASK = (1 << 48) - 1
@@ -191,10 +193,10 @@ def _signatures(shingles: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np
 
 
 def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
-    """The distinct nodes of every signature that at least two have: ``part, nodes, sizes``.
+    """The distinct nodes of every signature that at least two have: ``part, nodes, sizes, paired``.
 
-    A part packs the members of many signatures and how many each has. ``ranges`` is the
-    number of signature ranges, each handled by one task.
+    A part packs the members of many signatures, how many each has, and whether its members
+    are paired first. ``ranges`` is the number of signature ranges, each handled by one task.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,12 +227,12 @@ def shared_signatures(docs: DataFrame, ranges: int) -> DataFrame:
             for k, block in zip(batch.column("range").to_pylist(), batch.column("block").to_pylist(), strict=True):
                 by_range.setdefault(k, []).append(block)
         for k in list(by_range):
-            nodes, sizes = _members(b"".join(by_range.pop(k)))
+            nodes, sizes, paired = _members(b"".join(by_range.pop(k)))
             ends = np.cumsum(sizes)
             cuts = [0, *(np.flatnonzero(np.diff(ends // PART_NODES)) + 1).tolist(), len(sizes)]
             for i, (low, high) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if low < high:
-                    yield _part(k << 32 | i, nodes[ends[low] - sizes[low] : ends[high - 1]], sizes[low:high])
+                    yield _part(k << 32 | i, nodes[ends[low] - sizes[low] : ends[high - 1]], sizes[low:high], paired[low:high])
 
     return (
         docs.select("text")
@@ -248,8 +250,8 @@ def _pack(marks: np.ndarray, nodes: np.ndarray) -> bytes:
     return out.tobytes()
 
 
-def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct nodes of each signature that has two or more, and their number."""
+def _members(block: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct nodes of each signature that has two or more, their number, and which are paired first."""
     raw = np.frombuffer(block, dtype=np.uint8).reshape(-1, 12)
     marks = np.ascontiguousarray(raw[:, :4]).view(">u4").ravel().astype(np.uint64)
     order = np.argsort(marks)
@@ -265,15 +267,15 @@ def _members(block: bytes) -> tuple[np.ndarray, np.ndarray]:
     m, n = m[new], n[new]
     heads = np.flatnonzero(np.concatenate([[True], m[1:] != m[:-1]])) if len(m) else np.zeros(0, dtype=np.int64)
     sizes = np.diff(np.concatenate([heads, [len(m)]])) if len(m) else heads
-    return n[np.repeat(sizes > 1, sizes)], sizes[sizes > 1]
+    return n[np.repeat(sizes > 1, sizes)], sizes[sizes > 1], m[heads][sizes > 1] % np.uint64(PAIRED) == 0
 
 
-_PARTS = "part bigint, nodes binary, sizes binary"
+_PARTS = "part bigint, nodes binary, sizes binary, paired binary"
 
 
-def _part(part: int, nodes: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    packed = [pa.array([x.astype("<i8").tobytes()], pa.binary()) for x in (nodes, sizes)]
-    return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *packed], ["part", "nodes", "sizes"])
+def _part(part: int, nodes: np.ndarray, sizes: np.ndarray, paired: np.ndarray) -> pa.RecordBatch:
+    packed = [pa.array([x.astype(kind).tobytes()], pa.binary()) for x, kind in ((nodes, "<i8"), (sizes, "<i8"), (paired, "?"))]
+    return pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), *packed], ["part", "nodes", "sizes", "paired"])
 
 
 def _numbers(packed: pa.Scalar) -> np.ndarray:
@@ -289,29 +291,90 @@ def _distinct_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def first_pairs(parts: DataFrame) -> DataFrame:
-    """Distinct pairs ``a < b`` that connect the members of each signature."""
+    """Distinct pairs ``a < b``: each node with the first and the nearest node before it.
+
+    Nodes have a fixed order, so the members of a group mostly meet the same first node.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for nodes, sizes in zip(map(_numbers, batch.column("nodes")), map(_numbers, batch.column("sizes")), strict=True):
+            for nodes, sizes, paired in zip(*(batch.column(c) for c in ("nodes", "sizes", "paired")), strict=True):
+                nodes, sizes, paired = _numbers(nodes), _numbers(sizes), np.frombuffer(paired.as_buffer(), "?")
                 head = np.repeat(np.cumsum(sizes) - sizes, sizes)
-                rest = np.flatnonzero(np.arange(len(nodes)) != head)
-                a, b = np.concatenate([nodes[rest - 1], nodes[head[rest]]]), np.tile(nodes[rest], 2)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in _distinct_pairs(a, b)], ["a", "b"])
-
-    return parts.mapInArrow(run, "a bigint, b bigint").distinct()
+                rest = np.flatnonzero((np.arange(len(nodes)) != head) & np.repeat(paired, sizes))
+                rest = rest[np.argsort(nodes[rest], kind="stable")]
+                node, first, nearest = nodes[rest], nodes[head[rest]], nodes[rest - 1]
+                begins = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else rest
+                if len(begins):
+                    columns = node[begins], np.minimum.reduceat(first, begins), np.maximum.reduceat(nearest, begins)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["b", "first", "nearest"])
+
+    met = parts.mapInArrow(run, "b bigint, first bigint, nearest bigint").groupBy("b").agg(
+        F.min("first").alias("first"), F.max("nearest").alias("nearest")
+    )
+    return met.select(F.explode(F.array_distinct(F.array("first", "nearest"))).alias("a"), "b")
 
 
-def _part_nodes(parts: DataFrame) -> DataFrame:
-    """``part, node`` for every node of a part."""
+def _asked_nodes(parts: DataFrame) -> DataFrame:
+    """The distinct nodes of all parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate([_numbers(x) for x in batch.column("nodes")])))], ["node"])
+
+    return parts.mapInArrow(run, "node bigint").distinct()
+
+
+def _labels_of_parts(parts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``part, nodes`` and packed ``component, size, sketch`` of the nodes of each part.
+
+    ``labels`` holds ``node, component, size, sketch``; nodes without a label are their own
+    component. Parts ask for labels in packed lists, one for each bucket of nodes.
+    """
+    buckets = labels.count() // BUCKET_NODES + 1
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, packed in zip(batch.column("part").to_pylist(), batch.column("nodes"), strict=True):
                 nodes = np.unique(_numbers(packed))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(nodes), part)), pa.array(nodes)], ["part", "node"])
+                bucket = nodes % buckets
+                filled = np.unique(bucket).tolist()
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(filled, pa.int64()), pa.array([part] * len(filled), pa.int64()),
+                        pa.array([nodes[bucket == k].tobytes() for k in filled], pa.binary()),
+                    ],
+                    ["bucket", "part", "nodes"],
+                )
+
+    def tell(asked: pa.Table, known: pa.Table) -> pa.Table:
+        order = np.argsort(known["node"].to_numpy())
+        node, component, size = (known[c].to_numpy()[order] for c in ("node", "component", "size"))
+        sketch = np.frombuffer(b"".join(known["sketch"].to_pylist()), f"V{SKETCH_BITS // 8}") if len(order) and known["sketch"].null_count == 0 else None
+        out = []
+        for packed in asked["nodes"]:
+            nodes = _numbers(packed)
+            at = np.minimum(np.searchsorted(node, nodes), max(len(node) - 1, 0))
+            hit = node[at] == nodes if len(node) else np.zeros(len(nodes), dtype=bool)
+            found = np.where(hit, component[at], nodes) if len(node) else nodes
+            sizes = size[at].astype("<i8") if sketch is not None else nodes[:0]
+            marks = sketch[order[at]] if sketch is not None else nodes[:0]
+            out.append([x.tobytes() for x in (found.astype("<i8"), sizes, marks)])
+        columns = [pa.array([row[i] for row in out], pa.binary()) for i in range(3)]
+        return pa.table([asked["part"], asked["nodes"], *columns], names=["part", "nodes", "component", "size", "sketch"])
+
+    asked = parts.mapInArrow(ask, "bucket bigint, part bigint, nodes binary")
+    placed = labels.withColumn("bucket", F.pmod("node", F.lit(buckets)))
+    return asked.groupBy("bucket").cogroup(placed.groupBy("bucket")).applyInArrow(
+        tell, "part bigint, nodes binary, component binary, size binary, sketch binary"
+    )
+
 
-    return parts.mapInArrow(run, "part bigint, node bigint")
+def _unpacked(told: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The nodes of a part in ascending order, and number columns in that order."""
+    nodes, *rest = (np.frombuffer(b"".join(told[c].to_pylist()), "<i8") for c in ("nodes", *columns))
+    order = np.argsort(nodes)
+    return [nodes[order], *(x[order] for x in rest)]
 
 
 def _sketches(sets: DataFrame) -> DataFrame:
@@ -348,29 +411,22 @@ def _still_open(nodes: np.ndarray, sizes: np.ndarray, component: np.ndarray) ->
 
 
 def _open_parts(parts: DataFrame, roots: DataFrame) -> DataFrame:
-    """The signatures that ``first_pairs`` leaves in several components, without their first members."""
+    """The signatures that the first pass leaves in several components."""
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, component = _by_node(right, "component")
+        known, component = _unpacked(right, "component")
         out = []
         for part, nodes, sizes in zip(left["part"].to_pylist(), map(_numbers, left["nodes"]), map(_numbers, left["sizes"]), strict=True):
-            rest = np.ones(len(nodes), dtype=bool)
-            rest[np.cumsum(sizes) - sizes] = False  # compared with all others
-            nodes, sizes = _still_open(nodes[rest], sizes - 1, component[np.searchsorted(known, nodes[rest])])
+            nodes, sizes = _still_open(nodes, sizes, component[np.searchsorted(known, nodes)])
             if len(nodes):
-                out.append(_part(part, nodes, sizes))
-        return pa.Table.from_batches(out, _part(0, nodes[:0], sizes[:0]).schema)
+                out.append(_part(part, nodes, sizes, sizes[:0]))
+        return pa.Table.from_batches(out, _part(0, nodes[:0], sizes[:0], sizes[:0]).schema)
 
-    told = _part_nodes(parts).join(roots, "node", "left").select("part", "node", F.coalesce("component", "node").alias("component"))
+    labels = roots.select("node", "component", F.lit(0).cast("bigint").alias("size"), F.lit(None).cast("binary").alias("sketch"))
+    told = _labels_of_parts(parts, labels)
     return parts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(run, _PARTS)
 
 
-def _by_node(told: pa.Table, *columns: str) -> list[np.ndarray]:
-    """The nodes in ascending order, and number columns in that order."""
-    order = np.argsort(told["node"].to_numpy())
-    return [told[c].to_numpy()[order] for c in ("node", *columns)]
-
-
 def _compare_heads(parts: DataFrame, labels: DataFrame, heads: int, percent: int) -> DataFrame:
     """Compare up to ``heads`` members of each signature with the others of other components.
 
@@ -379,8 +435,8 @@ def _compare_heads(parts: DataFrame, labels: DataFrame, heads: int, percent: int
     """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        known, component, size = _by_node(right, "component", "size")
-        order = np.argsort(right["node"].to_numpy())
+        known, component, size = _unpacked(right, "component", "size")
+        order = np.argsort(np.frombuffer(b"".join(right["nodes"].to_pylist()), "<i8"))
         sketch = np.frombuffer(b"".join(right["sketch"].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)[order]
         a, b, out = [], [], []
         for part, nodes, sizes in zip(left["part"].to_pylist(), map(_numbers, left["nodes"]), map(_numbers, left["sizes"]), strict=True):
@@ -402,14 +458,14 @@ def _compare_heads(parts: DataFrame, labels: DataFrame, heads: int, percent: int
             left_at = np.concatenate([np.zeros(0, dtype=np.int64), *rest])
             nodes, sizes = _still_open(known[left_at], np.array([len(x) for x in rest], dtype=np.int64), component[left_at])
             if len(nodes):
-                out.append(_part(part, nodes, sizes))
+                out.append(_part(part, nodes, sizes, sizes[:0]))
         none = np.zeros(0, dtype=np.int64)
         low, high = _distinct_pairs(np.concatenate([none, *a]), np.concatenate([none, *b]))
         pairs = pa.table({"a": low, "b": high})
-        more = pa.Table.from_batches(out, _part(0, none, none).schema)
+        more = pa.Table.from_batches(out, _part(0, none, none, none).schema)
         return pa.concat_tables([pairs, more], promote_options="default")
 
-    told = _part_nodes(parts).join(labels, "node")
+    told = _labels_of_parts(parts, labels)
     return parts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(run, f"a bigint, b bigint, {_PARTS}")
 
 
@@ -469,7 +525,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
     roots = components(links_of(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())))
     parts = _open_parts(parts, roots).checkpoint()
     if not parts.isEmpty():
-        sets = sets_of(_part_nodes(parts).select("node").distinct()).dropDuplicates(["node"]).checkpoint()
+        sets = sets_of(_asked_nodes(parts)).dropDuplicates(["node"]).checkpoint()
         sketches = _sketches(sets).checkpoint()
     heads = 8
     while not parts.isEmpty():
@@ -478,7 +534,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         links = links_of(found.where("a is not null").select("a", "b").distinct(), sets).checkpoint()
         if not links.isEmpty():
             roots = components(roots.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
-        parts = found.where("part is not null").select("part", "nodes", "sizes")
+        parts = found.where("part is not null").select("part", "nodes", "sizes", "paired")
         heads *= 4
     classes = holders.join(roots, "node", "left").select(
         "node", "doc_id", F.coalesce("component", "node").alias("component")
