@@ -43,6 +43,8 @@ MISS = 1e-9
 FILTER_BITS = 1 << 24
 PART_NODES = 1 << 20  # members of signatures that are handled together
 BUCKET_NODES = 1 << 15  # nodes whose labels are looked up together
+OPEN_NODES = 1 << 22  # members of open signatures that one task may get
+HEAD_RANGES = 16  # tasks that share them while there are fewer
 PAIRED = 8  # one in so many signatures gives pairs for the first pass
 SKETCH_BITS = 1024
 _BITS = np.uint64(48)  # bits kept of a shingle's hash
@@ -427,6 +429,36 @@ def _open_parts(parts: DataFrame, roots: DataFrame) -> DataFrame:
     return parts.groupBy("part").cogroup(told.groupBy("part")).applyInArrow(run, _PARTS)
 
 
+def _regrouped(parts: DataFrame) -> DataFrame:
+    """Open signatures dealt anew by their first member, equal ones once.
+
+    The signatures of a group of similar texts mostly begin with the same node. Together, they
+    name each pair to compare once, not once in every part. ``slices`` keeps the parts bounded
+    even if all signatures begin alike.
+    """
+    members = parts.agg(F.sum(F.octet_length("nodes"))).first()[0] or 0
+    slices = members // 8 // OPEN_NODES + 1
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, nodes, sizes in zip(batch.column("part").to_pylist(), batch.column("nodes"), batch.column("sizes"), strict=True):
+                nodes, sizes = _numbers(nodes), _numbers(sizes)
+                head = words.mix(nodes[np.cumsum(sizes) - sizes].view(np.uint64)) % np.uint64(HEAD_RANGES)
+                for k in np.unique(head).tolist():
+                    keep = head == k
+                    yield _part(k * slices + (part >> 32) % slices, nodes[np.repeat(keep, sizes)], sizes[keep], sizes[:0])
+
+    def merge(met: pa.Table) -> pa.Table:
+        nodes, sizes = (np.frombuffer(b"".join(met[c].to_pylist()), "<i8") for c in ("nodes", "sizes"))
+        begins = np.cumsum(sizes) - sizes
+        same = np.add.reduceat(words.mix(nodes.view(np.uint64)), begins) ^ sizes.astype(np.uint64)
+        keep = np.zeros(len(sizes), dtype=bool)
+        keep[np.unique(same, return_index=True)[1]] = True
+        return pa.Table.from_batches([_part(met["part"][0].as_py(), nodes[np.repeat(keep, sizes)], sizes[keep], sizes[:0])])
+
+    return parts.mapInArrow(deal, _PARTS).groupBy("part").applyInArrow(merge, _PARTS)
+
+
 def _compare_heads(parts: DataFrame, labels: DataFrame, heads: int, percent: int) -> DataFrame:
     """Compare up to ``heads`` members of each signature with the others of other components.
 
@@ -523,7 +555,7 @@ def near_duplicate_components(docs: DataFrame, percent: int = 75) -> DataFrame:
         return _verified(pairs.join(second, "b").join(first, "a"), percent)
 
     roots = components(links_of(pairs, sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())))
-    parts = _open_parts(parts, roots).checkpoint()
+    parts = _regrouped(_open_parts(parts, roots).checkpoint()).checkpoint()
     if not parts.isEmpty():
         sets = sets_of(_asked_nodes(parts)).dropDuplicates(["node"]).checkpoint()
         sketches = _sketches(sets).checkpoint()
