@@ -1,14 +1,14 @@
 """Remove passages that documents share, wherever they stand in a text.
 
-A text is cut into words, and these into chunks of about seven: a chunk ends at a word whose
-hash is the smallest among its neighbours, so boundaries depend on the text around them only
-and the same passage is cut alike in every document, whatever its lines and punctuation.
-
-Chunks that occurred before and follow each other form one run, and a run is removed if it is
-long enough. The first occurrence stays, and so do short phrases that many texts use. A chunk
-that a passage shares with the text beside it stays, so up to a few words can remain at its
-edges. All steps are built-in DataFrame functions. Texts are cut once; the chunks are kept as
-a few numbers each in a table in the shared checkpoint folder.
+A text is cut into chunks of lines. A line of ``UNIT_CHARS`` or more is a chunk of its own.
+Shorter lines are put together, and a rolling hash over the hashes of neighbouring lines decides
+where a chunk ends. So boundaries depend on the lines around them only, and text that is put in
+or taken out moves no boundary beyond its neighbours.
+
+Chunks that occur more than once in the corpus are looked up by a hash of their text. Where they
+follow each other over ``PASSAGE_CHARS`` or more, their texts are fetched and compared with the
+first occurrence, character by character. The first occurrence stays, and the others are cut. All
+steps are built-in DataFrame functions, and only repeated chunks are ever shuffled with their text.
 """
 
 from __future__ import annotations
@@ -21,87 +21,109 @@ from pyspark.sql import functions as F
 from quarry.workspace import shared_dir
 
 PASSAGE_CHARS = 140  # the least that is removed, about 25 words
-COPY_SHARE = 0.8  # a text that repeats more than this is a copy, not a text with passages
-REACH = 3  # words on either side among which the last word of a chunk has the smallest hash
+COPY_SHARE = 0.8  # two texts that have this much of each other are copies, not texts with a passage
+UNIT_CHARS = 40  # a line of this length is a chunk of its own
+SHORT_LINES = 4  # shorter lines in a chunk, on average
 
-# After white space and after each Thai, Japanese or Chinese character, which have no spaces between words.
-_WORD = r"(?<=[ \r\n\t฀-๿぀-ヿ㐀-鿿豈-﫿])(?=[^ \r\n\t])"
-_SPACE = " \r\n\t"
+_SPACE = " \r\t"
 
 
-def _words(text: Column) -> Column:
-    """The words of a text, each with the white space after it."""
-    return F.split(F.coalesce(text, F.lit("")), _WORD)
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n")
+
+
+def _body(lines: Column, first: Column, last: Column) -> Column:
+    """The text of some lines, without white space at its end."""
+    return F.rtrim(F.array_join(F.slice(lines, first + 1, last - first + 1), "\n"), F.lit(_SPACE + "\n"))
 
 
 def _chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last, chars, key``: one row per chunk, with its first and last word."""
-    cut = docs.select("doc_id", _words(F.col("text")).alias("words"))
-    cut = cut.select("doc_id", "words", F.transform("words", lambda w: F.xxhash64(F.rtrim(w, F.lit(_SPACE)))).alias("marks"))
-    final = F.size("marks") - 1
+    """``doc_id, place, first, last, chars, key``: one row per chunk, with its first and last line.
+
+    ``place`` counts the chunks of a text that are not blank.
+    """
+    cut = docs.select("doc_id", _lines(F.col("text")).alias("lines"))
+    marks = F.transform("lines", lambda x: F.xxhash64(F.rtrim(x, F.lit(_SPACE))))
+    cut = cut.select("doc_id", "lines", marks.alias("marks"))
 
-    def ends(mark: Column, i: Column) -> Column:
-        least = F.lit(True)
-        for k in range(1, REACH + 1):
-            least = least & (mark < F.get("marks", i - k)) & (mark <= F.get("marks", i + k))
-        return F.when((i == final) | least, i)
+    def end(mark: Column, i: Column) -> Column:
+        long = (F.length(F.get("lines", i)) >= UNIT_CHARS) | (F.length(F.get("lines", i + 1)) >= UNIT_CHARS)
+        rolling = F.pmod(F.xxhash64(F.get("marks", i - 1), mark), F.lit(SHORT_LINES)) == 0
+        return F.when((i == F.size("marks") - 1) | long | rolling, i)
 
-    cut = cut.select("doc_id", "words", F.array_compact(F.transform("marks", ends)).alias("cuts"))
+    cut = cut.select("doc_id", "lines", F.array_compact(F.transform("marks", end)).alias("ends"))
 
     def chunk(last: Column, k: Column) -> Column:
-        first = F.coalesce(F.get("cuts", k - 1) + 1, F.lit(0))
-        body = F.rtrim(F.array_join(F.slice("words", first + 1, last - first + 1), ""), F.lit(_SPACE))
+        first = F.coalesce(F.get("ends", k - 1) + 1, F.lit(0))
+        body = _body(F.col("lines"), first, last)
         return F.struct(first.alias("first"), last.alias("last"), F.length(body).alias("chars"), F.xxhash64(body).alias("key"))
 
     # The outer form: for the plain one Spark would add a filter that works out all of the
     # above a second time, nested in itself.
-    rows = cut.select("doc_id", F.explode_outer(F.transform("cuts", chunk)).alias("c"))
-    return rows.select("doc_id", "c.*").where("chars > 0")
+    filled = F.filter(F.transform("ends", chunk), lambda c: c["chars"] > 0)
+    rows = cut.select("doc_id", F.posexplode_outer(filled).alias("place", "c"))
+    return rows.select("doc_id", "place", "c.*").where("chars > 0")
+
+
+def _long_runs(chunks: DataFrame, least_chars: int) -> DataFrame:
+    """The chunks that follow each other over ``least_chars`` or more."""
+    order = Window.partitionBy("doc_id").orderBy("first")
+    begins = F.col("place") > F.coalesce(F.lag("place").over(order), F.lit(-2)) + 1
+    runs = chunks.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
+    size = F.sum("chars").over(Window.partitionBy("doc_id", "run"))
+    return runs.withColumn("size", size).where(F.col("size") >= least_chars).drop("begins", "run", "size")
 
 
 def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """``doc_id, first_word, last_word`` of every repetition of earlier passages.
+    """``doc_id, first_line, last_line`` of every repetition of earlier passages.
 
-    The earliest occurrence, by doc_id and then by place, is not listed.
+    The earliest occurrence, by doc_id and then by place, is not listed. A document that is a
+    copy of an earlier one keeps what it shares with it: document-level deduplication decides on
+    such pairs. Two texts are copies if each has four fifths of the other, passages from third
+    documents left out.
     """
     spark = docs.sparkSession
     folder = f"{shared_dir(spark)}/quarry/chunks-{uuid.uuid4().hex[:16]}"
-    _chunks(docs.where("doc_id is not null")).write.parquet(folder)
-    chunks = spark.read.parquet(folder).where("doc_id is not null")
-    original = (
-        chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "last")).alias("o"))
-        .where("n > 1").select("key", "o")
-    )
-    later = (F.col("doc_id") != F.col("o.doc_id")) | (F.col("last") != F.col("o.last"))
-    repeated = chunks.join(original, "key").where(later).select("doc_id", "first", "last", "chars")
-    order = Window.partitionBy("doc_id").orderBy("first", "last")
-    begins = F.col("first") > F.coalesce(F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-2)) + 1
-    runs = repeated.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
-    return (
-        runs.groupBy("doc_id", "run")
-        .agg(F.min("first").alias("first_word"), F.max("last").alias("last_word"), F.sum("chars").alias("chars"))
-        .where(F.col("chars") >= least_chars).select("doc_id", "first_word", "last_word")
-    )
+    known = docs.where("doc_id is not null").select("doc_id", "text")
+    _chunks(known).write.parquet(folder)
+    chunks = spark.read.parquet(folder)
+    shared = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key").checkpoint()
+    asked = _long_runs(chunks.join(shared, "key", "left_semi"), least_chars)
+    spans = asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "place", "chars", "key")).alias("spans"))
+    found = known.join(spans, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("s"))
+    found = found.select("doc_id", "s.*", _body(F.col("lines"), F.col("s.first"), F.col("s.last")).alias("body"))
+    found = found.where(F.xxhash64("body") == F.col("key"))  # rows that share a doc_id got each other's lines
+    original = found.groupBy("key").agg(F.min(F.struct("doc_id", "first", "body")).alias("o")).checkpoint()
+    later = (F.col("doc_id") != F.col("o.doc_id")) | (F.col("first") != F.col("o.first"))
+    repeated = found.join(original, "key").where((F.col("body") == F.col("o.body")) & later).select(
+        "doc_id", "first", "last", "place", "chars", F.col("o.doc_id").alias("origin")
+    ).checkpoint()
+    # Which documents are copies of the one that they share most with?
+    size = chunks.groupBy("doc_id").agg(F.sum("chars").alias("size"))
+    most = repeated.groupBy("doc_id", "origin").agg(F.sum("chars").alias("n")).groupBy("doc_id").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "origin")).alias("most")
+    ).select("doc_id", F.col("most.origin").alias("origin"), F.col("most.n").alias("n"), (F.col("all") - F.col("most.n")).alias("others"))
+    most = most.join(size, "doc_id").join(size.select(F.col("doc_id").alias("origin"), F.col("size").alias("origin_size")), "origin")
+    larger = F.greatest("size", "origin_size") - F.col("others")
+    copies = most.where((F.col("doc_id") != F.col("origin")) & (F.col("n") >= COPY_SHARE * larger)).select("doc_id", "origin")
+    cut = _long_runs(repeated.join(copies, ["doc_id", "origin"], "left_anti"), least_chars)
+    return cut.select("doc_id", F.col("first").alias("first_line"), F.col("last").alias("last_line"))
 
 
 def remove_repeated(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed_chars``.
 
-    Every row and column stays. A text of which more than four fifths repeat is a copy of
-    another document and is left whole for document-level deduplication. A null text stays
-    null; rows without a doc_id are not changed; rows that share a doc_id lose the words
-    listed for any of them.
+    Every row and column stays; a ``removed_chars`` that is there already is replaced. Only whole
+    lines are cut, and everything else in a text stays as it is. A null text stays null; rows
+    without a doc_id are not changed; rows that share a doc_id lose the lines listed for any of them.
     """
-    dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_word", "last_word"))))
-    cuts = repeated_passages(docs, least_chars).groupBy(F.col("doc_id").alias("_id")).agg(dropped.alias("_cut"))
-    words = _words(F.col("text"))
-    kept = F.array_join(
-        F.transform(F.array_except(F.sequence(F.lit(0), F.size("_words") - 1), "_cut"), lambda i: F.get("_words", i)), ""
+    dropped = F.array_distinct(F.flatten(F.collect_list(F.sequence("first_line", "last_line"))))
+    cuts = repeated_passages(docs, least_chars).groupBy("doc_id").agg(dropped.alias("dropped"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(cuts, F.col("row.doc_id") == F.col("doc_id"), "left").select("row", "dropped", F.col("row.text").alias("text"))
+    kept = F.filter(_lines(F.col("text")), lambda x, i: ~F.array_contains("dropped", i))
+    joined = joined.withColumn("kept", F.when(F.col("dropped").isNotNull(), F.array_join(kept, "\n")).otherwise(F.col("text")))
+    return joined.select(
+        *[F.col("kept").alias("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c != "removed_chars"],
+        F.coalesce(F.length("text") - F.length("kept"), F.lit(0)).alias("removed_chars"),
     )
-    joined = docs.join(cuts, F.col("doc_id") == F.col("_id"), "left")
-    joined = joined.withColumn("_words", F.when(F.col("_cut").isNotNull(), words))
-    joined = joined.withColumn("_kept", F.when(F.col("_cut").isNotNull(), kept))
-    enough = F.length("_kept") >= (1 - COPY_SHARE) * F.length("text")
-    text = F.when(enough, F.col("_kept")).otherwise(F.col("text"))
-    removed = F.coalesce(F.length("text") - F.length(text), F.lit(0))
-    return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns], removed.alias("removed_chars"))

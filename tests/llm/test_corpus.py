@@ -134,6 +134,36 @@ def test_line_dedup_finds_short_lines_and_long_ones(spark):
         assert own[i] in got[i][0] and own[i][::-1] in got[i][0] and 0.6 * len(passage) < got[i][1] <= len(passage) + 1
 
 
+def test_line_dedup_of_passages_of_few_lines(spark):
+    # Made-up texts with a passage of two to ten lines at a random place, and blank lines.
+    rng = random.Random(1)
+    line = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(rng.randint(14, 24)))
+    passages = [[line() for _ in range(2 + k % 9)] for k in range(30)]
+    rows = []
+    for i in range(300):
+        own = [line() for _ in range(14)]
+        at = rng.randrange(15)
+        rows.append((i, "\n\n".join(own[:at] + passages[i % 30] + own[at:]), own))
+    df = spark.createDataFrame([(i, t, "x", 7) for i, t, _ in rows], "doc_id bigint, text string, dropped string, removed_chars int")
+    out = linededup.remove_repeated(df.repartition(3))
+    assert out.columns == ["doc_id", "text", "dropped", "removed_chars"]
+    got = _by_id(out)
+    for i, text, own in rows:
+        assert [x for x in got[i][0].split("\n") if x] == (own if i >= 30 else [x for x in text.split("\n") if x])
+    assert linededup.remove_repeated(df.limit(0)).count() == 0
+
+
+def test_line_dedup_tells_copies_from_passages(spark):
+    line = lambda k: f"sentence number {k} of the text that several documents have in common, word for word"
+    long = "\n".join(line(k) for k in range(60))
+    part, own = "\n".join(line(k) for k in range(20, 40)), "fifty words of its own " * 10
+    near = long.replace("number 30 ", "number thirty ")
+    df = spark.createDataFrame([(1, long), (2, near), (3, f"{own}\n{part}"), (4, part)], "doc_id bigint, text string")
+    got = _by_id(linededup.remove_repeated(df))
+    assert got[1] == (long, 0) and got[2] == (near, 0)  # left to document-level deduplication
+    assert got[3][0] == own and got[4][0] == ""
+
+
 def test_url_rules_and_templates(spark):
     rules = [urlfilter.Rule("allow", "org/"), urlfilter.Rule("block", "x.org/bad/")]
     urls = ["http://X.org/bad/1", "https://a.x.org/good?x#y", "http://xorg/bad/1", "nothing", None, "http://x.org"]
