@@ -4,25 +4,34 @@ Every round hangs each node's neighbours on its smallest neighbour, first the la
 and then the smaller ones, until every node hangs on the smallest node of its component.
 Only minima are grouped, so a node with very many neighbours is never gathered in one
 place. Rounds grow with the logarithm of the longest path and are checkpointed to the
-shared folder, so a lost executor costs one round at most.
+shared folder, so a lost executor costs one round at most. Once at most ``TASK_EDGES`` edges are
+left to work on, one task finishes them in memory, which spares many small shuffles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TASK_EDGES = 1 << 20  # 16 MB of node ids
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the undirected links ``a, b``.
 
-    ``component`` is the smallest node reachable. Self links and repeated links do no harm;
-    nodes without links do not appear.
+    Nodes are whole numbers. ``component`` is the smallest node reachable. Self links and repeated
+    links do no harm; nodes without links do not appear.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.distinct().checkpoint()
     state = _state(edges)
     while state[0]:
+        if state[0] <= TASK_EDGES:
+            return edges.coalesce(1).mapInArrow(_components_in_memory, "node bigint, component bigint")
         edges = _small_star(_large_star(edges)).checkpoint()
         before, state = state, _state(edges)
         if state == before:
@@ -32,6 +41,27 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def _components_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Components of all edges of one task."""
+    ends = [np.concatenate([batch.column("a").to_numpy(), batch.column("b").to_numpy()]).reshape(2, -1) for batch in batches]
+    if not ends:
+        return
+    nodes, places = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+    a, b = places.reshape(2, -1)
+    least = np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[a], least[b])
+        moved = least.copy()
+        for side in (a, b):
+            np.minimum.at(moved, least[side], low)
+            np.minimum.at(moved, side, low)
+        moved = moved[moved]
+        if (moved == least).all():
+            break
+        least = moved
+    yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(nodes[least])], ["node", "component"])
+
+
 def _state(edges: DataFrame) -> tuple:
     """Count and order-free checksum of the edges, equal once a round changes nothing."""
     mark = F.xxhash64("a", "b")
