@@ -83,21 +83,26 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
     documents left out.
     """
     spark = docs.sparkSession
-    folder = f"{shared_dir(spark)}/quarry/chunks-{uuid.uuid4().hex[:16]}"
+    folder = f"{shared_dir(spark)}/quarry/passages-{uuid.uuid4().hex[:16]}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written and read again, so that the size of small tables is known before they are joined."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     known = docs.where("doc_id is not null").select("doc_id", "text")
-    _chunks(known).write.parquet(folder)
-    chunks = spark.read.parquet(folder)
-    shared = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key").checkpoint()
+    chunks = stored(_chunks(known), "chunks")
+    shared = stored(chunks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "shared")
     asked = _long_runs(chunks.join(shared, "key", "left_semi"), least_chars)
     spans = asked.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "place", "chars", "key")).alias("spans"))
-    found = known.join(spans, "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("s"))
+    found = known.join(stored(spans, "spans"), "doc_id").select("doc_id", _lines(F.col("text")).alias("lines"), F.explode("spans").alias("s"))
     found = found.select("doc_id", "s.*", _body(F.col("lines"), F.col("s.first"), F.col("s.last")).alias("body"))
-    found = found.where(F.xxhash64("body") == F.col("key"))  # rows that share a doc_id got each other's lines
-    original = found.groupBy("key").agg(F.min(F.struct("doc_id", "first", "body")).alias("o")).checkpoint()
+    # Rows that share a doc_id also got each other's lines.
+    found = stored(found.where(F.xxhash64("body") == F.col("key")), "found")
+    original = stored(found.groupBy("key").agg(F.min(F.struct("doc_id", "first", "body")).alias("o")), "originals")
     later = (F.col("doc_id") != F.col("o.doc_id")) | (F.col("first") != F.col("o.first"))
-    repeated = found.join(original, "key").where((F.col("body") == F.col("o.body")) & later).select(
-        "doc_id", "first", "last", "place", "chars", F.col("o.doc_id").alias("origin")
-    ).checkpoint()
+    repeated = found.join(original, "key").where((F.col("body") == F.col("o.body")) & later)
+    repeated = stored(repeated.select("doc_id", "first", "last", "place", "chars", F.col("o.doc_id").alias("origin")), "repeated")
     # Which documents are copies of the one that they share most with?
     size = chunks.groupBy("doc_id").agg(F.sum("chars").alias("size"))
     most = repeated.groupBy("doc_id", "origin").agg(F.sum("chars").alias("n")).groupBy("doc_id").agg(
@@ -107,7 +112,7 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
     larger = F.greatest("size", "origin_size") - F.col("others")
     copies = most.where((F.col("doc_id") != F.col("origin")) & (F.col("n") >= COPY_SHARE * larger)).select("doc_id", "origin")
     cut = _long_runs(repeated.join(copies, ["doc_id", "origin"], "left_anti"), least_chars)
-    return cut.select("doc_id", F.col("first").alias("first_line"), F.col("last").alias("last_line"))
+    return stored(cut.select("doc_id", F.col("first").alias("first_line"), F.col("last").alias("last_line")), "cut")
 
 
 def remove_repeated(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> DataFrame:
