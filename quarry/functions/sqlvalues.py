@@ -13,20 +13,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A single-quoted SQL string: '' and backslash escapes inside.
-QUOTED = r"'(?:[^'\\]++|\\.|'')*+'"
+QUOTED = r"'(?:[^'\\]++|\\[\s\S]|'')*+'"
+# A bracketed part of a value, such as the arguments of a function, brackets inside included.
+INNER = r"\((?:" + QUOTED + r"|[^'()]++)*+\)"
+NESTED = r"\((?:" + QUOTED + r"|[^'()]++|" + INNER + r")*+\)"
 # One bracketed tuple; group 1 is its body.
-TUPLE = r"\(((?:" + QUOTED + r"|[^'()]++)*+)\)"
-TUPLE_NC = r"\((?:" + QUOTED + r"|[^'()]++)*+\)"
+TUPLE = r"\(((?:" + QUOTED + r"|[^'()]++|" + NESTED + r")*+)\)"
+TUPLE_NC = r"\((?:" + QUOTED + r"|[^'()]++|" + NESTED + r")*+\)"
 # One field of a tuple body: a quoted string with spaces around, or unquoted text.
-FIELD = r"\s*+(?:" + QUOTED + r"\s*+|[^,']*+)"
+FIELD = r"\s*+(?:" + QUOTED + r"\s*+|(?:[^,'()]++|" + NESTED + r")*+)"
 
 # Head of INSERT INTO <table> [(<columns>)] VALUES; keywords in any case. The tuples
 # follow the head and are taken by position.
+_NAME = r"(?:`[^`]+`|[^\s(`,;.]+)"
 STATEMENT_HEAD = (
-    r"^\s*(?i:INSERT\s+INTO)\s+(`[^`]+`|[^\s(`,;]+)\s*(?:\(([^()]*)\))?\s*(?i:VALUES)\s*"
+    r"^\s*(?i:INSERT\s+INTO)\s+(" + _NAME + r"(?:\." + _NAME + r")*)\s*(?:\(([^()]*)\))?\s*(?i:VALUES)\s*"
 )
-VALUES_LIST = r"(?s)^\s*" + TUPLE_NC + r"(?:\s*,\s*" + TUPLE_NC + r")*+\s*;?\s*\z"
-BODY = r"(?s)^" + FIELD + r"(?:," + FIELD + r")*+\z"
+TUPLE_LIST = r"^\s*" + TUPLE_NC + r"(?:\s*,\s*" + TUPLE_NC + r")*+"
+# What may follow the tuples: an update clause, a semicolon and comments.
+TAIL = (
+    r"^\s*(?:(?i:ON\s+DUPLICATE\s+KEY\s+UPDATE)\s(?:" + QUOTED + r"|[^'();]++|" + NESTED + r")*+)?"
+    r"(?:\s|;|/\*[\s\S]*?\*/|--[^\n]*+|#[^\n]*+)*+\z"
+)
+BODY = r"^" + FIELD + r"(?:," + FIELD + r")*+\z"
 INSERT_START = r"(?s)^\s*(?i:INSERT\s+INTO)\s"
 
 
@@ -79,8 +88,14 @@ def column_names(column_list: Column) -> Column:
     )
 
 
-def values_ok(values: Column) -> Column:
-    return values.rlike(VALUES_LIST)
+def tuple_list(values: Column) -> Column:
+    """The bracketed tuples at the start of the text after VALUES; empty if there are none."""
+    return F.regexp_extract(values, TUPLE_LIST, 0)
+
+
+def tail_ok(values: Column, listed: Column) -> Column:
+    """Whether only an update clause, a semicolon or comments follow the tuples."""
+    return values.substr(F.length(listed) + 1, F.length(values)).rlike(TAIL)
 
 
 def tuples(values: Column) -> Column:
@@ -104,7 +119,7 @@ def unescape(quoted_body: Column) -> Column:
 
 def field_value(raw: Column) -> dict[str, Column]:
     """``value`` (NULL for a bare NULL) and ``quoted`` of one raw field."""
-    t = F.trim(raw)
+    t = F.trim(raw, F.lit(" \t\r\n"))
     quoted = t.startswith("'")
     inner = t.substr(F.lit(2), F.length(t) - 2)
     value = F.when(quoted, unescape(inner)).when(F.upper(t) == "NULL", F.lit(None)).otherwise(t)

@@ -21,6 +21,11 @@ def is_blank(value: str | None) -> bool:
     return value is None or value.strip() == ""
 
 
+def lower_each(text: Column) -> Column:
+    """Lower case letter by letter: neither the end of a word nor a dotted capital I changes the result."""
+    return F.lower(F.translate(text, "Σİ", "σi"))
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since 1970-01-01 of a TIMESTAMP_NTZ read as UTC."""
     return F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)

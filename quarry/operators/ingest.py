@@ -80,13 +80,15 @@ def parse_inserts(lines: DataFrame, keys: list[str], text_col: str = "line") ->
         F.when(p["column_list"].isNotNull(), sv.column_names(p["column_list"])).alias("column_names"),
         p["values"].alias("_values"),
     )
-    bodies = sv.tuples(F.col("_values"))
+    parsed = parsed.withColumn("_list", sv.tuple_list(F.col("_values")))
+    bodies = sv.tuples(F.col("_list"))
     raw = F.transform(bodies, lambda b: F.struct(sv.body_ok(b).alias("ok"), sv.fields(b).alias("f")))
     parsed = parsed.withColumn("_raw", raw)
     all_bodies_ok = F.forall("_raw", lambda t: t.getField("ok"))
     problem = (
         F.when(~F.col("_ok"), "not_an_insert")
-        .when(~sv.values_ok(F.col("_values")), "unclosed_quote_or_bracket")
+        .when(F.col("_list") == "", "unclosed_quote_or_bracket")
+        .when(~sv.tail_ok(F.col("_values"), F.col("_list")), "unreadable_after_values")
         .when(~all_bodies_ok, "unclosed_quote_or_bracket")
     )
     typed = F.transform(

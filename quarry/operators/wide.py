@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.wide import CELL, CELL_COLUMNS, is_blank, render_entries
+from quarry.functions.wide import CELL, CELL_COLUMNS, is_blank, lower_each, render_entries
 
 
 def latest(cells: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def key_contains(cells: DataFrame, table: str, keyword: str | None) -> DataFrame
     """Rows whose lower-cased key contains the lower-cased keyword."""
     rows = table_cells(cells, table)
     if not is_blank(keyword):
-        rows = rows.where(F.lower("row_key").contains(F.lower(F.lit(keyword))))
+        rows = rows.where(lower_each(F.col("row_key")).contains(lower_each(F.lit(keyword))))
     return assemble_rows(rows)
 
 
@@ -95,7 +95,7 @@ def column_contains(cells: DataFrame, table: str, keyword: str | None) -> DataFr
     """Cells whose lower-cased qualifier contains the lower-cased keyword, folded into rows."""
     rows = table_cells(cells, table)
     if not is_blank(keyword):
-        rows = rows.where(F.lower("qualifier").contains(F.lower(F.lit(keyword))))
+        rows = rows.where(lower_each(F.col("qualifier")).contains(lower_each(F.lit(keyword))))
     return assemble_rows(rows)
 
 
@@ -205,7 +205,7 @@ def table_stats(cells: DataFrame) -> DataFrame:
     )
 
 
-DECIMAL_TEXT = r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 DATETIME_TEXT = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
@@ -215,7 +215,7 @@ def parse_double(col) -> F.Column:
 
 def parse_datetime(col) -> F.Column:
     g = [F.regexp_extract(col, DATETIME_TEXT, i).try_cast("int") for i in range(1, 7)]
-    return F.when(col.rlike(DATETIME_TEXT), F.try_make_timestamp_ntz(*g))
+    return F.when(col.rlike(DATETIME_TEXT) & (g[5] < 60), F.try_make_timestamp_ntz(*g))
 
 
 def pivot_rows(cells: DataFrame, table: str, family: str, qualifiers: list[str]) -> DataFrame:
