@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from quarry.workspace import shared_dir
 
 PASSAGE_CHARS = 140  # the least that is removed, about 25 words
-COPY_SHARE = 0.8  # two texts that have this much of each other are copies, not texts with a passage
+COPY_SHARE = 0.5  # two texts that share this much of the longer one are copies, not texts with a passage
 UNIT_CHARS = 40  # a line of this length is a chunk of its own
 SHORT_LINES = 4  # shorter lines in a chunk, on average
 
