@@ -79,7 +79,7 @@ def repeated_passages(docs: DataFrame, least_chars: int = PASSAGE_CHARS) -> Data
 
     The earliest occurrence, by doc_id and then by place, is not listed. A document that is a
     copy of an earlier one keeps what it shares with it: document-level deduplication decides on
-    such pairs. Two texts are copies if each has four fifths of the other, passages from third
+    such pairs. Two texts are copies if they share half of the longer one, passages from third
     documents left out.
     """
     spark = docs.sparkSession
