@@ -1,11 +1,12 @@
-"""Allow or block URLs by rules and, where no rule fits, by templates learned from them.
-
-The paths of each host form a tree of segments. Segments that are rare at their place in the
-host are variable and become ``*``; what remains are path templates. The URLs that rules
-decide are the labelled examples. A template whose share of blocked examples does not differ
-clearly from that of the branch it belongs to (the same template with its last fixed segment
-open) is merged with it. The share is smoothed towards that of the template on all hosts,
-so hosts without examples are judged as well; a template that is mostly blocked is rejected.
+"""Allow or block URLs by rules and, where no rule fits, by path templates learned from them.
+
+A path becomes a template by writing ``*`` for its variable segments: those that few URLs of
+any host have at that place. Templates form one tree for each host and one that all hosts
+share. The URLs that rules decide are its labelled examples. A page walks down the shared tree
+and then its host's, through all segments of its path. A branch whose share of blocked
+examples does not differ clearly from what the walk has found so far is merged with its parent;
+any other moves the estimate to its own share, smoothed by the estimate before. A page whose
+estimate ends above one half is blocked. Examples of one section say nothing about another.
 All steps are built-in DataFrame functions.
 """
 
@@ -16,9 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEPTH = 4  # segments that a template keeps
-FIXED_SHARE = 0.02  # of a host's URLs that a segment needs to count as fixed
-PRIOR_WEIGHT = 4.0  # examples that the shared estimate counts for
+FIXED_URLS = 5  # URLs, over all hosts, that a segment needs at its place to stand for itself
+PRIOR_WEIGHT = 4.0  # examples that the estimate of the parent counts for
 SURE = 1.96  # standard errors by which a branch must differ to stay on its own
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,60 +46,69 @@ def _first_fitting(rules: list[Rule], value: str) -> Column:
     return F.coalesce(*found, F.lit(None).cast("string"))
 
 
-def _templates(urls: DataFrame) -> DataFrame:
-    """``urls`` with ``template``: the path with variable segments as ``*``."""
-    cut = urls.withColumn("_parts", F.slice(F.split("path", "/"), 2, DEPTH))
-    hosts = urls.groupBy("host").agg(F.count(F.lit(1)).alias("_urls"))
-    places = cut.select("host", F.posexplode("_parts").alias("place", "part")).groupBy("host", "place", "part").count()
-    fixed = (
-        places.join(hosts, "host").where(F.col("count") >= F.greatest(F.lit(2), FIXED_SHARE * F.col("_urls")))
-        # At most DEPTH / FIXED_SHARE segments a host.
-        .groupBy("host").agg(F.collect_set(F.concat_ws("/", "place", "part")).alias("_fixed"))
-    )
-    known = F.coalesce("_fixed", F.array().cast("array<string>"))
-    template = F.array_join(
-        F.transform("_parts", lambda p, i: F.when(F.array_contains(known, F.concat_ws("/", i, p)), p).otherwise("*")), "/"
-    )
-    return cut.join(fixed, "host", "left").withColumn("template", template).drop("_parts", "_fixed")
-
-
-def _blocked_shares(urls: DataFrame) -> DataFrame:
-    """``host, template, blocked``: the smoothed share of blocked examples of every template."""
-    n, bad = F.count("ruled"), F.count(F.when(F.col("ruled") == "block", 1))
-    own = urls.groupBy("host", "template").agg(n.alias("n"), bad.alias("bad"))
-    # The last fixed segment opened: en/* and de/* both belong to */*.
-    own = own.withColumn("branch", F.regexp_replace("template", r"[^/*][^/]*((?:/\*)*)$", "*$1"))
-    branches = own.groupBy("host", "branch").agg(F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"))
-    shared = own.groupBy("template").agg(
-        ((F.sum("bad") + PRIOR_WEIGHT / 2) / (F.sum("n") + PRIOR_WEIGHT)).alias("usual")
-    )
-    rest_n, rest_bad = F.col("all_n") - F.col("n"), F.col("all_bad") - F.col("bad")
-    pooled = F.col("all_bad") / F.col("all_n")
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / rest_n))
-    differs = F.when(
-        (F.col("n") > 0) & (rest_n > 0), F.abs(F.col("bad") / F.col("n") - rest_bad / rest_n) > SURE * error
-    ).otherwise(F.col("n") > 0)
-    count, blocked = (F.when(differs, F.col(a)).otherwise(F.col(b)) for a, b in (("n", "all_n"), ("bad", "all_bad")))
-    # A branch that has no examples of its own says nothing about templates elsewhere.
-    count, blocked = (F.when(F.col("n") > 0, x).otherwise(0) for x in (count, blocked))
-    return own.join(branches, ["host", "branch"]).join(shared, "template").select(
-        "host", "template", ((blocked + PRIOR_WEIGHT * F.col("usual")) / (count + PRIOR_WEIGHT)).alias("blocked")
+def _address() -> Column:
+    return F.sha2(F.concat_ws("/", F.length("host"), "host", "path"), 256)
+
+
+def _branches(root: Column) -> Column:
+    """The tree nodes that the template ``parts`` passes below ``root``, from the top."""
+
+    def deeper(walk: Column, part: Column) -> Column:
+        node = F.xxhash64(walk["node"], part)
+        return F.struct(F.concat(walk["nodes"], F.array(node)).alias("nodes"), node.alias("node"))
+
+    start = F.struct(F.array().cast("array<bigint>").alias("nodes"), root.alias("node"))
+    return F.aggregate("parts", start, deeper, lambda walk: walk["nodes"])
+
+
+def _walks(urls: DataFrame) -> DataFrame:
+    """One row per distinct address and tree node on its way: ``address, ruled, n, step, node``."""
+    places = urls.groupBy("host", "path", "ruled").agg(F.count(F.lit(1)).alias("n")).select(
+        _address().alias("address"), F.xxhash64("host").alias("site"), "ruled", "n",
+        # What stands before the first slash is always empty.
+        F.posexplode(F.expr("slice(split(path, '/'), 2, length(path))")).alias("place", "part"),
     )
+    # Grouped by two columns but joined by one made of them, both sides are shuffled for the
+    # join itself, so that Spark can split a segment that most URLs have.
+    segment = F.concat_ws("/", "place", "part")
+    fixed = places.groupBy("place", "part").agg(F.sum("n").alias("urls")).where(F.col("urls") >= FIXED_URLS)
+    marked = places.withColumn("segment", segment).join(fixed.select(segment.alias("segment"), F.lit(True).alias("fixed")), "segment", "left")
+    part = F.struct("place", F.when(F.col("fixed"), F.col("part")).otherwise("*").alias("part"))
+    templates = marked.groupBy("address", "site", "ruled", "n").agg(F.sort_array(F.collect_list(part))["part"].alias("parts"))
+    nodes = F.concat(_branches(F.lit(0).cast("bigint")), _branches(F.col("site")))
+    return templates.select("address", "ruled", "n", F.posexplode(nodes).alias("step", "node"))
+
+
+def _blocked_addresses(urls: DataFrame) -> DataFrame:
+    """``address`` of every host and path without a rule that the templates block."""
+    walks = _walks(urls)
+    bad = F.when(F.col("ruled") == "block", F.col("n")).otherwise(0)
+    examples = walks.where("ruled is not null").groupBy("node").agg(F.sum("n").alias("n"), F.sum(bad).alias("bad"))
+    branch = F.xxhash64("node").alias("branch")  # again a key of its own for the join
+    passed = walks.where("ruled is null").select("address", "step", branch).join(examples.select(branch, "n", "bad"), "branch")
+
+    def move(estimate: Column, branch: Column) -> Column:
+        error = F.sqrt(estimate * (1 - estimate) / branch["n"])
+        own = (branch["bad"] + PRIOR_WEIGHT * estimate) / (branch["n"] + PRIOR_WEIGHT)
+        return F.when(F.abs(branch["bad"] / branch["n"] - estimate) > SURE * error, own).otherwise(estimate)
+
+    way = F.sort_array(F.collect_list(F.struct("step", "n", "bad")))
+    return passed.groupBy("address").agg(F.aggregate(way, F.lit(0.5), move).alias("blocked")).where("blocked > 0.5")
 
 
 def judge(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """``page_id, host, path, rule, verdict`` of every page's ``url``.
 
-    The longest fitting rule decides; ``rule`` is its prefix. Otherwise the page's template
-    is blocked if more than half of its examples are, by the smoothed share. Rows given
-    twice are judged twice.
+    The longest fitting rule decides; ``rule`` is its prefix. Otherwise the page's path template
+    does; without any examples in its section a page is allowed. Null URLs and those
+    without ``://`` have an empty host and path and are allowed. Rows given twice are judged
+    twice; other columns are ignored.
     """
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path")).select(
         "*", _first_fitting(rules, "prefix").alias("rule"), _first_fitting(rules, "verdict").alias("ruled")
     )
-    marked = _templates(urls)
-    learned = F.when(F.col("blocked") > 0.5, "block").otherwise("allow")
-    return marked.join(_blocked_shares(marked), ["host", "template"], "left").select(
-        "page_id", "host", "path", "rule", F.coalesce("ruled", learned).alias("verdict")
+    blocked = _blocked_addresses(urls).select(F.unhex("address").alias("address"), F.lit("block").alias("learned"))
+    return urls.withColumn("address", F.unhex(_address())).join(blocked, "address", "left").select(
+        "page_id", "host", "path", "rule", F.coalesce("ruled", "learned", F.lit("allow")).alias("verdict")
     )

@@ -6,6 +6,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import archive, fingerprints, licenses, linededup, mixing, phraseindex, setjoin, tokencount, toxicity, urlfilter
 
@@ -174,6 +175,22 @@ def test_url_rules_and_templates(spark):
     assert got[36][3] == "block"  # learned from the same template on another host
 
 
+def test_url_templates_keep_deep_and_rare_sections(spark):
+    # Made-up hosts: a deep section that rules block on five of them, and a host with 80 equal sections.
+    deep = [f"http://h{i}.bad.net/a/b/c/d/bad/{i}{k}" for i in range(5) for k in range(4)]
+    good = [f"http://h{i}.good.net/a/b/c/d/fine/{i}{k}" for i in range(5) for k in range(4)]
+    sections = [f"http://wide.com/s{i}/{k}" for i in range(80) for k in range(3)]
+    known = [f"http://h{i}.bad.net/s7/{k}x" for i in range(5) for k in range(4)]
+    asked = ["http://new.com/a/b/c/d/bad/1", "http://new.com/a/b/c/d/fine/1", "http://new.com/s7/long/way/down", "http://new.com/" + "x/" * 3000]
+    rules = [urlfilter.Rule("block", "bad.net/"), urlfilter.Rule("allow", "good.net/")]
+    urls = deep + good + sections + known + asked
+    df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("address", F.lit(1))
+    got = {urls[i]: r[-1] for i, r in _by_id(urlfilter.judge(df, rules)).items()}
+    assert [got[u] for u in asked] == ["block", "allow", "block", "allow"]
+    assert {u for u in sections if got[u] == "block"} == {u for u in sections if "/s7/" in u}
+    assert urlfilter.judge(df.limit(0), rules).count() == 0
+
+
 def test_fingerprints(spark, docs):
     got = _by_id(fingerprints.edit_trial(docs))
     ordered = sorted(((i, t or "") for i, t in TEXTS), reverse=True)
