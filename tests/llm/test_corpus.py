@@ -221,3 +221,24 @@ def test_licenses():
     model = licenses.fit([f"Plain paragraph {i} about work and text under review" for i in range(300)])
     texts = ["Intro\nReleased under the MIT License.", "Licensed under CC BY-NC 4.0.", "a licensed driver under the bridge", "", None]
     assert list(model.find(pa.array(texts))) == [[("MIT", 1)], [("CC-BY-NC-4.0", 0)], [], [], []]
+
+
+def test_licenses_of_wrapped_notices_and_variants():
+    import pyarrow as pa
+
+    # Notices as they stand in file headers, wrapped at made-up widths.
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version."""
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:"
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file..."
+    known = [
+        (gpl.format("", 3), "GPL-3.0"), (gpl.format("", 2), "GPL-2.0"), (gpl.format("Lesser ", 3), "LGPL-3.0"),
+        (gpl.format("Lesser ", "2.1"), "LGPL-2.1"), (gpl.format("Affero ", 3), "AGPL-3.0"), (bsd, "BSD-3-Clause"), (mpl, "MPL-2.0"),
+        ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under the GNU Lesser General Public License version 3", "LGPL-3.0"),
+    ]
+    model = licenses.fit([f"Plain paragraph {i} about work and text under review" for i in range(300)])
+    got = list(model.find(pa.array([f"#!/bin/sh\n#\n{t}\n\nprint 1" for t, _ in known])))
+    assert got == [[(family, 2)] for _, family in known]
+    assert list(model.find(pa.array(["Licensed under CC BY-NC-ND 4.0", "\n\n"]))) == [[], []]
