@@ -102,10 +102,13 @@ def column_contains(cells: DataFrame, table: str, keyword: str | None) -> DataFr
 def get_rows(cells: DataFrame, requests: DataFrame) -> DataFrame:
     """Whole-row or whole-family lookups: ``request_id, columns`` (empty map if nothing).
 
-    ``requests`` has ``request_id, table_name, row_key, family`` (NULL family = all).
+    ``requests`` has ``request_id, table_name, row_key, family`` (NULL family = all). Cells are
+    reduced to the newest version of the requested rows before they meet the requests.
     """
     req = requests.select("request_id", "table_name", "row_key", F.col("family").alias("want_family"))
-    matched = cells.join(req, ["table_name", "row_key"]).where(
+    row = ["table_name", "row_key"]
+    wanted = latest(cells.join(req.select(*row).distinct(), row, "left_semi"))
+    matched = wanted.join(req, row).where(
         F.col("want_family").isNull() | (F.col("family") == F.col("want_family"))
     )
     folded = fold_rows(row_entries(matched, ("request_id",)), ("request_id",))
@@ -131,17 +134,19 @@ def versions(cells: DataFrame, requests: DataFrame, catalog: DataFrame) -> DataF
     """Up to min(n, max_versions) newest versions of requested cells, newest first.
 
     ``requests`` has ``request_id, table_name, row_key, family, qualifier, n_versions``;
-    ``catalog`` has ``table_name, max_versions``.
+    ``catalog`` has ``table_name, max_versions``. Each requested cell is ranked once, however many
+    requests name it.
     """
     req = requests.join(F.broadcast(catalog.select("table_name", "max_versions")), "table_name").select(
         "request_id", *CELL,
         F.least(F.coalesce("n_versions", F.lit(1)), F.col("max_versions")).alias("cap"),
     )
-    hits = cells.join(req, CELL)
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy(F.desc("version")))
+    wanted = cells.join(req.select(*CELL).distinct(), CELL, "left_semi")
+    rank = F.row_number().over(Window.partitionBy(*CELL).orderBy(F.desc("version")))
+    newest = wanted.withColumn("version_rank", rank).where(F.col("version_rank") <= most_versions(catalog))
     return (
-        hits.select("request_id", "version", "value", "cap", rank.alias("version_rank"))
-        .where((F.col("version_rank") <= most_versions(catalog)) & (F.col("version_rank") <= F.col("cap")))
+        newest.join(req, CELL)
+        .where(F.col("version_rank") <= F.col("cap"))
         .select("request_id", "version_rank", "version", "value")
     )
 
