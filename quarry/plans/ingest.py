@@ -108,13 +108,24 @@ AGENT_STATUS_SCHEMA = StructType.fromJson({
     ],
 })
 AGENT_STATUS_KEY = ["source_file", "byte_offset", "tuple_no"]
+SET_ASIDE_KEY = ["source_file", "byte_offset"]
 
 
 def ingest_agent_status(spark: SparkSession, rows: DataFrame, database: str, table: str = "agent_status") -> None:
     """Append rows not stored yet (by source_file, byte_offset, tuple_no) to a managed table."""
     managed.create_table(spark, database, table, AGENT_STATUS_SCHEMA)
-    stored = spark.table(managed.qualified(database, table)).select(*AGENT_STATUS_KEY)
-    new = rows.join(stored, AGENT_STATUS_KEY, "left_anti")
+    _append_new(spark, rows, database, table, AGENT_STATUS_KEY)
+
+
+def ingest_set_aside(spark: SparkSession, aside: DataFrame, database: str, table: str = "agent_status_set_aside") -> None:
+    """Append unreadable statements not stored yet, with the reason, to a managed table."""
+    managed.create_table(spark, database, table, aside.schema)
+    _append_new(spark, aside, database, table, SET_ASIDE_KEY)
+
+
+def _append_new(spark: SparkSession, rows: DataFrame, database: str, table: str, key: list[str]) -> None:
+    stored = spark.table(managed.qualified(database, table)).select(*key)
+    new = rows.join(stored, key, "left_anti")
     # Cut the lineage to the table before writing into it.
     managed.append(spark, new.checkpoint(eager=True), database, table)
 

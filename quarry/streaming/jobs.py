@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import zlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.logs import header_fields
 from quarry.operators import changelog, ingest, text
-from quarry.plans.ingest import ingest_agent_status
+from quarry.plans.ingest import ingest_agent_status, ingest_set_aside
 from quarry.sources.widestore import WideStore
 
 SERVER_LOG_SCHEMA = (
@@ -63,7 +64,9 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str], values: l
     """Newest value of every key over all update batches."""
     try:
         updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(f"{out_dir}/updates")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     if not keys:
         top = updates.orderBy(F.desc("batch_id")).limit(1)
@@ -199,13 +202,15 @@ def run_agent_status_ingest(lines: DataFrame, database: str, checkpoint: str, ta
 
     A batch holds whole files, so continued statements join within it; rows already
     stored (same source_file, byte_offset, tuple_no) are not written again, which also
-    makes a replayed batch harmless.
+    makes a replayed batch harmless. Statements that cannot be read are kept the same way, with
+    the reason, in ``<table>_set_aside``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         entries, _ = ingest.log_entries(batch)
-        rows, _aside = ingest.agent_status_rows(entries)
+        rows, aside = ingest.agent_status_rows(entries)
         ingest_agent_status(batch.sparkSession, rows, database, table)
+        ingest_set_aside(batch.sparkSession, aside, database, f"{table}_set_aside")
 
     _run(lines, "append", checkpoint, write)
 
