@@ -312,14 +312,15 @@ def statement_counts(entries: DataFrame) -> DataFrame:
 
 
 AGENT_STATUS_TABLE = "his_agent_status"
+AGENT_ALARM_TABLE = "his_agent_alarm"
 AGENT_STATUS_COLUMNS = [
     "source_file", "byte_offset", "tuple_no", "event_time", "agentname", "sys_cpu", "sys_mem",
     "sys_disk", "net_name", "net_input", "net_output", "ctime",
 ]
 
 
-def agent_status_statements(entries: DataFrame) -> DataFrame:
-    """Query entries inserting into the agent-status table, parsed, with ``reason``.
+def agent_statements(entries: DataFrame, *tables: str) -> DataFrame:
+    """Query entries inserting into one of ``tables``, parsed, with ``reason``.
 
     ``reason`` is NULL for a statement whose every tuple matches its column list; a
     statement that cannot be parsed, has no column list, repeats a column or has a
@@ -329,7 +330,7 @@ def agent_status_statements(entries: DataFrame) -> DataFrame:
     aimed = entries.where(
         (F.col("command") == "Query")
         & F.col("argument").rlike(
-            r"(?s)^\s*(?i:INSERT\s+INTO)\s+(`?)" + AGENT_STATUS_TABLE + r"\1(?![\w$])"
+            r"(?s)^\s*(?i:INSERT\s+INTO)\s+(`?)(?:" + "|".join(tables) + r")\1(?![\w$])"
         )
     )
     parsed = parse_inserts(aimed, keys, "argument")
@@ -349,7 +350,7 @@ def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     Statements are checked whole before their tuples are exploded, so rows and
     set-aside statements come from one pass over the entries each, without joins.
     """
-    statements = agent_status_statements(entries)
+    statements = agent_statements(entries, AGENT_STATUS_TABLE)
     good = statements.where(F.col("reason").isNull()).select(
         "source_file", "byte_offset", "event_time", "column_names",
         F.posexplode("tuples").alias("tuple_no", "t"),
@@ -367,6 +368,24 @@ def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, set_aside
 
 
+def agent_reports_and_alarms(entries: DataFrame) -> DataFrame:
+    """Status reports and alarms of agents in one table, from one pass over the entries.
+
+    ``is_alarm, source_file, byte_offset, tuple_no, event_time, agentname``, then ``level, msg`` of
+    alarms and ``sys_cpu, sys_mem, sys_disk`` of reports; the other kind has NULL there.
+    """
+    tuples = agent_statements(entries, AGENT_STATUS_TABLE, AGENT_ALARM_TABLE).where("reason is null").select(
+        "source_file", "byte_offset", "event_time", "table_name", "column_names", F.posexplode("tuples").alias("tuple_no", "t")
+    ).withColumn("values", _named(F.col("column_names"), F.col("t")))
+    is_alarm = F.col("table_name") == AGENT_ALARM_TABLE
+    return tuples.select(
+        is_alarm.alias("is_alarm"), "source_file", "byte_offset", F.col("tuple_no").cast("int").alias("tuple_no"), "event_time",
+        _get(F.col("values"), "agentname").alias("agentname"),
+        *[F.when(is_alarm, _get(F.col("values"), c)).alias(c) for c in ("level", "msg")],
+        *[F.when(~is_alarm, parse_double(_get(F.col("values"), c))).alias(c) for c in ("sys_cpu", "sys_mem", "sys_disk")],
+    )
+
+
 def latest_agent_status(rows: DataFrame) -> DataFrame:
     """Per agent, the row with the greatest ctime (ties: event_time, then position)."""
     order = F.struct("ctime", "event_time", "source_file", "byte_offset", "tuple_no")
@@ -426,7 +445,7 @@ def agent_status_puts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``source_file, byte_offset, tuple_no``.
     """
     place = ["source_file", "byte_offset", "tuple_no"]
-    reports = agent_status_statements(entries).where("reason is null").select(
+    reports = agent_statements(entries, AGENT_STATUS_TABLE).where("reason is null").select(
         "source_file", "byte_offset", "event_time", "column_names", F.posexplode("tuples").alias("tuple_no", "t")
     ).withColumn("values", _named(F.col("column_names"), F.col("t")))
     puts = F.array(*[

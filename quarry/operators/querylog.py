@@ -1,4 +1,4 @@
-"""Sessions and reporting gaps found in the entries of a database query log."""
+"""Sessions, reporting gaps, alarms and disk trends found in the entries of a database query log."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from quarry.operators.sequences import hour_number, running_extreme
 
 FIRST_WORD = r"^[ \t\r\n]*([^ \t\r\n]*)"
 MICROS = 1_000_000
+DAY_MICROS = 86_400 * MICROS
+SLOWEST_GROWTH = 0.001  # percent a day; a disk that fills more slowly has no forecast
 
 
 def sessions(entries: DataFrame) -> DataFrame:
@@ -65,3 +67,51 @@ def outages(reports: DataFrame, log_end: DataFrame, gap_seconds: int = 6 * 3600)
     return gaps.unionByName(last).withColumn("micros", silent).where(F.col("micros") > gap_seconds * MICROS).select(
         "agentname", "last_seen", "back_at", F.floor(F.col("micros") / MICROS).cast("bigint").alias("silent_seconds")
     )
+
+
+def alarm_context(rows: DataFrame) -> DataFrame:
+    """Every alarm with its agent's last status report at or before it.
+
+    ``rows`` are those of :func:`quarry.operators.ingest.agent_reports_and_alarms`. Of reports at the
+    same time, the last by place in the log counts. An alarm without such a report, or without an
+    agent, keeps NULL in ``status_time, sys_cpu, sys_mem, sys_disk``.
+    """
+    place, load = ["source_file", "byte_offset", "tuple_no"], ["sys_cpu", "sys_mem", "sys_disk"]
+    # Rows of unknown agents have no neighbours to look for, and would all share one key.
+    rows = rows.where("is_alarm or agentname is not null").checkpoint()
+    report = F.when(~F.col("is_alarm"), F.struct("event_time", *place, *load))
+    known = running_extreme(
+        rows.where("agentname is not null"), ["agentname"], ["event_time", "is_alarm"],
+        hour_number(F.col("event_time")), report, "report",
+    )
+    unknown = rows.where("agentname is null").withColumn("report", F.lit(None).cast(known.schema["report"].dataType))
+    return known.where("is_alarm").unionByName(unknown).select(
+        *place, F.col("event_time").alias("alarm_time"), "agentname", "level", "msg",
+        F.col("report.event_time").alias("status_time"), *[F.col(f"report.{c}").alias(c) for c in load],
+    )
+
+
+def disk_forecast(reports: DataFrame) -> DataFrame:
+    """When each agent's disk is full if its use keeps growing along its least-squares line.
+
+    ``reports`` has ``agentname, event_time, sys_disk`` (percent in use); rows without an agent or a
+    value are left out, and so are agents seen at one time only. ``days_left`` is 0 for a disk that is
+    full already, and NULL for one that does not fill up.
+    """
+    known = reports.where("agentname is not null and sys_disk is not null").select("agentname", "event_time", "sys_disk").checkpoint()
+    last = known.groupBy("agentname").agg(F.max("event_time").alias("last_report"))
+    # Days are counted from the agent's last report: small numbers keep the sums exact, and the
+    # line's value there is its intercept.
+    days = F.timestamp_diff("MICROSECOND", F.col("last_report"), F.col("event_time")) / DAY_MICROS
+    lines = known.join(last, "agentname").withColumn("day", days).groupBy("agentname").agg(
+        F.count(F.lit(1)).alias("reports"), F.max("last_report").alias("last_report"), F.min("day").alias("first_day"),
+        F.round(F.regr_slope("sys_disk", "day"), 6).alias("percent_per_day"),
+        F.round(F.regr_intercept("sys_disk", "day"), 6).alias("disk_now"),
+    )
+    left = (
+        F.when(F.col("disk_now") >= 100, 0.0)
+        .when(F.col("percent_per_day") >= SLOWEST_GROWTH, (100 - F.col("disk_now")) / F.col("percent_per_day"))
+    )
+    return lines.where("first_day < 0").select(
+        "agentname", "reports", "last_report", "percent_per_day", "disk_now", left.alias("days_left")
+    )

@@ -143,3 +143,35 @@ def approx_top_words(
     return top.select(F.explode("top").alias("e")).select(
         F.col("e.item").alias("word"), F.col("e.count").cast("bigint").alias("n_est")
     )
+
+
+# Line ids of one stored posting list lie in a range of this size, so that no list of a frequent
+# word grows with the log.
+POSTING_BLOCK = 1 << 20
+
+
+def word_postings(log: DataFrame) -> DataFrame:
+    """Where each word stands: ``word, host, path, block, line_ids, occurrences``.
+
+    ``log`` has ``host, path, line_id, line``. A word's lines in one file come as one ascending list
+    per block of line ids. The empty token is no word. Rows are sorted by word within each partition,
+    so that a lookup in the stored postings skips all row groups of other words.
+    """
+    placed = log.select("host", "path", "line_id", F.explode(tokens("line")).alias("word")).where("word <> ''")
+    block = F.floor(F.col("line_id") / POSTING_BLOCK).alias("block")
+    return placed.groupBy("word", "host", "path", block).agg(
+        F.array_sort(F.collect_set("line_id")).alias("line_ids"), F.count(F.lit(1)).alias("occurrences")
+    ).sortWithinPartitions("word")
+
+
+def word_files(postings: DataFrame) -> DataFrame:
+    """``word, host, path, line_ids, occurrences``: the postings of each word and file as one list."""
+    parts = F.array_sort(F.collect_list(F.struct("block", "line_ids")))
+    return postings.groupBy("word", "host", "path").agg(parts.alias("parts"), F.sum("occurrences").alias("occurrences")).select(
+        "word", "host", "path", F.flatten("parts.line_ids").alias("line_ids"), "occurrences"
+    )
+
+
+def lines_with_word(postings: DataFrame, word: str) -> DataFrame:
+    """``host, path, line_id`` of every line that has ``word`` as a token."""
+    return postings.where(F.col("word") == word).select("host", "path", F.explode("line_ids").alias("line_id"))

@@ -164,6 +164,16 @@ REPLAY_ROW_KEY = "66804_00000"
 REPLAY_FAMILY = "f"
 
 
+def agent_alarm_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The load under which each alarm was raised: its agent's last status report before it."""
+    return querylog.alarm_context(ingest.agent_reports_and_alarms(ingest.log_entries(_log(spark, source_dir))[0]))
+
+
+def agent_disk_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each monitored agent's disk will be full if its use keeps growing as logged."""
+    return querylog.disk_forecast(agent_status(spark, source_dir)[0])
+
+
 def line_versions(log: DataFrame) -> DataFrame:
     """``version``: a number growing with (source_file bytes, byte_offset).
 

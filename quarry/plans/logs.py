@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import logs, text
+from quarry.operators import logs, managed, text
 from quarry.sources.tables import read_table, spread
 from quarry.sources.textfiles import numbered_lines
+from quarry.workspace import new_workspace
 
 
 def _log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,6 +53,22 @@ def word_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
     return word_frequency_report(spark, source_dir).ranked
 
 
+def index_log_words(spark: SparkSession, source_dir: str) -> str:
+    """Store the word index of the service log; returns the name of its table."""
+    ws = new_workspace(spark, "wordindex")
+    postings = text.word_postings(_log_for_parsing(spark, source_dir).select("host", "path", "line_id", "line"))
+    managed.save_table(postings, ws.database, "postings")
+    return ws.table("postings")
+
+
+def log_word_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Index every word of the service log and list its lines in each file.
+
+    Single words are looked up in the stored index with :func:`quarry.operators.text.lines_with_word`.
+    """
+    return text.word_files(spark.table(index_log_words(spark, source_dir)))
+
+
 def tokenize_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return text.tokenize(_log_for_parsing(spark, source_dir).select("line_id", "line"))
 
@@ -238,3 +255,9 @@ LOG_ERROR_BURSTS_SQL = _HEADERS + """
 m AS (SELECT host, median(errors)::DOUBLE AS median_errors FROM c GROUP BY host)
 SELECT host, window_start, errors, median_errors FROM c JOIN m USING (host) WHERE errors > 2 * median_errors
 """
+
+LOG_WORD_INDEX_SQL = """
+WITH w AS (SELECT host, path, line_id, unnest(string_split(line, ' ')) AS word FROM server_log)
+SELECT word, host, path, list_sort(list(DISTINCT line_id)) AS line_ids, count(*)::BIGINT AS occurrences
+FROM w WHERE word <> '' GROUP BY ALL
+"""

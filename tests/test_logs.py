@@ -1,5 +1,6 @@
 import pytest
 
+from quarry.operators import text
 from quarry.plans import logs
 
 CASES = [
@@ -14,6 +15,7 @@ CASES = [
     ("log_parse_header", logs.log_parse_header, logs.LOG_PARSE_HEADER_SQL),
     ("late_log_lines", logs.late_log_lines, logs.LATE_LOG_LINES_SQL),
     ("log_level_counts", logs.log_level_counts, logs.LOG_LEVEL_COUNTS_SQL),
+    ("log_word_index", logs.log_word_index, logs.LOG_WORD_INDEX_SQL),
 ]
 
 
@@ -54,3 +56,14 @@ def test_triage_lines_match_counts(spark, sf001):
     lines = logs.log_triage_lines(spark, sf001).collect()
     assert len(lines) == counts.mysql_error_lines
     assert all("ERROR" in r.line and "MySQL" in r.line for r in lines)
+
+
+def test_words_are_found_from_the_stored_index(spark, sf001, monkeypatch):
+    monkeypatch.setattr(text, "POSTING_BLOCK", 7)
+    index = spark.table(logs.index_log_words(spark, sf001))
+    lines = spark.read.parquet(f"{sf001}/server_log.parquet").select("line_id", "line").collect()
+    for word in ("INFO", "info", "no such word"):
+        want = sorted(r.line_id for r in lines if word in r.line.split(" "))
+        assert sorted(r.line_id for r in text.lines_with_word(index, word).collect()) == want
+    lists = text.word_files(index).where("word = 'INFO'").collect()
+    assert any(len(r.line_ids) > 7 for r in lists) and all(r.line_ids == sorted(set(r.line_ids)) for r in lists)

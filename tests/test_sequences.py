@@ -96,6 +96,52 @@ def test_outages_match_sorted_report_times(spark, request, folder):
     assert want and sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def test_alarms_carry_the_last_report_before_them(spark):
+    t = dt.datetime(2026, 5, 4)
+    rows = [  # made-up reports and alarms: is_alarm, place, hours, agent, cpu
+        (False, 0, 0, "a", 1.0), (True, 1, 0, "a", None), (False, 2, 0, "a", None), (True, 3, 50, "a", None),
+        (False, 4, 51, "a", 5.0), (True, 5, 50, "A", None), (False, 6, 1, None, 9.0), (True, 7, 2, None, None), (True, 7, 2, None, None),
+    ]
+    df = spark.createDataFrame(
+        [(k, "f", i, 0, t + dt.timedelta(hours=h), a, None, None, c, c, c) for k, i, h, a, c in rows],
+        "is_alarm boolean, source_file string, byte_offset bigint, tuple_no int, event_time timestamp_ntz, agentname string,"
+        " level string, msg string, sys_cpu double, sys_mem double, sys_disk double",
+    )
+    got = sorted((r.byte_offset, r.status_time, r.sys_cpu) for r in querylog.alarm_context(df).collect())
+    # The later of two reports at one time counts, although its values are NULL.
+    assert got == [(1, t, None), (3, t, None), (5, None, None), (7, None, None), (7, None, None)]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_alarm_context_matches_a_scan_of_all_reports(spark, request, folder):
+    source = request.getfixturevalue(folder)
+    reports = {}
+    for r in ingest_jobs.agent_status(spark, source)[0].collect():
+        reports.setdefault(r.agentname, []).append((r.event_time, r.source_file, r.byte_offset, r.tuple_no, r.sys_cpu, r.sys_disk))
+    alarms = ingest_jobs.agent_alarm_context(spark, source).collect()
+    assert alarms and len({(r.source_file, r.byte_offset, r.tuple_no) for r in alarms}) == len(alarms)
+    for r in alarms:
+        before = [x for x in reports.get(r.agentname, []) if r.agentname is not None and x[0] <= r.alarm_time]
+        last = max(before, key=lambda x: x[:4]) if before else (None,) * 6
+        assert (r.status_time, r.sys_cpu, r.sys_disk) == (last[0], *last[4:])
+
+
+def test_disk_forecast_of_known_lines(spark):
+    t = dt.datetime(2026, 5, 4)
+    rows = [("grows", h, 50 + h / 12) for h in (0, 0, 6, 24, 48)] + [("flat", 0, 40.0), ("flat", 9, 40.0), ("full", 0, 99.0), ("full", 24, 101.0)]
+    rows += [("falls", 0, 9.0), ("falls", 24, 8.0), ("once", 3, 1.0), ("once", 3, 2.0), (None, 0, 1.0), (None, 1, 2.0), ("flat", 10, None)]
+    for shift in (0, 1_000_000):
+        df = spark.createDataFrame(
+            [(a, t + dt.timedelta(hours=h + shift), v) for a, h, v in rows], "agentname string, event_time timestamp_ntz, sys_disk double"
+        )
+        got = {r.agentname: tuple(r)[1:] for r in querylog.disk_forecast(df).collect()}
+        at = t + dt.timedelta(hours=shift)
+        assert got == {
+            "grows": (5, at + dt.timedelta(hours=48), 2.0, 54.0, 23.0), "flat": (2, at + dt.timedelta(hours=9), 0.0, 40.0, None),
+            "full": (2, at + dt.timedelta(hours=24), 2.0, 101.0, 0.0), "falls": (2, at + dt.timedelta(hours=24), -1.0, 8.0, None),
+        }
+
+
 TEXT = "first\r\n\n  two words \rlone\n\r\n日本 é\n" + "long " * 300 + "\n\ttab\r\r\nno end"
 
 
