@@ -43,10 +43,11 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Token count of every document, and whether it overflows a 4096-token context."""
+    """Token count of every document, whether it overflows a 4096-token context, and how many of
+    its characters fit one."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    counts = tokencount.count_tokens(read_table(spark, source_dir, "documents"), model)
-    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    counts = tokencount.count_tokens(read_table(spark, source_dir, "documents"), model, CONTEXT_TOKENS)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"), "fitting_chars")
 
 
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,29 +1,33 @@
-"""Exact token counts at every prefix of a text, for a sentencepiece model.
-
-A sentencepiece unit is a run of spaces with the word after it. No piece of the supported
-models has a space after another character, so merges never cross into the next unit and
-the count of a prefix is the count of the prefix one unit shorter plus that of the last
-unit. These running totals are the prefix table: it answers how many tokens any prefix
-has and how much of a text fits a token budget while at most one unit is ever encoded
-again. Distinct units are encoded once per worker by the library itself.
+"""Exact token counts at every prefix of a text, for a sentencepiece BPE model.
+
+The counts come from a dynamic program over the prefixes. The tokens of a prefix are those of a
+shorter prefix and one last token, and BPE never gives two neighbours that it would not give if
+they stood alone. So the last token is the only piece of the vocabulary that ends there and may
+follow the last token of the prefix before it; whether it may is asked of the model once per pair.
+
+A unit is a run of spaces with the word after it. No piece of the supported models has a space
+after another character, so units are counted by themselves, once per worker for frequent ones,
+and added up. The table of counts then answers how many tokens any prefix has and how much of a
+text fits a token budget, without encoding anything again.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SPACE = "▁"  # how sentencepiece writes a space
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}]*")
-_MOST_KEPT = 400_000  # distinct units remembered by a worker
+_MOST_KEPT = 400_000  # distinct units, and pairs of tokens, remembered by a worker
 _LONGEST_KEPT = 64
+_ALONE = "\n"  # no piece holds it, so what follows it is encoded by itself
 
 
 class PrefixCounter:
@@ -32,60 +36,85 @@ class PrefixCounter:
     def __init__(self, path: str):
         import sentencepiece
 
-        self._model = sentencepiece.SentencePieceProcessor(model_file=path)
-        if any(_SPACE in self._model.id_to_piece(i).lstrip(_SPACE) for i in range(self._model.get_piece_size())):
-            raise ValueError("the model has pieces that reach over a space")
-        self._known: dict[str, int] = {_SPACE: 1}
-
-    def _encode(self, units: list[str]) -> list[int]:
-        # The model itself puts a space before each text it is given.
-        return [1 if u == _SPACE else len(ids) for u, ids in zip(units, self._model.encode([u[1:] for u in units], num_threads=1), strict=True)]
-
-    def units(self, text: str) -> list[str]:
-        return _UNIT.findall(_SPACE + text.replace(" ", _SPACE)) if text else []
-
-    def counts(self, units: list[str]) -> list[int]:
-        """Tokens of each unit."""
-        known = self._known
-        try:
-            return [known[u] for u in units]
-        except KeyError:
-            pass
-        new = [u for u in set(units) if u not in known]
-        fresh = dict(zip(new, self._encode(new), strict=True))
-        if len(known) + len(fresh) > _MOST_KEPT:
-            known.clear()
-            known[_SPACE] = 1
-        out = [known.get(u) or fresh.get(u) or self._encode([u])[0] for u in units]
-        known.update((u, n) for u, n in fresh.items() if len(u) <= _LONGEST_KEPT)
-        return out
-
-    def table(self, text: str) -> tuple[list[int], list[int]]:
-        """Code points and tokens of the prefixes that end with a unit."""
-        units = self.units(text)
-        ends = list(accumulate(map(len, units)))
-        return [e - 1 for e in ends], list(accumulate(self.counts(units)))
-
-    def tokens_at(self, text: str, table: tuple[list[int], list[int]], n_chars: int) -> int:
-        """Tokens of the first ``n_chars`` code points."""
-        ends, totals = table
-        n_chars = min(n_chars, len(text))
-        if n_chars <= 0:
-            return 0
-        k = bisect_right(ends, n_chars)
-        before, tokens = (ends[k - 1], totals[k - 1]) if k else (0, 0)
-        if before == n_chars and k:
-            return tokens
-        lead = "" if k else _SPACE
-        return tokens + self.counts([lead + text[before:n_chars].replace(" ", _SPACE)])[0]
-
-    def longest_prefix(self, text: str, table: tuple[list[int], list[int]], budget: int) -> int:
-        """Code points of the longest prefix that has at most ``budget`` tokens."""
-        ends, totals = table
-        k = bisect_right(totals, budget)
-        low = ends[k - 1] if k else 0
-        high = ends[k] if k < len(ends) else low
-        return next((n for n in range(high, low, -1) if self.tokens_at(text, table, n) <= budget), low)
+        self._model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        ids = range(model.get_piece_size())
+        self._pieces = {model.id_to_piece(i) for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        if any(_SPACE in p.lstrip(_SPACE) or _ALONE in p for p in self._pieces):
+            raise ValueError("the model has pieces that reach over a space or a line break")
+        # Every beginning of a piece, and whether it is one itself.
+        self._heads = {p[:n]: p[:n] in self._pieces for p in self._pieces for n in range(1, len(p) + 1)}
+        self._lead = len(model.encode(_ALONE))
+        self._follows: dict[tuple[str, str], bool] = {}
+        self._units: dict[str, bytes] = {}
+
+    def _spelled(self, token: str) -> list[str]:
+        """A piece as itself; a character that no piece holds as its bytes."""
+        return [token] if token in self._pieces else [f"<0x{b:02X}>" for b in token.encode()]
+
+    def _may_follow(self, before: str, piece: str) -> bool:
+        """Whether the model cuts the two, put together, exactly between them."""
+        found = self._model.encode(_ALONE + before + piece, out_type=str)[self._lead :]
+        if len(self._follows) >= _MOST_KEPT:
+            self._follows.clear()
+        known = self._follows[before, piece] = found == (self._spelled(before) if before else []) + self._spelled(piece)
+        return known
+
+    def _count_unit(self, unit: str) -> bytes:
+        """Tokens of each prefix of a unit, from one character on, as 32-bit numbers."""
+        heads, follows = self._heads, self._follows
+        counts, last = array("i", [0]), [""]
+        open_starts: list[int] = []  # where a piece may have begun that is not at its end yet
+        for end, character in enumerate(unit, 1):
+            still_open, size = [], 0
+            for start in open_starts:
+                piece = unit[start:end]
+                whole = heads.get(piece)
+                if whole is None:
+                    continue
+                still_open.append(start)
+                if whole and not size:
+                    pair = (last[start], piece)
+                    if follows[pair] if pair in follows else self._may_follow(*pair):
+                        size, begin, token = 1, start, piece
+            if character in heads:
+                still_open.append(end - 1)
+            if not size:  # then the character is a token by itself
+                size, begin, token = len(self._spelled(character)), end - 1, character
+            open_starts = still_open
+            counts.append(counts[begin] + size)
+            last.append(token)
+        return counts[1:].tobytes()
+
+    def _unit(self, unit: str) -> bytes:
+        counts = self._units.get(unit)
+        if counts is None:
+            counts = self._count_unit(unit)
+            if len(unit) <= _LONGEST_KEPT:
+                if len(self._units) >= _MOST_KEPT:
+                    self._units.clear()
+                self._units[unit] = counts
+        return counts
+
+    def table(self, text: str) -> np.ndarray:
+        """Tokens of the first 0, 1, 2, ... code points of ``text``, up to all of them."""
+        # The model puts a space before each text; alone, it is no token.
+        found = [self._unit(u) for u in _UNIT.findall(_SPACE + text.replace(" ", _SPACE))]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        counts = np.frombuffer(b"".join(found), dtype=np.int32).copy()
+        totals = counts[np.cumsum(sizes) - 1]
+        counts += np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
+        counts[0] = 0
+        return counts
+
+
+def fitting_chars(table: np.ndarray, budget: int) -> int:
+    """Code points of the longest prefix that has at most ``budget`` tokens.
+
+    A longer prefix can have fewer tokens, so the last place within the budget counts.
+    """
+    if table[-1] <= budget:
+        return len(table) - 1
+    return int(np.flatnonzero(table <= max(budget, 0))[-1])
 
 
 @lru_cache(maxsize=2)
@@ -93,27 +122,53 @@ def counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, n_bytes, n_tokens`` of every whole text; a null text counts as empty.
+def count_tokens(docs: DataFrame, model_path: str, budget: int) -> DataFrame:
+    """``doc_id, n_bytes, n_tokens, fitting_chars`` of every whole text; a null text counts as empty.
 
-    ``model_path`` must be readable on every executor. Other columns are ignored.
+    ``fitting_chars`` is the length of the longest prefix within ``budget`` tokens. ``model_path``
+    must be readable on every executor. Other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(model_path)
         for batch in batches:
-            totals = [sum(count.counts(count.units(t.as_py() or ""))) for t in batch.column("text")]
+            totals, fitting = [], []
+            for text in batch.column("text"):
+                table = count.table(text.as_py() or "")
+                totals.append(int(table[-1]))
+                fitting.append(fitting_chars(table, budget))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64())],
-                ["doc_id", "n_bytes", "n_tokens"],
+                [batch.column("doc_id"), batch.column("n_bytes"), pa.array(totals, pa.int64()), pa.array(fitting, pa.int64())],
+                ["doc_id", "n_bytes", "n_tokens", "fitting_chars"],
             )
 
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", size.alias("n_bytes")).mapInArrow(
-        run, "doc_id bigint, n_bytes bigint, n_tokens bigint"
+        run, "doc_id bigint, n_bytes bigint, n_tokens bigint, fitting_chars bigint"
     )
 
 
+def prefix_tables(docs: DataFrame, model_path: str) -> DataFrame:
+    """``doc_id, prefix_tokens``: the token counts of all prefixes, to be stored and asked later.
+
+    :func:`tokens_at` reads them. A null text counts as empty.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = counter(model_path)
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
+                table = pa.array([count.table(text.as_py() or "")], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()], pa.int64()), table], ["doc_id", "prefix_tokens"])
+
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, prefix_tokens array<int>")
+
+
+def tokens_at(n_chars: Column) -> Column:
+    """Tokens of the first ``n_chars`` code points, from ``prefix_tokens``; longer than the text: all."""
+    return F.element_at("prefix_tokens", (F.least(n_chars, F.size("prefix_tokens") - 1) + 1).cast("int"))
+
+
 def truncate(docs: DataFrame, model_path: str, budget: int) -> DataFrame:
     """``doc_id, text, n_tokens``: the longest prefix of each text within ``budget`` tokens."""
 
@@ -124,9 +179,9 @@ def truncate(docs: DataFrame, model_path: str, budget: int) -> DataFrame:
             for value in batch.column("text"):
                 text = value.as_py() or ""
                 table = count.table(text)
-                n = count.longest_prefix(text, table, budget)
+                n = fitting_chars(table, budget)
                 texts.append(text[:n])
-                totals.append(count.tokens_at(text, table, n))
+                totals.append(int(table[n]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(totals, pa.int64())],
                 ["doc_id", "text", "n_tokens"],

@@ -6,6 +6,8 @@ import random
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quarry.llm import archive, fingerprints, licenses, linededup, mixing, phraseindex, setjoin, tokencount, toxicity, urlfilter
@@ -74,15 +76,33 @@ def test_token_counts_equal_the_library(spark, docs):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    got = _by_id(tokencount.count_tokens(docs, path))
-    assert got == {i: (len((t or "").encode()), len(model.encode(t or ""))) for i, t in TEXTS}
-    count = tokencount.counter(path)
-    text = "  Two  spaces,\nthen   three </s> ▁é"
-    table = count.table(text)
-    want = [len(model.encode(text[:n])) for n in range(len(text) + 1)]
-    assert [count.tokens_at(text, table, n) for n in range(len(text) + 1)] == want
-    for budget in range(want[-1] + 1):
-        assert want[count.longest_prefix(text, table, budget)] <= budget
+    long = dict(TEXTS)[10]
+    table = tokencount.counter(path).table(long)
+    assert len(table) == len(long) + 1 and all(table[n] == len(model.encode(long[:n])) for n in [*range(0, len(long), 7919), len(long)])
+    short, docs = [r for r in TEXTS if r[0] != 10], docs.where("doc_id <> 10")
+    got = _by_id(tokencount.count_tokens(docs, path, budget=5))
+    every = {i: [len(model.encode((t or "")[:n])) for n in range(len(t or "") + 1)] for i, t in short}
+    assert got == {
+        i: (len((t or "").encode()), every[i][-1], max(n for n, tokens in enumerate(every[i]) if tokens <= 5)) for i, t in short
+    }
+    stored = tokencount.prefix_tables(docs, path)
+    assert _by_id(stored) == {i: (counts,) for i, counts in every.items()}
+    asked = stored.select("doc_id", tokencount.tokens_at(F.lit(7)).alias("tokens"))
+    assert _by_id(asked) == {i: (counts[min(7, len(counts) - 1)],) for i, counts in every.items()}
+    cut = _by_id(tokencount.truncate(docs, path, 5))
+    assert cut == {i: ((t or "")[: got[i][2]], every[i][got[i][2]]) for i, t in short}
+
+
+# Invented fragments: parts of words, spaces, characters without a piece, and marks of special tokens.
+FRAGMENTS = ["a", "the", "ing", "e", "aaaa", " ", "  ", "▁", "\n", "\t", "\0", "é", "e\u0301", "ﬁ", "日本", "の", "😀", "01", "----", "<s>", "</s>", "<0x0A>"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=12))
+@settings(max_examples=300, deadline=None)
+def test_prefix_counts_of_random_texts(parts):
+    count = tokencount.counter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = "".join(parts)
+    assert count.table(text).tolist() == [len(count._model.encode(text[:n])) for n in range(len(text) + 1)]
 
 
 def test_archive_round_trip(spark, tmp_path):
