@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +27,7 @@ _SPACE = "▁"  # how sentencepiece writes a space
 _UNIT = re.compile(f"{_SPACE}+[^{_SPACE}]*")
 _MOST_KEPT = 400_000  # distinct units, and pairs of tokens, remembered by a worker
 _LONGEST_KEPT = 64
+_RUN_CHARS = 4_000_000  # characters of the texts whose units are counted together
 _ALONE = "\n"  # no piece holds it, so what follows it is encoded by itself
 
 
@@ -43,6 +44,7 @@ class PrefixCounter:
             raise ValueError("the model has pieces that reach over a space or a line break")
         # Every beginning of a piece, and whether it is one itself.
         self._heads = {p[:n]: p[:n] in self._pieces for p in self._pieces for n in range(1, len(p) + 1)}
+        self._longest = max(map(len, self._pieces))
         self._lead = len(model.encode(_ALONE))
         self._follows: dict[tuple[str, str], bool] = {}
         self._units: dict[str, bytes] = {}
@@ -59,12 +61,12 @@ class PrefixCounter:
         known = self._follows[before, piece] = found == (self._spelled(before) if before else []) + self._spelled(piece)
         return known
 
-    def _count_unit(self, unit: str) -> bytes:
-        """Tokens of each prefix of a unit, from one character on, as 32-bit numbers."""
-        heads, follows = self._heads, self._follows
-        counts, last = array("i", [0]), [""]
-        open_starts: list[int] = []  # where a piece may have begun that is not at its end yet
-        for end, character in enumerate(unit, 1):
+    def _extend(self, unit: str, counts: array, last: list[str]) -> None:
+        """Add count and last token of every prefix of ``unit`` that is longer than those held."""
+        heads, follows, done = self._heads, self._follows, len(last) - 1
+        # Where a piece may have begun that is not at its end yet.
+        open_starts = [start for start in range(max(0, done - self._longest), done) if unit[start:done] in heads]
+        for end, character in enumerate(unit[done:], done + 1):
             still_open, size = [], 0
             for start in open_starts:
                 piece = unit[start:end]
@@ -83,28 +85,54 @@ class PrefixCounter:
             open_starts = still_open
             counts.append(counts[begin] + size)
             last.append(token)
-        return counts[1:].tobytes()
-
-    def _unit(self, unit: str) -> bytes:
-        counts = self._units.get(unit)
-        if counts is None:
-            counts = self._count_unit(unit)
-            if len(unit) <= _LONGEST_KEPT:
-                if len(self._units) >= _MOST_KEPT:
-                    self._units.clear()
-                self._units[unit] = counts
-        return counts
-
-    def table(self, text: str) -> np.ndarray:
-        """Tokens of the first 0, 1, 2, ... code points of ``text``, up to all of them."""
-        # The model puts a space before each text; alone, it is no token.
-        found = [self._unit(u) for u in _UNIT.findall(_SPACE + text.replace(" ", _SPACE))]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        counts = np.frombuffer(b"".join(found), dtype=np.int32).copy()
-        totals = counts[np.cumsum(sizes) - 1]
-        counts += np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
-        counts[0] = 0
-        return counts
+
+    def _count_units(self, units: set[str]) -> dict[str, bytes]:
+        """Tokens of each prefix of the units, from one character on, as 32-bit numbers.
+
+        In order, each unit goes on from the prefix that it shares with the one before it.
+        """
+        found, before, counts, last = {}, "", array("i", [0]), [""]
+        for unit in sorted(units):
+            shared = 0
+            for a, b in zip(before, unit, strict=False):
+                if a != b:
+                    break
+                shared += 1
+            del counts[shared + 1 :], last[shared + 1 :]
+            self._extend(unit, counts, last)
+            found[unit] = counts[1:].tobytes()
+            before = unit
+        return found
+
+    def tables(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """For each text, the tokens of its first 0, 1, 2, ... code points, up to all of them."""
+        run: list[list[str]] = []
+        size = 0
+        for text in texts:
+            # The model puts a space before each text.
+            run.append(_UNIT.findall(_SPACE + text.replace(" ", _SPACE)))
+            size += len(text)
+            if size >= _RUN_CHARS:
+                yield from self._tables(run)
+                run, size = [], 0
+        yield from self._tables(run)
+
+    def _tables(self, run: list[list[str]]) -> list[np.ndarray]:
+        known = self._units
+        new = self._count_units({u for units in run for u in units if u not in known})
+        out = []
+        for units in run:
+            found = [known.get(u) or new[u] for u in units]
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            counts = np.frombuffer(b"".join(found), dtype=np.int32).copy()
+            totals = counts[np.cumsum(sizes) - 1]
+            counts += np.repeat(np.cumsum(totals, dtype=np.int32) - totals, sizes)
+            counts[0] = 0  # the model's own space is no token of an empty prefix
+            out.append(counts)
+        if len(known) + len(new) > _MOST_KEPT:
+            known.clear()
+        known.update((u, c) for u, c in new.items() if len(u) <= _LONGEST_KEPT)
+        return out
 
 
 def fitting_chars(table: np.ndarray, budget: int) -> int:
@@ -133,8 +161,7 @@ def count_tokens(docs: DataFrame, model_path: str, budget: int) -> DataFrame:
         count = counter(model_path)
         for batch in batches:
             totals, fitting = [], []
-            for text in batch.column("text"):
-                table = count.table(text.as_py() or "")
+            for table in count.tables(t.as_py() or "" for t in batch.column("text")):
                 totals.append(int(table[-1]))
                 fitting.append(fitting_chars(table, budget))
             yield pa.RecordBatch.from_arrays(
@@ -157,9 +184,10 @@ def prefix_tables(docs: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = counter(model_path)
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id"), batch.column("text"), strict=True):
-                table = pa.array([count.table(text.as_py() or "")], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id.as_py()], pa.int64()), table], ["doc_id", "prefix_tokens"])
+            tables = count.tables(t.as_py() or "" for t in batch.column("text"))
+            for doc_id, table in zip(batch.column("doc_id"), tables, strict=True):
+                row = [pa.array([doc_id.as_py()], pa.int64()), pa.array([table], pa.list_(pa.int32()))]
+                yield pa.RecordBatch.from_arrays(row, ["doc_id", "prefix_tokens"])
 
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, "doc_id bigint, prefix_tokens array<int>")
 
@@ -176,9 +204,8 @@ def truncate(docs: DataFrame, model_path: str, budget: int) -> DataFrame:
         count = counter(model_path)
         for batch in batches:
             texts, totals = [], []
-            for value in batch.column("text"):
-                text = value.as_py() or ""
-                table = count.table(text)
+            whole = [t.as_py() or "" for t in batch.column("text")]
+            for text, table in zip(whole, count.tables(whole), strict=True):
                 n = fitting_chars(table, budget)
                 texts.append(text[:n])
                 totals.append(int(table[n]))

@@ -77,7 +77,7 @@ def test_token_counts_equal_the_library(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     long = dict(TEXTS)[10]
-    table = tokencount.counter(path).table(long)
+    (table,) = tokencount.counter(path).tables([long])
     assert len(table) == len(long) + 1 and all(table[n] == len(model.encode(long[:n])) for n in [*range(0, len(long), 7919), len(long)])
     short, docs = [r for r in TEXTS if r[0] != 10], docs.where("doc_id <> 10")
     got = _by_id(tokencount.count_tokens(docs, path, budget=5))
@@ -102,7 +102,8 @@ FRAGMENTS = ["a", "the", "ing", "e", "aaaa", " ", "  ", "▁", "\n", "\t", "\0",
 def test_prefix_counts_of_random_texts(parts):
     count = tokencount.counter(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     text = "".join(parts)
-    assert count.table(text).tolist() == [len(count._model.encode(text[:n])) for n in range(len(text) + 1)]
+    want = [len(count._model.encode(text[:n])) for n in range(len(text) + 1)]
+    assert [t.tolist() for t in count.tables([text, "", text])] == [want, [0], want]
 
 
 def test_archive_round_trip(spark, tmp_path):
