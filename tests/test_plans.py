@@ -54,3 +54,24 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<line:string>" in plan
     plan = _plan(logs.log_line_count(spark, sf001))
     assert "ReadSchema: struct<host:string,path:string>" in plan
+
+
+@pytest.mark.parametrize("job", [wide.wide_get_rows, wide.wide_get_cells, wide.wide_versions], ids=lambda j: j.__name__)
+def test_cells_are_reduced_before_they_are_moved(spark, sf001, job):
+    """A cell with millions of versions must not be gathered in one task to meet its requests."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with more requests than a broadcast holds
+    try:
+        tree = job(spark, sf001)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    finally:
+        spark.conf.set(threshold, before)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in tree]
+    at = next(i for i, line in enumerate(tree) if "FileScan" in line and "cells.parquet" in line)
+    above = []
+    for i in range(at, -1, -1):
+        if depth[i] < depth[at]:
+            above.append(tree[i].lstrip(" :+-"))
+            at = i
+    first = next(op for op in above if "Aggregate" in op or "Join" in op or op.startswith("WindowGroupLimit"))
+    assert "Join" not in first
