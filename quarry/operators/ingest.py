@@ -454,6 +454,7 @@ def agent_status_puts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         ]).alias("entries"))
         for family, columns in AGENT_WIDE_FAMILIES.items()
     ])
+    # Stored once: both results need every report parsed.
     judged = reports.select(
         *place, epoch_millis(F.col("event_time")).alias("version"), _get(F.col("values"), "agentname").alias("row_key"),
         F.explode(puts).alias("put"),
@@ -463,7 +464,7 @@ def agent_status_puts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.when(F.coalesce("row_key", F.lit("")) == "", "no_agent_name")
         .when(F.exists("entries", lambda e: e["value"].isNull()), "missing_value")
         .when(F.exists("entries", lambda e: F.octet_length(e["value"]) > MAX_VALUE_BYTES), "value_too_large"),
-    )
+    ).checkpoint()
     cells = judged.where("reason is null").select(
         F.lit(AGENT_WIDE_TABLE).alias("table_name"), "row_key", "family", F.explode("entries").alias("e"), "version", *place
     ).select("table_name", "row_key", "family", "e.qualifier", "version", "e.value", *place)

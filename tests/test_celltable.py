@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import celltable, ingest
 from quarry.plans import celltables
+from quarry.sources.tables import read_table
 from tests import ref_parsers
 from tests.model import epoch_ms
 
@@ -88,3 +89,9 @@ def test_agent_reports_as_wide_rows(spark, request, folder):
     got = celltables.agent_status_to_wide(spark, source)
     assert got.columns == ["row_key", "family", "qualifier", "version", "value"]
     assert {tuple(r)[:4]: r.value for r in got.collect()} == want and got.count() == len(want)
+
+
+def test_logged_reports_are_parsed_once(spark, sf001):
+    entries = ingest.log_entries(read_table(spark, sf001, "general_log"))[0]
+    for result in ingest.agent_status_puts(entries):
+        assert "FileScan" not in result._jdf.queryExecution().sparkPlan().toString()
