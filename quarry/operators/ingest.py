@@ -344,17 +344,29 @@ def agent_statements(entries: DataFrame, *tables: str) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
-def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, set_aside): typed agent-status rows from logged INSERT statements.
+def agent_tuples(entries: DataFrame, *tables: str) -> DataFrame:
+    """One row per tuple of the statements inserting into ``tables``, and per unreadable statement.
 
-    Statements are checked whole before their tuples are exploded, so rows and
-    set-aside statements come from one pass over the entries each, without joins.
+    ``source_file, byte_offset, event_time, table_name, column_names, reason, tuple_no, t``. A tuple
+    has no ``reason``; an unreadable statement has one, and neither ``tuple_no`` nor ``t``.
     """
-    statements = agent_statements(entries, AGENT_STATUS_TABLE)
-    good = statements.where(F.col("reason").isNull()).select(
-        "source_file", "byte_offset", "event_time", "column_names",
-        F.posexplode("tuples").alias("tuple_no", "t"),
+    statements = agent_statements(entries, *tables)
+    # The outer form: Spark would move a filter on the reason before the parsing, and so parse
+    # every statement once more inside the filter. Filters on tuple_no stay behind it.
+    return statements.select(
+        "source_file", "byte_offset", "event_time", "table_name", "column_names", "reason",
+        F.posexplode_outer(F.when(F.col("reason").isNull(), F.col("tuples"))).alias("tuple_no", "t"),
     )
+
+
+def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, set_aside): typed agent-status rows from logged INSERT statements."""
+    return typed_agent_status(agent_tuples(entries, AGENT_STATUS_TABLE))
+
+
+def typed_agent_status(tuples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, set_aside) of the result of :func:`agent_tuples`, which may be kept to parse once for both."""
+    good = tuples.where("tuple_no is not null")
     v = _named(F.col("column_names"), F.col("t"))
     rows = good.withColumn("values", v).select(
         "source_file", "byte_offset", F.col("tuple_no").cast("int").alias("tuple_no"), "event_time",
@@ -364,8 +376,8 @@ def agent_status_rows(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         *[parse_double(_get(F.col("values"), c)).alias(c) for c in ("net_input", "net_output")],
         parse_datetime(_get(F.col("values"), "ctime")).alias("ctime"),
     )
-    set_aside = statements.where(F.col("reason").isNotNull()).select("source_file", "byte_offset", "reason")
-    return rows, set_aside
+    unreadable = F.when(F.col("tuple_no").isNull(), F.col("reason")).isNotNull()
+    return rows, tuples.where(unreadable).select("source_file", "byte_offset", "reason")
 
 
 def agent_reports_and_alarms(entries: DataFrame) -> DataFrame:
@@ -374,9 +386,8 @@ def agent_reports_and_alarms(entries: DataFrame) -> DataFrame:
     ``is_alarm, source_file, byte_offset, tuple_no, event_time, agentname``, then ``level, msg`` of
     alarms and ``sys_cpu, sys_mem, sys_disk`` of reports; the other kind has NULL there.
     """
-    tuples = agent_statements(entries, AGENT_STATUS_TABLE, AGENT_ALARM_TABLE).where("reason is null").select(
-        "source_file", "byte_offset", "event_time", "table_name", "column_names", F.posexplode("tuples").alias("tuple_no", "t")
-    ).withColumn("values", _named(F.col("column_names"), F.col("t")))
+    tuples = agent_tuples(entries, AGENT_STATUS_TABLE, AGENT_ALARM_TABLE).where("tuple_no is not null")
+    tuples = tuples.withColumn("values", _named(F.col("column_names"), F.col("t")))
     is_alarm = F.col("table_name") == AGENT_ALARM_TABLE
     return tuples.select(
         is_alarm.alias("is_alarm"), "source_file", "byte_offset", F.col("tuple_no").cast("int").alias("tuple_no"), "event_time",
@@ -445,9 +456,8 @@ def agent_status_puts(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``source_file, byte_offset, tuple_no``.
     """
     place = ["source_file", "byte_offset", "tuple_no"]
-    reports = agent_statements(entries, AGENT_STATUS_TABLE).where("reason is null").select(
-        "source_file", "byte_offset", "event_time", "column_names", F.posexplode("tuples").alias("tuple_no", "t")
-    ).withColumn("values", _named(F.col("column_names"), F.col("t")))
+    reports = agent_tuples(entries, AGENT_STATUS_TABLE).where("tuple_no is not null")
+    reports = reports.withColumn("values", _named(F.col("column_names"), F.col("t")))
     puts = F.array(*[
         F.struct(F.lit(family).alias("family"), F.array(*[
             F.struct(F.lit(c).alias("qualifier"), _get(F.col("values"), c).alias("value")) for c in columns

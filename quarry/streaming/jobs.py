@@ -208,9 +208,11 @@ def run_agent_status_ingest(lines: DataFrame, database: str, checkpoint: str, ta
 
     def write(batch: DataFrame, batch_id: int) -> None:
         entries, _ = ingest.log_entries(batch)
-        rows, aside = ingest.agent_status_rows(entries)
+        tuples = ingest.agent_tuples(entries, ingest.AGENT_STATUS_TABLE).persist()  # both tables need them
+        rows, aside = ingest.typed_agent_status(tuples)
         ingest_agent_status(batch.sparkSession, rows, database, table)
         ingest_set_aside(batch.sparkSession, aside, database, f"{table}_set_aside")
+        tuples.unpersist()
 
     _run(lines, "append", checkpoint, write)
 
