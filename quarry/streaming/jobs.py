@@ -12,6 +12,8 @@ the newest version of every key, taken with one aggregation over the update file
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +51,22 @@ def _keep_updates(out_dir: str):
     return write
 
 
+@contextmanager
+def _store_per_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in one store per core at most.
+
+    There is a store for each shuffle partition, and every micro-batch writes files for each of
+    them, however few rows it has. A checkpoint keeps the number that its first run had.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), max(spark.sparkContext.defaultParallelism, 1))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _run(stream: DataFrame, mode: str, checkpoint: str, sink) -> None:
     query = (
         stream.writeStream.outputMode(mode)
@@ -82,7 +100,8 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str], values: l
 
 def run_word_frequency(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     counts = text.words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    _run(counts, "update", checkpoint, _keep_updates(out_dir))
+    with _store_per_core(lines.sparkSession):
+        _run(counts, "update", checkpoint, _keep_updates(out_dir))
 
 
 def word_frequency_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -94,7 +113,8 @@ def word_frequency_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_log_triage(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
-    _run(text.triage_counts(lines.select("line")), "update", checkpoint, _keep_updates(out_dir))
+    with _store_per_core(lines.sparkSession):
+        _run(text.triage_counts(lines.select("line")), "update", checkpoint, _keep_updates(out_dir))
 
 
 def log_triage_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -146,7 +166,8 @@ def run_log_level_windows(
             "lines",
         )
     )
-    _run(counts, "update", checkpoint, _keep_updates(out_dir))
+    with _store_per_core(lines.sparkSession):
+        _run(counts, "update", checkpoint, _keep_updates(out_dir))
 
 
 def log_level_windows_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -177,14 +198,15 @@ def run_error_alerts(
             "errors",
         )
     )
-    query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/alerts")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _store_per_core(lines.sparkSession):
+        query = (
+            counts.writeStream.outputMode("append")
+            .format("parquet")
+            .option("path", f"{out_dir}/alerts")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 
