@@ -37,10 +37,13 @@ def strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r\\z", "")
 
 
-def header_fields(line: Column) -> dict[str, Column]:
-    """Columns of a header line; ``is_header`` is false for any other line."""
-    text = strip_cr(line)
-    head = F.regexp_extract(text, HEADER_HEAD, 0)
+def header_head(line: Column) -> Column:
+    """The head of a header line, up to its message; empty for any other line."""
+    return F.regexp_extract(strip_cr(line), HEADER_HEAD, 0)
+
+
+def head_fields(head: Column) -> dict[str, Column]:
+    """What the head of a line says; ``is_header`` is false for an empty head or an impossible time."""
     log_time = _ntz(head, 3)
     return {
         "is_header": (head != "") & log_time.isNotNull(),
@@ -48,10 +51,15 @@ def header_fields(line: Column) -> dict[str, Column]:
         "level": F.regexp_extract(head, r"^\S+ \S+ ([A-Z]+)", 1),
         "thread": F.regexp_extract(head, r"\[([^\]\t\n]*)\] ", 1),
         "component": F.regexp_extract(head, r"^[^\[]*\[[^\]\t\n]*\] (.*): \z", 1),
-        "message": text.substr(F.length(head) + 1, F.length(text)),
     }
 
 
+def header_fields(line: Column) -> dict[str, Column]:
+    """Columns of a header line; ``is_header`` is false for any other line."""
+    text, head = strip_cr(line), header_head(line)
+    return head_fields(head) | {"message": text.substr(F.length(head) + 1, F.length(text))}
+
+
 def non_header_reason(line: Column) -> Column:
     """Why a line is not a header line (NULL for header lines)."""
     text = strip_cr(line)

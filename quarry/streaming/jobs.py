@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import header_fields
+from quarry.functions.logs import head_fields, header_head
 from quarry.operators import changelog, ingest, text
 from quarry.plans.ingest import ingest_agent_status, ingest_set_aside
 from quarry.sources.widestore import WideStore
@@ -141,12 +141,12 @@ def written_time(instant: Column) -> Column:
 
 
 def _headers(lines: DataFrame) -> DataFrame:
-    f = header_fields(F.col("line"))
-    return (
-        lines.select("host", *[c.alias(k) for k, c in f.items() if k in ("is_header", "log_time", "level")])
-        .where("is_header")
-        .withColumn("event_time", event_time(F.col("log_time")))
-    )
+    # As the argument of a function, the head is matched once for all fields that are read from it.
+    def fields(head: Column) -> Column:
+        return F.struct(*[c.alias(k) for k, c in head_fields(head).items() if k in ("is_header", "log_time", "level")])
+
+    parsed = lines.select("host", F.transform(F.array(header_head(F.col("line"))), fields)[0].alias("h")).where("h.is_header")
+    return parsed.select("host", "h.*").withColumn("event_time", event_time(F.col("log_time")))
 
 
 def run_log_level_windows(
