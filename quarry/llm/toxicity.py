@@ -156,11 +156,13 @@ def fit(texts: list[str | None], toxic: list[int]) -> ToxicityModel:
     """
     labelled = sorted({(t or "", int(y)) for t, y in zip(texts, toxic, strict=True)}, key=lambda r: hash_text(r[0]))
     spelled: tuple[list[set[bytes]], list[set[bytes]]] = ([], [])
+    once: dict[bytes, bytes] = {}  # texts share the words that they have in common, which saves memory
     for text, y in (r for i, r in enumerate(labelled) if i % 3):
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         found = words.find_words(data, np.array([0, len(data)]), words.ALPHANUMERIC)
         lower = _LOWER[data].tobytes()
-        spelled[y].append({lower[a:b] for a, b in zip(found.start.tolist(), found.end.tolist(), strict=True)})
+        own = {lower[a:b] for a, b in zip(found.start.tolist(), found.end.tolist(), strict=True)}
+        spelled[y].append({once.setdefault(w, w) for w in own})
     usual = Counter(w for own in spelled[0] for w in own)
     usual = [w for w, n in sorted(usual.items(), key=lambda x: (-x[1], x[0]))[:DICTIONARY_WORDS] if n > 2]
     model = ToxicityModel(_dictionary(_toxic_words(spelled[1], spelled[0])), _dictionary(usual))
@@ -179,17 +181,34 @@ def hash_text(text: str) -> bytes:
     return blake2b(text.encode(), digest_size=8).digest()
 
 
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all labelled texts of one task, as one row."""
+    texts, toxic = [], []
+    for batch in batches:
+        texts += batch.column("text").to_pylist()
+        toxic += batch.column("toxic").to_pylist()
+    model = fit(texts, toxic)
+    columns = [
+        pa.array([model.toxic], pa.binary()), pa.array([model.ordinary], pa.binary()),
+        pa.array([model.percent], pa.int32()), pa.array([list(model.weights)], pa.list_(pa.float64())),
+    ]
+    yield pa.RecordBatch.from_arrays(columns, ["toxic", "ordinary", "percent", "weights"])
+
+
 def fit_on_sample(docs: DataFrame, labels: DataFrame, most: int = 3000) -> ToxicityModel:
     """Fit on at most ``most`` labelled documents of each label, chosen by hash.
 
-    ``labels`` has ``doc_id, toxic``; null labels are left out. Only this sample reaches
-    the driver.
+    ``labels`` has ``doc_id, toxic``; null labels are left out. One task fits the model on this
+    sample, and only the model reaches the driver.
     """
     known = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
     # The ids are chosen first, so only the sample's texts are moved.
     chosen = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for y in (0, 1)]
-    rows = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select("text", "toxic").collect()
-    return fit([r.text for r in rows], [r.toxic for r in rows])
+    sample = docs.select("doc_id", "text").join(chosen[0].union(chosen[1]), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
+    fitted = sample.repartition(1).mapInArrow(_fit_batches, "toxic binary, ordinary binary, percent int, weights array<double>").collect()
+    if not fitted:  # an empty sample may have no task
+        return fit([], [])
+    return ToxicityModel(bytes(fitted[0].toxic), bytes(fitted[0].ordinary), fitted[0].percent, tuple(fitted[0].weights))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:

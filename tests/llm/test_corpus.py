@@ -251,6 +251,16 @@ def test_toxicity_on_held_out_texts():
     assert sum((s >= 0.7) == i % 2 for i, s in enumerate(scores[:100])) >= 97 and max(scores[100:]) < 0.5
 
 
+def test_toxicity_is_fitted_away_from_the_driver(spark, monkeypatch):
+    # Made-up insults and filler.
+    texts = [f"word{i % 7} and word{i % 5}" + " blorgface snurkhead" * (i % 2) + f" end{i}" for i in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(90)], "doc_id bigint, toxic int")
+    want = toxicity.fit(texts, [i % 2 for i in range(90)])
+    monkeypatch.setattr(toxicity, "fit", None)
+    assert toxicity.fit_on_sample(docs, labels) == want
+
+
 def test_licenses():
     import pyarrow as pa
 
