@@ -32,6 +32,7 @@ MUTATIONS_SCHEMA = (
     "mutation_id bigint, batch bigint, ts timestamp_ntz, table_name string, op string, "
     "row_key string, family string, columns array<string>, cell_values array<string>"
 )
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -52,19 +53,25 @@ def _keep_updates(out_dir: str):
 
 
 @contextmanager
-def _store_per_core(spark: SparkSession) -> Iterator[None]:
+def _store_per_core(spark: SparkSession, on_disk: bool = False) -> Iterator[None]:
     """Streams started inside keep their state in one store per core at most.
 
     There is a store for each shuffle partition, and every micro-batch writes files for each of
-    them, however few rows it has. A checkpoint keeps the number that its first run had.
+    them, however few rows it has. With ``on_disk``, stores hold their keys in RocksDB instead of the
+    executors' memory. A checkpoint keeps the number and the kind of stores that its first run had.
     """
     key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(min(int(before), max(spark.sparkContext.defaultParallelism, 1))))
+    settings = {key: str(min(int(spark.conf.get(key)), max(spark.sparkContext.defaultParallelism, 1)))}
+    if on_disk:
+        settings["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STORE
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def _run(stream: DataFrame, mode: str, checkpoint: str, sink) -> None:
@@ -100,7 +107,7 @@ def latest_updates(spark: SparkSession, out_dir: str, keys: list[str], values: l
 
 def run_word_frequency(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     counts = text.words(lines.select("line")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    with _store_per_core(lines.sparkSession):
+    with _store_per_core(lines.sparkSession, on_disk=True):  # the words of a log grow with it
         _run(counts, "update", checkpoint, _keep_updates(out_dir))
 
 
