log_exception_report: parse header fields only after choosing the lines

Symptom: log_exception_report spent most of its time on taking log lines apart, though few of them name an exception.
Evidence: its filter asked for parsed fields, so Spark put the whole parsing of a header, several regular expressions and a date, into the filter and repeated it for the result; the two stages that scan the log took nearly all CPU time.
Fix: lines are chosen by one match of the header pattern or by naming an exception, and names are looked for only in lines that have one.
Effect: at 1 GB of input CPU 868 -> 336 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 36 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4405 -> 1121 s, shuffle 2.40 -> 2.40 GB, spill 0.18 -> 0.18 GB, read 2.30 -> 2.30 GB, longest task 93 -> 21 s, peak JVM execution memory of a task 1041 -> 1041 MB; with hot keys, at 1 GB of input CPU 893 -> 322 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.logs import header_fields, non_header_reason
+from quarry.functions.logs import HEADER_HEAD, header_fields, non_header_reason
 from quarry.operators.sequences import running_extreme
 
 HEADER_COLUMNS = ["line_id", "host", "log_time", "level", "thread", "component", "message"]
@@ -99,10 +99,14 @@ EXCEPTION_NAME = r"(?<![A-Za-z0-9_$.])[A-Za-z0-9_$]*+\.[A-Za-z0-9_$.]*(?:Excepti
 LINE_BLOCK = 1 << 20  # line numbers looked at together
 
 
+def _names_exception(line: Column) -> Column:
+    """Whether a line that is no stack frame has an exception name; the cheap tests come first."""
+    return (line.contains("Exception") | line.contains("Error")) & ~line.rlike(r"^[ \t]+at ") & line.rlike(EXCEPTION_NAME)
+
+
 def _last_exception(text: Column) -> Column:
     """The last exception name in a text, or NULL."""
-    named = text.contains("Exception") | text.contains("Error")
-    return F.when(named, F.try_element_at(F.regexp_extract_all(text, F.lit(f"({EXCEPTION_NAME})"), F.lit(0)), F.lit(-1)))
+    return F.try_element_at(F.regexp_extract_all(text, F.lit(f"({EXCEPTION_NAME})"), F.lit(0)), F.lit(-1))
 
 
 def exception_report(log: DataFrame) -> DataFrame:
@@ -114,11 +118,15 @@ def exception_report(log: DataFrame) -> DataFrame:
     positions are shuffled, never lines.
     """
     f, line = header_fields(F.col("line")), F.col("line")
-    text = F.when(f["is_header"], f["message"]).when(~line.rlike(r"^[ \t]+at "), line)
-    lines = log.select(
-        "host", "path", "line_no", "line_id", f["is_header"].alias("is_header"), _last_exception(text).alias("exception"),
+    # Lines are chosen by their text as it is, and only then taken apart: a filter on the parsed
+    # fields would parse every line once more, and few lines name an exception.
+    named = _names_exception(line)
+    text = F.when(f["is_header"], f["message"]).otherwise(line)
+    lines = log.where(line.rlike(HEADER_HEAD) | named).select(
+        "host", "path", "line_no", "line_id", f["is_header"].alias("is_header"),
+        F.when(named, _last_exception(text)).alias("exception"),
         F.when(f["is_header"], F.struct(f["log_time"].alias("log_time"), f["component"].alias("component"))).alias("header"),
-    ).where("is_header or exception is not null")
+    )
     header = F.when(F.col("is_header"), F.struct("line_no", "line_id"))
     order = ["line_no", "line_id"]
     placed = running_extreme(

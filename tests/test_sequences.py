@@ -49,6 +49,23 @@ def test_exceptions_of_made_up_events(spark, monkeypatch):
     assert got == [("db", "c.$E_1Exception", 1, 1), ("db", "f.OddError", 1, 2)]
 
 
+def test_only_lines_that_matter_are_taken_apart(spark, tmp_path):
+    head = "2026-05-04 10:00:0{},000 ERROR [{}] {}: "
+    lines = [  # a made-up log: names outside the message, an impossible time, frames, no text and a line that comes twice
+        head.format(1, "a.ThreadError", "db") + "fine", "\tat b.FrameException(x)", None, "an Error, no name",
+        head.format(2, "t", "db") + "c.FirstError\r", "2026-13-04 10:00:03,000 ERROR [t] web: d.LastException", "",
+        head.format(4, "t", "e.NameError") + "Exception", head.format(5, "t", "web") + "f.G.OddError: h",
+    ]
+    rows = [("h", "p", i, i, x) for i, x in enumerate([*lines, lines[-1]])]
+    spark.createDataFrame([*rows, rows[4]], "host string, path string, line_no bigint, line_id bigint, line string").write.parquet(str(tmp_path / "log"))
+    report = logs.exception_report(spark.read.parquet(str(tmp_path / "log")))
+    got = {(r.component, r.exception, r.events, r.hosts, r.first_seen.second) for r in report.collect()}
+    assert got == {("db", "d.LastException", 1, 1, 2), ("web", "f.G.OddError", 2, 1, 5)}
+    # Fields are read after the filter, not once more inside it.
+    plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [x for x in plan if "Filter" in x and "regexp_extract" in x]
+
+
 def test_bursts_exceed_twice_the_median_window(spark):
     counts = {"even": [1, 1, 2, 3, 4], "odd": [2, 4, 5, 9], "steady": [3, 3, 6]}
     start = dt.datetime(2026, 5, 4, 23, 50)
